@@ -1,0 +1,57 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v, digits):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, bytearray):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_equal(spark_rows, duck_rows, digits=6):
+    a = sorted((tuple(_norm(x, digits) for x in r) for r in spark_rows), key=_key)
+    b = sorted((tuple(_norm(x, digits) for x in r) for r in duck_rows), key=_key)
+    return a, b
+
+
+def assert_matches(df, sql: str, base_dir: str, digits: int = 6):
+    con = duck(base_dir)
+    expected = con.execute(sql).fetchall()
+    cols = [d[0] for d in con.description]
+    assert cols == df.columns, (cols, df.columns)
+    got = [tuple(r) for r in df.collect()]
+    a, b = rows_equal(got, expected, digits)
+    assert len(a) == len(b), (len(a), len(b))
+    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    assert not diff, diff[:5]
