@@ -26,7 +26,7 @@ def parse_rows(matrix: DataFrame, width: int) -> DataFrame:
     c = matrix.select("row_id", cells(F.col("cells")).alias("c"))
     return c.select(
         "row_id",
-        F.transform("c", lambda x: x.cast("double")).alias("values_raw"),
+        F.transform("c", lambda x: x.try_cast("double")).alias("values_raw"),
         F.size("c").cast("int").alias("n_cells"),
         F.size(F.filter("c", lambda x: ~x.rlike(DECIMAL))).cast("int").alias("n_bad"),
     ).select("row_id", "n_cells", "n_bad",
