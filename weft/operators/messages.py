@@ -28,7 +28,9 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     ``no_text`` (data.text missing, null or not a string); null when the
     record carries a usable message.
     """
-    v = F.try_parse_json(F.col("payload"))
+    # The parse sits in a generator (one value per row) so that filters on
+    # the derived fields cannot be pushed below it and re-parse the payload.
+    v = F.explode(F.array(F.try_parse_json(F.col("payload"))))
     p = feed.select("seq", "received_at", "payload", v.alias("_v"))
     id_type = F.schema_of_variant(F.expr("variant_get(_v, '$.data.id')"))
     text_type = F.schema_of_variant(F.expr("variant_get(_v, '$.data.text')"))

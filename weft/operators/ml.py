@@ -106,23 +106,30 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     sum to a positive number.
 
     MLlib's ``IndexedRowMatrix.computeSVD`` finds the basis with distributed
-    Gramian-vector products; ``multiply`` then forms ``U * Sigma = A * V``
-    row by row on the executors.
+    Gramian-vector products over the cached rows; ``multiply`` then forms
+    ``U * Sigma = A * V`` row by row on the executors. The rows go to the
+    matrix and come back as DataFrames, so no row passes through Python.
     """
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+    from pyspark.mllib.common import callMLlibFunc
+    from pyspark.mllib.linalg.distributed import IndexedRowMatrix
     from pyspark.mllib.util import MLUtils
-
-    old = MLUtils.convertVectorColumnsFromML(vectors.select("msg_id", "features"), "features")
-    irm = IndexedRowMatrix(old.rdd.map(lambda r: IndexedRow(r["msg_id"], r["features"])))
-    n_cols = irm.numCols()
-    if n_cols < k:
+    from pyspark.ml.functions import vector_to_array
+
+    rows = MLUtils.convertVectorColumnsFromML(
+        vectors.select(F.col("msg_id").alias("index"), F.col("features").alias("vector")),
+        "vector").persist()
+    irm = IndexedRowMatrix(callMLlibFunc("createIndexedRowMatrix", rows, 0, 0))
+    if irm.numCols() < k:
+        rows.unpersist()
         raise ValueError("need at least %d distinct terms" % k)
     svd = irm.computeSVD(k, computeU=False, rCond=1e-12)
-    proj = irm.multiply(svd.V).rows.map(
-        lambda r: (int(r.index), float(r.vector[0]), float(r.vector[1]) if k > 1 else 0.0))
-    spark = vectors.sparkSession
-    df = spark.createDataFrame(proj, "msg_id bigint, x double, y double")
-    sums = df.agg(F.sum("x").alias("sx"), F.sum("y").alias("sy")).first()
-    sx = -1.0 if (sums["sx"] or 0.0) < 0 else 1.0
-    sy = -1.0 if (sums["sy"] or 0.0) < 0 else 1.0
+    product = irm.multiply(svd.V)
+    coords = MLUtils.convertVectorColumnsToML(
+        callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model), "vector")
+    arr = vector_to_array(F.col("vector"))
+    df = coords.select(F.col("index").alias("msg_id"), arr[0].alias("x"),
+                       (arr[1] if k > 1 else F.lit(0.0)).alias("y"))
+    signs = df.agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"))
+    sx = F.when(signs.select("sx").scalar() < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    sy = F.when(signs.select("sy").scalar() < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     return df.select("msg_id", (F.col("x") * sx).alias("x"), (F.col("y") * sy).alias("y"))
