@@ -14,6 +14,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def partitions_for(df: DataFrame) -> int:
+    """Range partitions for ``df``: at least the session's shuffle partitions,
+    and enough that each holds about ``TARGET_PARTITION_BYTES`` by the
+    optimizer's size estimate."""
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        size = 0
+    return max(base, -(-size // TARGET_PARTITION_BYTES))
+
+
 def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_number",
                 n_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_cols`` order.
@@ -23,7 +39,7 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_number",
     and a recomputed partition gets the same numbers.
     """
     spark = df.sparkSession
-    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n_partitions or partitions_for(df)
     ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))

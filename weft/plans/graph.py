@@ -23,9 +23,15 @@ from weft.sources.text import write_key_value
 DEFAULT_PAIRS = [(0, 1), (20, 28193), (1, 29826), (6222, 19272), (28041, 28056)]
 
 
-def _edges(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def _edges(spark: SparkSession, base_dir: str, reuse: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The raw lists and their long form. With ``reuse`` the long form is
+    written once to the work folder, so jobs that join it several times parse
+    the lists once instead of once per use."""
     fl = read_table(spark, base_dir, "friend_lists", ["user_id", "friends"])
-    return fl, g.listing_edges(fl)
+    edges = g.listing_edges(fl)
+    if reuse:
+        edges = write_table(edges, run_dir(spark, "friend_edges"))
+    return fl, edges
 
 
 def parse_friend_lists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def mutual_friends(spark: SparkSession, base_dir: str,
                    pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """Common friends of chosen linked pairs, also written as ``a, b<TAB>[x, y]`` lines."""
     wanted = pairs if pairs is not None else DEFAULT_PAIRS
-    _, edges = _edges(spark, base_dir)
+    _, edges = _edges(spark, base_dir, reuse=True)
     req = g.requested_pairs(spark, wanted)
     linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"), req, len(wanted))
     out = run_dir(spark, "mutual_friends")
@@ -78,13 +84,13 @@ def mutual_friends(spark: SparkSession, base_dir: str,
 
 def mutual_friends_all_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Common friends of every linked pair, written as a table."""
-    _, edges = _edges(spark, base_dir)
+    _, edges = _edges(spark, base_dir, reuse=True)
     pairs = g.linked_pairs(edges).select("user_a", "user_b")
     return write_table(g.mutual_lists(pairs, edges), run_dir(spark, "mutual_friends_all_pairs"))
 
 
 def _mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, edges = _edges(spark, base_dir)
+    _, edges = _edges(spark, base_dir, reuse=True)
     return g.mutual_counts(g.linked_pairs(edges).select("user_a", "user_b"), edges)
 
 
@@ -129,7 +135,9 @@ def mutual_count_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of friend triangles in the symmetric graph."""
     _, edges = _edges(spark, base_dir)
-    return g.triangle_total(g.linked_pairs(edges).select("user_a", "user_b"))
+    pairs = write_table(g.linked_pairs(edges).select("user_a", "user_b"),
+                        run_dir(spark, "friend_links"))
+    return g.triangle_total(pairs)
 
 
 # DuckDB statements of the same results. EDGES is F(u) in long form.

@@ -68,6 +68,11 @@ def youngest_friend_age(spark: SparkSession, base_dir: str,
     return table
 
 
+def _reused_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    fl = read_table(spark, base_dir, "friend_lists", ["user_id", "friends"])
+    return write_table(g.listing_edges(fl), run_dir(spark, "friend_edges"))
+
+
 def _birthdays(spark: SparkSession, base_dir: str, pairs: DataFrame, edges: DataFrame,
                year: int) -> DataFrame:
     common = g.common_neighbors(pairs, edges)
@@ -86,8 +91,7 @@ def mutual_friend_birthdays(spark: SparkSession, base_dir: str,
     """Birth dates of the common friends of the given linked pairs and how many
     fall after ``year``; also written as ``a,b<TAB>[m/d/yyyy, ...] n`` lines."""
     wanted = pairs if pairs is not None else DEFAULT_PAIRS
-    fl = read_table(spark, base_dir, "friend_lists", ["user_id", "friends"])
-    edges = g.listing_edges(fl)
+    edges = _reused_edges(spark, base_dir)
     linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"),
                               g.requested_pairs(spark, wanted), len(wanted))
     out = run_dir(spark, "mutual_friend_birthdays")
@@ -103,8 +107,7 @@ def mutual_friend_birthdays(spark: SparkSession, base_dir: str,
 def mutual_friend_birthdays_all_pairs(spark: SparkSession, base_dir: str,
                                       year: int = DEFAULT_YEAR) -> DataFrame:
     """Birth dates of the common friends of every linked pair, written as a table."""
-    fl = read_table(spark, base_dir, "friend_lists", ["user_id", "friends"])
-    edges = g.listing_edges(fl)
+    edges = _reused_edges(spark, base_dir)
     pairs = g.linked_pairs(edges).select("user_a", "user_b")
     return write_table(_birthdays(spark, base_dir, pairs, edges, year),
                        run_dir(spark, "mutual_friend_birthdays_all_pairs"))
