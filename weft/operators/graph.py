@@ -83,10 +83,10 @@ def common_neighbors(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``pairs`` holds ``(user_a, user_b)``; ``edges`` is a duplicate-free
     ``(user_id, friend_id)`` adjacency. For each pair the shorter list
-    (ties: the smaller id) is exploded and every entry is probed against the
-    other user's list. Joins are many-to-one on unique keys, so a hub that is
-    the probe side of many pairs is split by AQE's skew handling rather than
-    multiplied.
+    (ties: the smaller id) is walked and every entry is probed against the
+    other user's list. Both steps are equi-joins on the long form, never on
+    a collected list, so a hub's list is streamed (sort-merge joins spill)
+    and AQE can split a hot key across tasks.
     """
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
@@ -98,11 +98,10 @@ def common_neighbors(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     p = p.select("user_a", "user_b",
                  F.when(a_short, F.col("user_a")).otherwise(F.col("user_b")).alias("walk"),
                  F.when(a_short, F.col("user_b")).otherwise(F.col("user_a")).alias("probe"))
-    lists = friend_sets(edges).select(F.col("user_id").alias("walk"), "friends")
-    cand = (p.join(lists, "walk")
-            .select("user_a", "user_b", "probe", F.explode("friends").alias("friend_id")))
+    walked = edges.select(F.col("user_id").alias("walk"), "friend_id")
+    cand = p.join(walked, "walk").select("user_a", "user_b", "probe", "friend_id")
     owned = edges.select(F.col("user_id").alias("probe"), "friend_id")
-    return cand.join(owned, ["probe", "friend_id"]).select("user_a", "user_b", "friend_id")
+    return cand.join(owned, ["probe", "friend_id"], "left_semi").select("user_a", "user_b", "friend_id")
 
 
 def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
