@@ -70,13 +70,13 @@ def rmse(pred: DataFrame) -> DataFrame:
 def tfidf_vectors(terms: DataFrame, input_col: str = "terms") -> DataFrame:
     """Adds ``features``: smoothed, L2-normalised TF-IDF as sparse vectors.
 
-    ``CountVectorizer`` sizes the vocabulary to every distinct term (no cap),
+    ``CountVectorizer`` keeps every distinct term (the size limit is the
+    largest int, so nothing is cut),
     ``IDF`` gives ``ln((1 + N) / (1 + df))`` with N counting empty documents,
     the ``+ 1`` is applied as an element-wise product, and ``Normalizer``
     divides by the L2 norm. A message without terms is the zero vector.
     """
-    n_terms = terms.select(F.explode(input_col)).distinct().count()
-    cv = CountVectorizer(inputCol=input_col, outputCol="_tf", vocabSize=max(n_terms, 1), minDF=1.0)
+    cv = CountVectorizer(inputCol=input_col, outputCol="_tf", vocabSize=INT_MAX, minDF=1.0)
     tf = cv.fit(terms).transform(terms)
     idf_model = IDF(inputCol="_tf", outputCol="_idf_unused").fit(tf)
     plus_one = Vectors.dense([x + 1.0 for x in idf_model.idf.toArray()])
@@ -100,13 +100,32 @@ def kmeans_labels(vectors: DataFrame, k: int = 3, max_iter: int = 100, seed: int
     return labelled.join(F.broadcast(order), "_c").select("msg_id", "cluster")
 
 
+# Vocabularies up to this size get the right singular vectors from the
+# n x n Gramian, summed over the rows in one distributed pass and
+# decomposed on the driver (n^2 doubles, checked here); larger ones use
+# MLlib's iterative solver, which never forms the Gramian.
+GRAMIAN_LIMIT = 4096
+
+
+def _top_right_vectors(irm, k: int):
+    """Top ``k`` right singular vectors as an MLlib dense matrix (n x k)."""
+    import numpy as np
+    from pyspark.mllib.linalg import DenseMatrix
+
+    g = irm.computeGramianMatrix().toArray()
+    vals, vecs = np.linalg.eigh(g)
+    top = vecs[:, np.argsort(vals)[::-1][:k]]
+    return DenseMatrix(top.shape[0], k, top.flatten(order="F").tolist())
+
+
 def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     """``(msg_id, x, y)``: projections on the top two right singular vectors of
     the (uncentred) message-by-term matrix, each signed so its coordinates
     sum to a positive number.
 
-    MLlib's ``IndexedRowMatrix.computeSVD`` finds the basis with distributed
-    Gramian-vector products over the cached rows; ``multiply`` then forms
+    The basis comes from the Gramian for a bounded vocabulary, else from
+    MLlib's ``computeSVD`` (distributed Gramian-vector products over the
+    cached rows); ``multiply`` then forms
     ``U * Sigma = A * V`` row by row on the executors. The rows go to the
     matrix and come back as DataFrames, so no row passes through Python.
     """
@@ -122,8 +141,11 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     if irm.numCols() < k:
         rows.unpersist()
         raise ValueError("need at least %d distinct terms" % k)
-    svd = irm.computeSVD(k, computeU=False, rCond=1e-12)
-    product = irm.multiply(svd.V)
+    if irm.numCols() <= GRAMIAN_LIMIT:
+        basis = _top_right_vectors(irm, k)
+    else:
+        basis = irm.computeSVD(k, computeU=False, rCond=1e-12).V
+    product = irm.multiply(basis)
     coords = MLUtils.convertVectorColumnsToML(
         callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model), "vector")
     arr = vector_to_array(F.col("vector"))

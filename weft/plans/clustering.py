@@ -32,8 +32,10 @@ def term_arrays(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def vectors_for(msgs: DataFrame, lexicon: DataFrame, out: str) -> DataFrame:
     """TF-IDF vectors of ``msgs`` written under ``out`` and cached for the
-    iterative fits that read them many times."""
-    vec = ml.tfidf_vectors(term_arrays(msgs, lexicon)).select("msg_id", "features")
+    iterative fits that read them many times. The term arrays are written
+    first, so the vocabulary and IDF fits do not re-parse the messages."""
+    terms = write_table(term_arrays(msgs, lexicon), out + "/terms")
+    vec = ml.tfidf_vectors(terms).select("msg_id", "features")
     return write_table(vec, out + "/vectors").persist()
 
 

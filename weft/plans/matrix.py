@@ -19,10 +19,12 @@ def _left(spark: SparkSession, base_dir: str, width: int) -> DataFrame:
 
 
 def parse_matrix_rows(spark: SparkSession, base_dir: str, width: int = WIDTH) -> DataFrame:
-    """Valid left-matrix rows as numeric vectors; invalid rows are written to a
-    quarantine table beside it."""
-    parsed = write_table(_left(spark, base_dir, width), run_dir(spark, "parse_matrix_rows"))
-    return parsed.where("valid").select("row_id", "values")
+    """Valid left-matrix rows as numeric vectors, written as a table; invalid
+    rows go to a quarantine table beside it with their cell counts."""
+    out = run_dir(spark, "parse_matrix_rows")
+    parsed = write_table(_left(spark, base_dir, width), out + "/parsed")
+    parsed.where(~F.col("valid")).select("row_id", "n_cells", "n_bad").write.parquet(out + "/quarantine")
+    return write_table(parsed.where("valid").select("row_id", "values"), out + "/rows")
 
 
 def ragged_matrix_rows(spark: SparkSession, base_dir: str, width: int = WIDTH) -> DataFrame:

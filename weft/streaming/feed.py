@@ -139,13 +139,24 @@ def new_messages(batch: DataFrame, seen: DataFrame) -> DataFrame:
 
 def message_table(stream: DataFrame, out: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Load the feed into ``out/log`` (messages, keyed by id) and
-    ``out/quarantine`` (records without a usable message)."""
+    """Merge the feed into the messages table at ``out/log`` and append
+    records without a usable message to ``out/quarantine``.
+
+    Each batch inserts the ids it is the first to deliver and replaces an id
+    only when it brings a smaller seq; the table (``read_message_table``)
+    keeps, per id, the smallest-seq row written so far.
+    """
+    spark = stream.sparkSession
 
     def body(batch: DataFrame, batch_id: int) -> None:
         parsed = ms.parse_deliveries(batch).persist()
         write_batch(ms.malformed(parsed), out + "/quarantine", batch_id)
-        write_batch(ms.first_deliveries(parsed), out + "/log", batch_id)
+        known = read_batches(spark, out + "/log", MSG_SCHEMA, before=batch_id) \
+            .groupBy("msg_id").agg(F.min("seq").alias("_known"))
+        fresh = (ms.first_deliveries(parsed).join(known, "msg_id", "left")
+                 .where(F.col("_known").isNull() | (F.col("seq") < F.col("_known")))
+                 .drop("_known"))
+        write_batch(fresh, out + "/log", batch_id)
         parsed.unpersist()
 
     return start(stream, body, checkpoint, trigger, "message_table")

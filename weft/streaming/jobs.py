@@ -116,9 +116,10 @@ def recluster_stream(spark: SparkSession, base_dir: str, every_s: int = DEFAULT_
     lexicon = lexicon_table(spark, base_dir)
 
     def on_round(snap: DataFrame, r: int) -> DataFrame:
-        terms = term_arrays(snap.select("msg_id", "text"), lexicon)
+        terms = term_arrays(snap.select("msg_id", "text"), lexicon).persist()
         n_msgs = terms.count()
         n_terms = terms.select(F.explode("terms")).distinct().count()
+        terms.unpersist()
         if n_msgs < max(k, 3) or n_terms < 2:
             return spark.createDataFrame([], RECLUSTER_SCHEMA).drop("round")
         work = f"{run_dir(spark, 'recluster_stream_round')}-{r}"
