@@ -55,6 +55,9 @@ CASES = {
     "message_terms": (messages.message_terms, messages.MESSAGE_TERMS_SQL),
     "tfidf_weights": (messages.tfidf_weights, messages.TFIDF_WEIGHTS_SQL),
     "ratings_split": (recommender.ratings_split, recommender.RATINGS_SPLIT_SQL),
+    "film_rating_summary": (recommender.film_rating_summary, recommender.FILM_RATING_SUMMARY_SQL),
+    "genre_rating_summary": (recommender.genre_rating_summary, recommender.GENRE_RATING_SUMMARY_SQL),
+    "review_star_distribution": (reviews.review_star_distribution, reviews.REVIEW_STAR_DISTRIBUTION_SQL),
     "message_table_stream": (streams.message_table_stream, streams.MESSAGE_TABLE_STREAM_SQL),
     "ingest_messages": (streams.ingest_messages, streams.INGEST_MESSAGES_SQL),
     "sentiment_stream": (streams.sentiment_stream, streams.SENTIMENT_STREAM_SQL),

@@ -67,3 +67,55 @@ SELECT user_id, item_id, rating, rated_at,
        THEN 'train' ELSE 'test' END AS split
 FROM (SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings)
 """
+
+
+def _item_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(item_id, n_ratings, rating_sum)`` over distinct (user, item) ratings,
+    combined map-side so a popular film adds no hot task."""
+    r = read_table(spark, base_dir, "ratings", ["user_id", "item_id", "rating"])
+    return (r.dropDuplicates(["user_id", "item_id"]).groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")))
+
+
+def film_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every catalogued film with its number of ratings and mean rating (null
+    without ratings); ratings of films missing from the catalogue are left out."""
+    films = read_table(spark, base_dir, "films", ["item_id", "title", "genres"])
+    stats = _item_stats(spark, base_dir)
+    return (films.join(stats, "item_id", "left")
+            .select("item_id", "title", "genres",
+                    F.coalesce(F.col("n_ratings"), F.lit(0)).alias("n_ratings"),
+                    (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating")))
+
+
+def genre_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre label (the ``|``-separated labels of a film, taken as written):
+    films carrying it, their ratings and the mean rating (null without ratings).
+
+    Ratings are reduced per film before the join, so the join sees one row
+    per film and genre."""
+    films = read_table(spark, base_dir, "films", ["item_id", "genres"])
+    labels = films.select("item_id", F.explode(F.split("genres", r"\|")).alias("genre")).distinct()
+    stats = _item_stats(spark, base_dir)
+    per = labels.join(stats, "item_id", "left")
+    return per.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.coalesce(F.sum("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"))
+
+
+FILM_RATING_SUMMARY_SQL = """
+SELECT f.item_id, f.title, f.genres, coalesce(s.n, 0)::BIGINT AS n_ratings, s.total / s.n AS mean_rating
+FROM films f LEFT JOIN (SELECT item_id, count(*) AS n, sum(rating) AS total
+                        FROM (SELECT DISTINCT user_id, item_id, rating FROM ratings) GROUP BY item_id) s
+  USING (item_id)
+"""
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH s AS (SELECT item_id, count(*) AS n, sum(rating) AS total
+           FROM (SELECT DISTINCT user_id, item_id, rating FROM ratings) GROUP BY item_id),
+g AS (SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS genre FROM films)
+SELECT genre, count(*)::BIGINT AS n_films, coalesce(sum(s.n), 0)::BIGINT AS n_ratings,
+       sum(s.total) / sum(s.n) AS mean_rating
+FROM g LEFT JOIN s USING (item_id) GROUP BY genre
+"""

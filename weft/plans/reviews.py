@@ -176,3 +176,31 @@ FROM (SELECT DISTINCT review_id, user_id, business_id, stars, posted_at FROM rev
 JOIN (SELECT DISTINCT business_id, address, categories FROM businesses) b USING (business_id)
 JOIN (SELECT DISTINCT user_id, name FROM reviewers) u USING (user_id)
 """
+
+
+# Star values counted one by one in the distribution report.
+STAR_VALUES = (1.0, 2.0, 3.0, 4.0, 5.0)
+
+
+def review_star_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reviewed business: reviews, how many gave each whole star value 1-5,
+    how many are unrated, and the mean of the given stars.
+
+    One aggregation with conditional counts (a fixed set of columns, no
+    pivot discovery job), after review ids are made distinct."""
+    r = read_table(spark, base_dir, "reviews", ["review_id", "business_id", "stars"]).distinct()
+    counts = [F.count(F.when(F.col("stars") == v, 1)).alias(f"stars_{int(v)}") for v in STAR_VALUES]
+    return r.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n_reviews"), *counts,
+        F.count(F.when(F.col("stars").isNull(), 1)).alias("n_unrated"),
+        F.avg("stars").alias("mean_stars"))
+
+
+REVIEW_STAR_DISTRIBUTION_SQL = """
+SELECT business_id, count(*)::BIGINT AS n_reviews,
+  count(*) FILTER (WHERE stars = 1)::BIGINT AS stars_1, count(*) FILTER (WHERE stars = 2)::BIGINT AS stars_2,
+  count(*) FILTER (WHERE stars = 3)::BIGINT AS stars_3, count(*) FILTER (WHERE stars = 4)::BIGINT AS stars_4,
+  count(*) FILTER (WHERE stars = 5)::BIGINT AS stars_5, count(*) FILTER (WHERE stars IS NULL)::BIGINT AS n_unrated,
+  avg(stars) AS mean_stars
+FROM (SELECT DISTINCT review_id, business_id, stars FROM reviews) GROUP BY business_id
+"""
