@@ -38,6 +38,14 @@ def total_reviews(reviews: DataFrame) -> Column:
     return reviews.select("review_id").distinct().agg(F.count(F.lit(1))).scalar()
 
 
+def total_from_counts(counts: DataFrame) -> Column:
+    """The number of reviews as the sum of per-key counts (a scalar subquery
+    over the small aggregate). Every review has one key and copies are
+    identical, so this equals the distinct review ids without a second
+    shuffle of the review table."""
+    return counts.agg(F.sum("n_reviews")).scalar()
+
+
 def percent(n: Column, total: Column) -> Column:
     """``100 * n / total`` in double precision."""
     return F.lit(100.0) * n.cast("double") / total.cast("double")

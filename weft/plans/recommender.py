@@ -3,6 +3,8 @@ rank selection by held-out RMSE."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +45,21 @@ def evaluate_recommender(spark: SparkSession, base_dir: str,
                          ranks: tuple[int, ...] = DEFAULT_RANKS) -> DataFrame:
     """Held-out RMSE of ALS per rank, and which rank is best (the smaller on a tie).
 
-    The split is written once and shared by every fit; each fit's RMSE is one
-    aggregate. The report row of the best rank is also written as text.
+    The split is written once and shared by every fit; the fits run
+    concurrently and each RMSE is one aggregate. The report row of the best
+    rank is also written as text.
     """
     out = run_dir(spark, "evaluate_recommender")
     train, test = _written_split(spark, out, base_dir)
-    rows = []
-    for rank in ranks:
+
+    def fit(rank: int) -> tuple[int, float]:
         pred = ml.als_predict(train, test, rank)
-        rows.append((int(rank), float(ml.rmse(pred).first()["rmse"])))
+        return int(rank), float(ml.rmse(pred).first()["rmse"])
+
+    # The fits are independent Spark jobs; submitting them from threads lets
+    # the scheduler run them side by side, as CrossValidator's parallelism does.
+    with ThreadPoolExecutor(max_workers=max(1, len(ranks))) as pool:
+        rows = list(pool.map(fit, ranks))
     best = min(rows, key=lambda r: (r[1], r[0]))
     report = spark.createDataFrame([(r, e, r == best[0]) for r, e in rows],
                                    "rank int, rmse double, is_best boolean")

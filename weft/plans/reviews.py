@@ -72,8 +72,9 @@ def least_active_reviewers(spark: SparkSession, base_dir: str, k: int = DEFAULT_
     """The k listed reviewers with the smallest share of all reviews, in percent;
     written as one file."""
     _, r, u = _tables(spark, base_dir)
-    total = rv.total_reviews(r)
-    ranked = (rv.review_counts(r, "user_id").join(rv.reviewer_dim(u), "user_id")
+    counts = rv.review_counts(r, "user_id")
+    total = rv.total_from_counts(counts)
+    ranked = (counts.join(rv.reviewer_dim(u), "user_id")
               .orderBy("n_reviews", "user_id").limit(k)
               .select("user_id", drop_last_char(F.col("name")).alias("name"),
                       rv.percent(F.col("n_reviews"), total).alias("pct_of_reviews")))
@@ -100,8 +101,9 @@ def business_review_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def reviewer_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every reviewer's number of reviews and share of all reviews, in percent."""
     _, r, u = _tables(spark, base_dir)
-    total = rv.total_reviews(r)
-    return (rv.review_counts(r, "user_id").join(rv.reviewer_dim(u), "user_id", "left")
+    counts = rv.review_counts(r, "user_id")
+    total = rv.total_from_counts(counts)
+    return (counts.join(rv.reviewer_dim(u), "user_id", "left")
             .select("user_id", "name", "n_reviews",
                     rv.percent(F.col("n_reviews"), total).alias("pct_of_reviews")))
 
