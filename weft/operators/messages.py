@@ -20,6 +20,12 @@ ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+
 INLINE_LEXICON_LIMIT = 20_000
 
 
+def utc_instant(text: Column) -> Column:
+    """ISO-8601 text with an explicit zone: a time without one is read as UTC
+    whatever the session time zone is."""
+    return F.when(text.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+
+
 def parse_deliveries(feed: DataFrame) -> DataFrame:
     """Every delivery with its message fields, or the reason it has none.
 
@@ -45,7 +51,7 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     return p.select(
         "seq", "received_at", reason.alias("reason"),
         msg_id.alias("msg_id"),
-        F.when(created.rlike(ISO_TIME), created.try_cast("timestamp")).alias("created_at"),
+        F.when(created.rlike(ISO_TIME), utc_instant(created).try_cast("timestamp")).alias("created_at"),
         F.expr("variant_get(_v, '$.data.author_id', 'string')").alias("author_id"),
         F.expr("variant_get(_v, '$.data.text', 'string')").alias("text"))
 

@@ -94,16 +94,24 @@ def _mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.mutual_counts(g.linked_pairs(edges).select("user_a", "user_b"), edges)
 
 
-def _pair_count_lines(table: DataFrame, path: str) -> None:
+def _pair_count_lines(table: DataFrame, path: str, text_order: bool = False) -> None:
+    """``a,b<TAB>n`` lines, largest count first. ``text_order`` sorts the
+    numbers as text instead (``10`` before ``9``), the order of tools that
+    compare keys as strings."""
+    if text_order:
+        order = [F.desc(F.col("n_mutual").cast("string")), F.col("user_a").cast("string"),
+                 F.col("user_b").cast("string")]
+    else:
+        order = [F.desc("n_mutual"), "user_a", "user_b"]
     write_key_value(table, F.concat_ws(",", "user_a", "user_b"), F.col("n_mutual").cast("string"),
-                    path, order_by=[F.desc("n_mutual"), "user_a", "user_b"])
+                    path, order_by=order)
 
 
-def mutual_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def mutual_friend_counts(spark: SparkSession, base_dir: str, text_order: bool = False) -> DataFrame:
     """Common-friend count of every linked pair, written as ``a,b<TAB>n`` lines by count."""
     out = run_dir(spark, "mutual_friend_counts")
     table = write_table(_mutual_counts(spark, base_dir), out + "/table")
-    _pair_count_lines(table, out + "/text")
+    _pair_count_lines(table, out + "/text", text_order)
     return table
 
 
