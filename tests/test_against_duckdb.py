@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from oracle import assert_matches
+from duckcheck import assert_matches
 from weft.plans import graph, matrix, messages, profiles, recommender, reviews, text_index
 from weft.streaming import jobs as streams
 

@@ -7,7 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from oracle import assert_matches
+from duckcheck import assert_matches
 from weft.plans import messages
 from weft.streaming import feed, jobs
 
