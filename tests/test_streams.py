@@ -87,3 +87,27 @@ def test_first_messages_stop_early(spark, sf001, feed_parts, tmp_path):
     got = feed.read_captured(spark, out, 100)
     assert_matches(got, jobs.FIRST_MESSAGES_SQL.replace("LIMIT 1000", "LIMIT 100"), sf001)
     assert len(os.listdir(out + "/captured")) < 4
+
+
+def test_ingest_restart_publishes_each_seq_once(spark, sf001, feed_parts, tmp_path):
+    src = _stream_dir(tmp_path, feed_parts[:1])
+    out = str(tmp_path / "out")
+    ckpt = out + "/_ckpt"
+    feed.run_query(feed.ingest(feed.read_feed_stream(spark, src, 1), ["covid19", "weather"], out, ckpt))
+    _stream_dir(tmp_path, feed_parts[1:])
+    feed.run_query(feed.ingest(feed.read_feed_stream(spark, src, 1), ["covid19", "weather"], out, ckpt))
+    topic = feed.read_batches(spark, out + "/topic",
+                              "seq bigint, msg_id bigint, received_at timestamp, value binary")
+    assert topic.count() == topic.select("seq").distinct().count()
+    assert_matches(topic, jobs.INGEST_MESSAGES_SQL, sf001)
+
+
+def test_tagged_stream_in_batches(spark, sf001, feed_parts, tmp_path):
+    src = _stream_dir(tmp_path, feed_parts)
+    out = str(tmp_path / "out")
+    lex = messages.lexicon_table(spark, sf001)
+    feed.run_query(feed.tagged_stream(feed.read_feed_stream(spark, src, 1), lex, out, out + "/_ckpt",
+                                      trigger={"availableNow": True}))
+    index = feed.read_batches(spark, out + "/index",
+                              "msg_id bigint, seq bigint, tweet string, sentiment string, hash_tag string")
+    assert_matches(index.drop("seq"), jobs.SENTIMENT_STREAM_SQL, sf001)
