@@ -108,6 +108,39 @@ def test_tagged_stream_in_batches(spark, sf001, feed_parts, tmp_path):
     lex = messages.lexicon_table(spark, sf001)
     feed.run_query(feed.tagged_stream(feed.read_feed_stream(spark, src, 1), lex, out, out + "/_ckpt",
                                       trigger={"availableNow": True}))
-    index = feed.read_batches(spark, out + "/index",
-                              "msg_id bigint, seq bigint, tweet string, sentiment string, hash_tag string")
-    assert_matches(index.drop("seq"), jobs.SENTIMENT_STREAM_SQL, sf001)
+    assert_matches(feed.read_index(spark, out), jobs.SENTIMENT_STREAM_SQL, sf001)
+
+
+def test_smaller_seq_in_a_later_batch_replaces_the_first(spark, tmp_path):
+    # made-up deliveries: id 1 first arrives with seq 10, then with seq 3 in the next file
+    import datetime as dt
+    import json
+    t0 = dt.datetime(2020, 6, 1)
+
+    def rec(seq, sec, mid, text):
+        return (seq, t0 + dt.timedelta(seconds=sec), json.dumps({"data": {"id": mid, "text": text}}))
+
+    src = tmp_path / "feed"
+    src.mkdir()
+    for i, rows in enumerate([[rec(10, 5, "1", "good day"), rec(11, 6, "2", "plain")],
+                              [rec(3, 45, "1", "bad day"), rec(12, 46, "2", "plain again")]]):
+        p = str(src / f"part-{i}.parquet")
+        import pyarrow as pa
+        pq.write_table(pa.table({"seq": [r[0] for r in rows], "received_at": [r[1] for r in rows],
+                                 "payload": [r[2] for r in rows]}), p)
+        os.utime(p, (1_600_000_000 + i * 10, 1_600_000_000 + i * 10))
+    lex = spark.createDataFrame([("good", "valence", 2.0), ("bad", "valence", -2.0)],
+                                "term string, kind string, valence double")
+    out = str(tmp_path / "out")
+    stream = feed.read_feed_stream(spark, str(src), 1)
+    feed.run_query(feed.window_counts(stream, lex, out + "/w", out + "/w_ckpt"))
+    counts = {(r.window_start.second, r.sentiment): r.n_messages
+              for r in feed.read_window_counts(spark, out + "/w").collect()}
+    assert counts == {(0, "neutral"): 1, (40, "negative"): 1}
+    feed.run_query(feed.message_table(feed.read_feed_stream(spark, str(src), 1), out + "/m", out + "/m_ckpt"))
+    table = {r.msg_id: (r.seq, r.text) for r in feed.read_message_table(spark, out + "/m").collect()}
+    assert table == {1: (3, "bad day"), 2: (11, "plain")}
+    feed.run_query(feed.tagged_stream(feed.read_feed_stream(spark, str(src), 1), lex, out + "/i",
+                                      out + "/i_ckpt", trigger={"availableNow": True}))
+    index = {r.msg_id: r.sentiment for r in feed.read_index(spark, out + "/i").collect()}
+    assert index == {1: "negative", 2: "neutral"}

@@ -8,10 +8,12 @@ rewrites exactly its own folder, and together with the query checkpoint
 output always filter ``batch_id < N``, so a replay never sees its own
 earlier attempt.
 
-Cross-batch state that must follow "the delivery with the smallest seq"
-(seen message ids, captured messages, round history) is kept in those
-folders rather than in the state store, because the choice inside one
-batch needs an aggregation before the de-duplication.
+"The delivery with the smallest seq" per message id is kept in the state
+store by an update-mode aggregation (``first_by_key``) for the messages
+table and the search index: each batch touches only its own keys. Window
+counts and the bounded capture jobs (first n messages, cumulative rounds)
+keep the ids they have seen in the batch folders and anti-join each batch
+against them: exact, but each batch reads that registry.
 """
 
 from __future__ import annotations
@@ -134,6 +136,26 @@ def new_messages(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return msgs.join(seen.select("msg_id"), "msg_id", "left_anti")
 
 
+def first_by_key(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Streaming: per ``key``, the ``fields`` of the row with the smallest
+    ``seq`` seen so far, kept in the state store by an update-mode
+    aggregation. Each micro-batch emits only the keys that are new or got a
+    smaller seq, so a batch costs its own rows, never the history.
+    """
+    agg = rows.groupBy(key).agg(F.min(F.struct("seq", *fields)).alias("_m"))
+    return agg.select(key, *[F.col(f"_m.{c}").alias(c) for c in ["seq", *fields]])
+
+
+def start_updates(stream: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str,
+                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """``start`` for the output of ``first_by_key`` (update output mode)."""
+    w = (stream.writeStream.outputMode("update").foreachBatch(body)
+         .option("checkpointLocation", checkpoint))
+    if name:
+        w = w.queryName(name)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 # -------------------------------------------------------------------- jobs
 
 
@@ -142,24 +164,25 @@ def message_table(stream: DataFrame, out: str, checkpoint: str,
     """Merge the feed into the messages table at ``out/log`` and append
     records without a usable message to ``out/quarantine``.
 
-    Each batch inserts the ids it is the first to deliver and replaces an id
-    only when it brings a smaller seq; the table (``read_message_table``)
-    keeps, per id, the smallest-seq row written so far.
+    The state store keeps, per msg_id, the smallest-seq delivery; each batch
+    writes only ids that are new or got a smaller seq, so it inserts new ids
+    and replaces an id only with a smaller seq. Unusable records are keyed by
+    their seq, so a replayed record is quarantined once.
     """
-    spark = stream.sparkSession
+    parsed = ms.parse_deliveries(stream).withColumn(
+        "_key", F.coalesce(F.col("msg_id"), -F.col("seq") - 1))
+    firsts = first_by_key(parsed, "_key", ["msg_id", "reason", "received_at", "created_at",
+                                           "author_id", "text"])
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        parsed = ms.parse_deliveries(batch).persist()
-        write_batch(ms.malformed(parsed), out + "/quarantine", batch_id)
-        known = read_batches(spark, out + "/log", MSG_SCHEMA, before=batch_id) \
-            .groupBy("msg_id").agg(F.min("seq").alias("_known"))
-        fresh = (ms.first_deliveries(parsed).join(known, "msg_id", "left")
-                 .where(F.col("_known").isNull() | (F.col("seq") < F.col("_known")))
-                 .drop("_known"))
-        write_batch(fresh, out + "/log", batch_id)
-        parsed.unpersist()
+        rows = batch.persist()
+        write_batch(rows.where(F.col("reason").isNotNull()).select("seq", "received_at", "reason"),
+                    out + "/quarantine", batch_id)
+        write_batch(rows.where(F.col("reason").isNull()).select("msg_id", *ms.MESSAGE_FIELDS),
+                    out + "/log", batch_id)
+        rows.unpersist()
 
-    return start(stream, body, checkpoint, trigger, "message_table")
+    return start_updates(firsts, body, checkpoint, trigger, "message_table")
 
 
 def read_message_table(spark: SparkSession, out: str) -> DataFrame:
@@ -203,54 +226,75 @@ def tagged_stream(stream: DataFrame, lexicon: DataFrame, out: str, checkpoint: s
     """Sentiment and topic tags of every message, indexed by msg_id.
 
     Default trigger: 20-second micro-batches. ``tweet`` is the text without
-    non-ASCII characters; sentiment and tag are computed on it. Each batch is
-    written to ``out/index/batch_id=N`` and, with ``index_format`` (e.g. the
-    Elasticsearch connector with ``es.mapping.id=msg_id``), upserted into the
-    search index under its msg_id, so a replay rewrites the same documents.
+    non-ASCII characters; sentiment and tag are computed on it. The state
+    store passes each msg_id on once (again only if a smaller seq arrives).
+    Each batch is written to ``out/index/batch_id=N`` and, with
+    ``index_format`` (e.g. the Elasticsearch connector with
+    ``es.mapping.id=msg_id``), upserted into the search index under its
+    msg_id, so a replay rewrites the same documents.
     """
     spark = stream.sparkSession
-    schema = "msg_id bigint, seq bigint, tweet string, sentiment string, hash_tag string"
+    usable = ms.parse_deliveries(stream).where(F.col("reason").isNull()).select(
+        "msg_id", "seq", strip_non_ascii(F.col("text")).alias("tweet"))
+    firsts = first_by_key(usable, "msg_id", ["tweet"])
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, out + "/index", schema, before=batch_id)
-        fresh = new_messages(batch, seen).select(
-            "msg_id", "seq", strip_non_ascii(F.col("text")).alias("tweet"))
-        tagged = ms.sentiment(fresh.withColumnRenamed("tweet", "text"), lexicon) \
-            .withColumnRenamed("text", "tweet")
-        rows = tagged.select("msg_id", "seq", "tweet", "sentiment",
-                             topic_tag(F.col("tweet")).alias("hash_tag"))
+        tagged = ms.sentiment(batch.select("msg_id", "seq", F.col("tweet").alias("text")), lexicon)
+        rows = tagged.select("msg_id", "seq", F.col("text").alias("tweet"), "sentiment",
+                             topic_tag(F.col("text")).alias("hash_tag"))
         write_batch(rows, out + "/index", batch_id)
         if index_format:
             (spark.read.parquet(f"{out}/index/batch_id={batch_id}").drop("seq")
              .write.format(index_format).options(**(index_options or {})).mode("append").save())
 
-    return start(stream, body, checkpoint, trigger or {"processingTime": "20 seconds"},
-                 "sentiment_stream")
+    return start_updates(firsts, body, checkpoint, trigger or {"processingTime": "20 seconds"},
+                         "sentiment_stream")
+
+
+INDEX_SCHEMA = "msg_id bigint, seq bigint, tweet string, sentiment string, hash_tag string"
+
+
+def read_index(spark: SparkSession, out: str) -> DataFrame:
+    """The indexed documents: per msg_id, the row of the smallest seq written."""
+    rows = read_batches(spark, out + "/index", INDEX_SCHEMA)
+    best = rows.groupBy("msg_id").agg(F.min(F.struct("seq", "tweet", "sentiment", "hash_tag")).alias("d"))
+    return best.select("msg_id", "d.tweet", "d.sentiment", "d.hash_tag")
 
 
 def window_counts(stream: DataFrame, lexicon: DataFrame, out: str, checkpoint: str,
                   trigger: dict | None = None, every: str = "20 seconds") -> StreamingQuery:
     """Messages per sentiment in ``every``-long arrival windows.
 
-    Each batch adds the counts of its new messages per (window, sentiment)
-    to ``out/counts/batch_id=N``; the current counts are the sums over all
-    batches, so late rows update their window whenever they arrive and
-    nothing is dropped as late. New message ids are recorded in
-    ``out/ids``.
+    Each batch picks its messages' smallest-seq deliveries and compares them
+    with the rows chosen by earlier batches (``out/chosen``): a new id adds
+    +1 to its (window, sentiment); an id that now has a smaller seq adds -1
+    at its previous row and +1 at the new one; others add nothing. The
+    weighted counts go to ``out/counts/batch_id=N``; current counts are the
+    sums over all batches, so late rows update their window whenever they
+    arrive and nothing is dropped as late.
     """
     spark = stream.sparkSession
+    chosen_schema = "msg_id bigint, seq bigint, received_at timestamp, sentiment string"
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, out + "/ids", "msg_id bigint", before=batch_id)
-        fresh = new_messages(batch, seen).persist()
-        write_batch(fresh.select("msg_id"), out + "/ids", batch_id)
-        scored = ms.sentiment(fresh.select("msg_id", "received_at", "text"), lexicon)
-        counts = (scored.groupBy(F.window("received_at", every).alias("w"), "sentiment")
-                  .agg(F.count(F.lit(1)).alias("n_messages"))
-                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        msgs = ms.first_deliveries(ms.parse_deliveries(batch))
+        scored = ms.sentiment(msgs.select("msg_id", "seq", "received_at", "text"), lexicon) \
+            .select("msg_id", "seq", "received_at", "sentiment")
+        before = read_batches(spark, out + "/chosen", chosen_schema, before=batch_id) \
+            .groupBy("msg_id").agg(F.min(F.struct("seq", "received_at", "sentiment")).alias("p"))
+        cmp = scored.join(before, "msg_id", "left") \
+            .where(F.col("p").isNull() | (F.col("seq") < F.col("p.seq"))).persist()
+        write_batch(cmp.select("msg_id", "seq", "received_at", "sentiment"), out + "/chosen", batch_id)
+        adds = cmp.select("received_at", "sentiment", F.lit(1).alias("w")).unionByName(
+            cmp.where(F.col("p").isNotNull()).select(
+                F.col("p.received_at").alias("received_at"), F.col("p.sentiment").alias("sentiment"),
+                F.lit(-1).alias("w")))
+        counts = (adds.groupBy(F.window("received_at", every).alias("win"), "sentiment")
+                  .agg(F.sum("w").cast("bigint").alias("n_messages"))
+                  .select(F.col("win.start").alias("window_start"), F.col("win.end").alias("window_end"),
                           "sentiment", "n_messages"))
         write_batch(counts, out + "/counts", batch_id)
-        fresh.unpersist()
+        cmp.unpersist()
 
     return start(stream, body, checkpoint, trigger, "sentiment_window_counts")
 
@@ -259,7 +303,8 @@ def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
     deltas = read_batches(spark, out + "/counts", "window_start timestamp, window_end timestamp, "
                                                   "sentiment string, n_messages bigint")
     return (deltas.groupBy("window_start", "window_end", "sentiment")
-            .agg(F.sum("n_messages").cast("bigint").alias("n_messages")))
+            .agg(F.sum("n_messages").cast("bigint").alias("n_messages"))
+            .where(F.col("n_messages") != 0))
 
 
 CAPTURE_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string"

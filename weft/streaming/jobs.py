@@ -51,9 +51,7 @@ def sentiment_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "sentiment_stream")
     feed.run_query(feed.tagged_stream(_stream(spark, base_dir), lexicon_table(spark, base_dir),
                                       out, out + "/_checkpoint", trigger={"availableNow": True}))
-    return feed.read_batches(
-        spark, out + "/index",
-        "msg_id bigint, seq bigint, tweet string, sentiment string, hash_tag string").drop("seq")
+    return feed.read_index(spark, out)
 
 
 def sentiment_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
