@@ -68,3 +68,43 @@ def test_split_is_disjoint_and_complete(spark):
     assert s.select("user_id", "item_id").distinct().count() == 600
     share = s.where("split = 'train'").count() / 600
     assert 0.5 < share < 0.7
+
+
+def _feed_matrix(spark, base):
+    """Dense message-by-term TF-IDF matrix built from the (SQL-checked) weights."""
+    from weft.plans import messages
+    w = messages.tfidf_weights(spark, base).toPandas()
+    ids = sorted(r.msg_id for r in messages.load_messages(spark, base).select("msg_id").collect())
+    terms = sorted(w.term.unique())
+    ti = {t: i for i, t in enumerate(terms)}
+    mi = {m: i for i, m in enumerate(ids)}
+    a = np.zeros((len(ids), len(terms)))
+    a[[mi[m] for m in w.msg_id], [ti[t] for t in w.term]] = w.weight
+    return ids, a
+
+
+def test_feed_clusters_are_a_lloyd_fixpoint(spark, data_root):
+    import os
+    from weft.plans import clustering
+    base = os.path.join(data_root, "odd")
+    ids, a = _feed_matrix(spark, base)
+    got = {r.msg_id: r.cluster for r in clustering.cluster_all_messages(spark, base).collect()}
+    lab = np.array([got[i] for i in ids])
+    assert set(lab) == {0, 1, 2}
+    means = np.stack([a[lab == c].mean(axis=0) for c in range(3)])
+    d = ((a[:, None, :] - means[None]) ** 2).sum(-1)
+    assert (d[np.arange(len(ids)), lab] <= d.min(axis=1) + 1e-9).all()
+    firsts = [min(i for i, c in zip(ids, lab) if c == k) for k in range(3)]
+    assert firsts == sorted(firsts)
+
+
+def test_feed_projection_matches_numpy(spark, data_root):
+    import os
+    from weft.plans import clustering
+    base = os.path.join(data_root, "odd")
+    ids, a = _feed_matrix(spark, base)
+    got = {r.msg_id: (r.x, r.y) for r in clustering.svd_projection(spark, base).collect()}
+    _, _, vt = np.linalg.svd(a, full_matrices=False)
+    ref = a @ vt[:2].T
+    ref *= np.where(ref.sum(axis=0) < 0, -1, 1)
+    assert np.allclose(np.array([got[i] for i in ids]), ref, rtol=1e-9, atol=1e-9)

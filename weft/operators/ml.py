@@ -123,9 +123,9 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     the (uncentred) message-by-term matrix, each signed so its coordinates
     sum to a positive number.
 
-    The basis comes from the Gramian for a bounded vocabulary, else from
-    MLlib's ``computeSVD`` (distributed Gramian-vector products over the
-    cached rows); ``multiply`` then forms
+    Pass cached vectors: the basis comes from the Gramian for a bounded
+    vocabulary, else from MLlib's ``computeSVD`` (distributed Gramian-vector
+    products, one pass over the rows per iteration); ``multiply`` then forms
     ``U * Sigma = A * V`` row by row on the executors. The rows go to the
     matrix and come back as DataFrames, so no row passes through Python.
     """
@@ -135,11 +135,9 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     rows = MLUtils.convertVectorColumnsFromML(
-        vectors.select(F.col("msg_id").alias("index"), F.col("features").alias("vector")),
-        "vector").persist()
+        vectors.select(F.col("msg_id").alias("index"), F.col("features").alias("vector")), "vector")
     irm = IndexedRowMatrix(callMLlibFunc("createIndexedRowMatrix", rows, 0, 0))
     if irm.numCols() < k:
-        rows.unpersist()
         raise ValueError("need at least %d distinct terms" % k)
     if irm.numCols() <= GRAMIAN_LIMIT:
         basis = _top_right_vectors(irm, k)

@@ -39,11 +39,15 @@ def vectors_for(msgs: DataFrame, lexicon: DataFrame, out: str) -> DataFrame:
     return write_table(vec, out + "/vectors").persist()
 
 
-def cluster_and_project(vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """``(msg_id, cluster, x, y)`` for one set of vectors."""
+def cluster_and_project(vectors: DataFrame, out: str, k: int = DEFAULT_K) -> DataFrame:
+    """``(msg_id, cluster, x, y)`` for one set of cached vectors, written
+    under ``out``; the vectors are released afterwards."""
     labels = ml.kmeans_labels(vectors, k)
     coords = ml.svd_coordinates(vectors)
-    return labels.join(coords, "msg_id").select("msg_id", "cluster", "x", "y")
+    table = write_table(labels.join(coords, "msg_id").select("msg_id", "cluster", "x", "y"),
+                        out + "/clusters")
+    vectors.unpersist()
+    return table
 
 
 def cluster_all_messages(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -51,7 +55,9 @@ def cluster_all_messages(spark: SparkSession, base_dir: str, k: int = DEFAULT_K)
     out = run_dir(spark, "cluster_all_messages")
     vec = vectors_for(load_messages(spark, base_dir).select("msg_id", "text"),
                       lexicon_table(spark, base_dir), out)
-    return write_table(ml.kmeans_labels(vec, k), out + "/labels")
+    labels = write_table(ml.kmeans_labels(vec, k), out + "/labels")
+    vec.unpersist()
+    return labels
 
 
 def svd_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,4 +65,6 @@ def svd_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "svd_projection")
     vec = vectors_for(load_messages(spark, base_dir).select("msg_id", "text"),
                       lexicon_table(spark, base_dir), out)
-    return write_table(ml.svd_coordinates(vec), out + "/coordinates")
+    coords = write_table(ml.svd_coordinates(vec), out + "/coordinates")
+    vec.unpersist()
+    return coords

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.ml import kmeans_labels, svd_coordinates
-from weft.plans.clustering import DEFAULT_K, term_arrays, vectors_for
+from weft.plans.clustering import DEFAULT_K, cluster_and_project, term_arrays, vectors_for
 from weft.plans.messages import DEFAULT_KEYWORDS, lexicon_table
 from weft.session import run_dir
 from weft.sources.tables import table_path
@@ -82,8 +81,7 @@ def cluster_messages(spark: SparkSession, base_dir: str, n: int = DEFAULT_FIRST_
     out = run_dir(spark, "cluster_messages")
     msgs = _first(spark, base_dir, n, keywords, out)
     vec = vectors_for(msgs.select("msg_id", "text"), lexicon_table(spark, base_dir), out)
-    labels = kmeans_labels(vec, k)
-    return labels.join(svd_coordinates(vec), "msg_id").select("msg_id", "cluster", "x", "y")
+    return cluster_and_project(vec, out, k)
 
 
 def _rounds(spark: SparkSession, base_dir: str, name: str, every_s: int, rounds: int,
@@ -122,9 +120,7 @@ def recluster_stream(spark: SparkSession, base_dir: str, every_s: int = DEFAULT_
             return spark.createDataFrame([], RECLUSTER_SCHEMA).drop("round")
         work = f"{run_dir(spark, 'recluster_stream_round')}-{r}"
         vec = vectors_for(snap.select("msg_id", "text"), lexicon, work)
-        labels = kmeans_labels(vec, k)
-        return (labels.join(svd_coordinates(vec), "msg_id")
-                .select("msg_id", "cluster", "x", "y"))
+        return cluster_and_project(vec, work, k)
 
     out = _rounds(spark, base_dir, "recluster_stream", every_s, rounds, keywords, on_round)
     return spark.read.parquet(out + "/rounds").select(
