@@ -108,3 +108,18 @@ def test_feed_projection_matches_numpy(spark, data_root):
     ref = a @ vt[:2].T
     ref *= np.where(ref.sum(axis=0) < 0, -1, 1)
     assert np.allclose(np.array([got[i] for i in ids]), ref, rtol=1e-9, atol=1e-9)
+
+
+def test_recommender_beats_the_mean_on_the_ratings_table(spark, sf001):
+    from weft.plans import recommender
+    split = recommender.ratings_split(spark, sf001)
+    mean = split.where("split = 'train'").agg(F.avg("rating")).first()[0]
+    pred = recommender.als_predictions(spark, sf001)
+    baseline = pred.agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
+    assert pred.where(F.isnan("prediction")).count() == 0
+    assert ml.rmse(pred).first()["rmse"] < baseline
+    report = recommender.evaluate_recommender(spark, sf001).collect()
+    assert sorted(r["rank"] for r in report) == [10, 16]
+    assert sum(r.is_best for r in report) == 1
+    best = min(report, key=lambda r: (r.rmse, r["rank"]))
+    assert best.is_best
