@@ -77,3 +77,15 @@ def test_sentiment_and_terms(spark, tmp_path):
     for r in w:
         per_msg[r.msg_id] = per_msg.get(r.msg_id, 0.0) + r.weight ** 2
     assert all(abs(v - 1.0) < 1e-9 for v in per_msg.values())
+
+
+def test_joined_lexicon_path_equals_inline_path(spark, sf001):
+    """Large lexicons are joined instead of inlined; both give the same scores."""
+    from weft.operators import messages as ms
+    msgs = messages.load_messages(spark, sf001).select("msg_id", "text")
+    lex = messages.lexicon_table(spark, sf001)
+    inline = {r.msg_id: (r.compound, r.sentiment) for r in ms._sentiment_inline(msgs, lex).collect()}
+    joined = {r.msg_id: (r.compound, r.sentiment) for r in ms._sentiment_joined(msgs, lex).collect()}
+    assert inline.keys() == joined.keys()
+    for k, (c, s) in inline.items():
+        assert abs(c - joined[k][0]) < 1e-12 and s == joined[k][1]
