@@ -402,17 +402,21 @@ def snapshots(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
         write_batch(fresh, out + "/history", batch_id)
         hist = read_batches(spark, out + "/history", HISTORY_SCHEMA, before=batch_id + 1)
         closed = closed_rounds(hist, every_s, rounds)
-        for r in range(state["closed"] + 1, closed + 1):
-            emit_round(spark, hist, r, every_s, rounds, out, on_round)
+        if closed > state["closed"]:
+            assigned = assign_rounds(hist, every_s, rounds).persist()
+            for r in range(state["closed"] + 1, closed + 1):
+                emit_round(hist, assigned, r, out, on_round)
+            assigned.unpersist()
         state["closed"] = max(state["closed"], closed)
 
     q = start(stream, body, checkpoint, trigger, "snapshots")
     return q, lambda: state["closed"] >= rounds
 
 
-def emit_round(spark: SparkSession, hist: DataFrame, r: int, every_s: int, rounds: int,
-               out: str, on_round: Callable | None) -> None:
-    members = assign_rounds(hist, every_s, rounds).where(F.col("round") == r).select("msg_id")
+def emit_round(hist: DataFrame, assigned: DataFrame, r: int, out: str,
+               on_round: Callable | None) -> None:
+    """Write round r's rows, from the round assignment of the history."""
+    members = assigned.where(F.col("round") == r).select("msg_id")
     snap = hist.join(members, "msg_id")
     rows = on_round(snap, r) if on_round else snap.select(F.lit(r).alias("round"), "msg_id")
     rows.write.mode("overwrite").parquet(f"{out}/rounds/round={r}")
@@ -422,6 +426,9 @@ def finish_rounds(spark: SparkSession, out: str, every_s: int, rounds: int,
                   on_round: Callable | None = None) -> None:
     """Emit the rounds still open when the input ended (their c_r never came)."""
     hist = read_batches(spark, out + "/history", HISTORY_SCHEMA)
-    for r in range(1, rounds + 1):
-        if not path_exists(spark, f"{out}/rounds/round={r}"):
-            emit_round(spark, hist, r, every_s, rounds, out, on_round)
+    todo = [r for r in range(1, rounds + 1) if not path_exists(spark, f"{out}/rounds/round={r}")]
+    if todo:
+        assigned = assign_rounds(hist, every_s, rounds).persist()
+        for r in todo:
+            emit_round(hist, assigned, r, out, on_round)
+        assigned.unpersist()
