@@ -2,9 +2,9 @@
 
 Every job reads the feed with ``readStream`` and does its work in
 ``foreachBatch``, writing each micro-batch's output to its own
-``batch_id=N`` folder with overwrite. A batch replayed after a failure
-rewrites exactly its own folder, and together with the query checkpoint
-(source offsets) this makes every sink exactly-once. Reads of earlier
+``batch_id=N`` folder once (``write_once``). A batch replayed after a
+failure finds its completed folder and keeps it, and together with the
+query checkpoint (source offsets) this makes every sink exactly-once. Reads of earlier
 output always filter ``batch_id < N``, so a replay never sees its own
 earlier attempt.
 
@@ -75,9 +75,23 @@ def read_feed_stream(spark: SparkSession, path: str,
 # ------------------------------------------------------------ batch output
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a complete earlier attempt is there.
+
+    A micro-batch replayed after a failure reads the same offsets and the
+    same earlier outputs, so a completed folder (``_SUCCESS`` present)
+    already holds its rows and is kept. An attempt that died before
+    committing left no visible files, so the new attempt appends. Nothing is
+    ever deleted.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=N``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``root/batch_id=N`` exactly once."""
+    write_once(df, f"{root}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str,
@@ -419,14 +433,14 @@ def emit_round(hist: DataFrame, assigned: DataFrame, r: int, out: str,
     members = assigned.where(F.col("round") == r).select("msg_id")
     snap = hist.join(members, "msg_id")
     rows = on_round(snap, r) if on_round else snap.select(F.lit(r).alias("round"), "msg_id")
-    rows.write.mode("overwrite").parquet(f"{out}/rounds/round={r}")
+    write_once(rows, f"{out}/rounds/round={r}")
 
 
 def finish_rounds(spark: SparkSession, out: str, every_s: int, rounds: int,
                   on_round: Callable | None = None) -> None:
     """Emit the rounds still open when the input ended (their c_r never came)."""
     hist = read_batches(spark, out + "/history", HISTORY_SCHEMA)
-    todo = [r for r in range(1, rounds + 1) if not path_exists(spark, f"{out}/rounds/round={r}")]
+    todo = [r for r in range(1, rounds + 1) if not path_exists(spark, f"{out}/rounds/round={r}/_SUCCESS")]
     if todo:
         assigned = assign_rounds(hist, every_s, rounds).persist()
         for r in todo:
