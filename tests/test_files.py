@@ -61,3 +61,18 @@ def test_index_text_round_trip(spark, tmp_path):
     df.select(F.concat_ws("\t", "token", format_long_list(F.col("postings")))).write.text(out)
     back = {r.token: list(r.postings) for r in files.read_index_text(spark, out).collect()}
     assert back == {"a": [1, 2], "": [2, 5], "x\ty": [3]}
+
+
+def test_profile_lines_later_line_wins(spark, tmp_path):
+    import datetime as dt
+    from weft.plans import profiles
+    src = str(tmp_path / "prof")
+    # made-up profile records: ten comma fields, birth date last
+    _write(src, "a.txt", ["1,Ann,Lee,1 Elm St,Town,CA,9,US,ann,1/1/1990",
+                          "2,Bo,Ray,2 Elm St,Town,CA,9,US,bo,2/29/1996",
+                          "3,too,few,fields"])
+    _write(src, "b.txt", ["1,Ann,Lee,1 Elm St,Town,CA,9,US,ann,3/3/1991"])
+    base = str(tmp_path / "tables")
+    files.import_text_tables(spark, {"profiles": src}, base)
+    cur = {r.user_id: r.dob for r in profiles.parse_profiles(spark, base).collect()}
+    assert cur == {1: dt.date(1991, 3, 3), 2: dt.date(1996, 2, 29)}
