@@ -215,8 +215,8 @@ def ingest(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
     them (``dropDuplicatesWithinWatermark``) and forgets a seq once the
     watermark passes ``late_tolerance``. Each batch goes to the topic
     (``topic_format``, e.g. ``kafka``, with ``topic_options``) without a key,
-    and to ``out/topic/batch_id=N`` as the replayable record of what was
-    published.
+    and to ``out/topic/batch_id=N`` as the record of what was published; a
+    replayed batch whose folder is complete is not published again.
     """
     parsed = ms.parse_deliveries(stream).where(F.col("reason").isNull())
     matched = (ms.keyword_filter(parsed, keywords)
@@ -226,10 +226,17 @@ def ingest(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
                        F.encode(F.col("text"), "UTF-8").alias("value")))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out + "/topic", batch_id)
+        target = f"{out}/topic/batch_id={batch_id}"
+        if path_exists(batch.sparkSession, target + "/_SUCCESS"):
+            return
+        rows = batch.persist()
         if topic_format:
-            (batch.select("value").write.format(topic_format)
+            # Published before the folder is completed: a crash in between can
+            # repeat this batch's records on the topic, but never lose them.
+            (rows.select("value").write.format(topic_format)
              .options(**(topic_options or {})).save())
+        write_once(rows, target)
+        rows.unpersist()
 
     return start(matched, body, checkpoint, trigger, "ingest_messages")
 
@@ -256,10 +263,16 @@ def tagged_stream(stream: DataFrame, lexicon: DataFrame, out: str, checkpoint: s
         tagged = ms.sentiment(batch.select("msg_id", "seq", F.col("tweet").alias("text")), lexicon)
         rows = tagged.select("msg_id", "seq", F.col("text").alias("tweet"), "sentiment",
                              topic_tag(F.col("text")).alias("hash_tag"))
-        write_batch(rows, out + "/index", batch_id)
+        target = f"{out}/index/batch_id={batch_id}"
+        if path_exists(spark, target + "/_SUCCESS"):
+            return
+        rows = rows.persist()
         if index_format:
-            (spark.read.parquet(f"{out}/index/batch_id={batch_id}").drop("seq")
-             .write.format(index_format).options(**(index_options or {})).mode("append").save())
+            # Upserts keyed by msg_id, so a repeat after a crash rewrites the same documents.
+            (rows.drop("seq").write.format(index_format).options(**(index_options or {}))
+             .mode("append").save())
+        write_once(rows, target)
+        rows.unpersist()
 
     return start_updates(firsts, body, checkpoint, trigger or {"processingTime": "20 seconds"},
                          "sentiment_stream")
