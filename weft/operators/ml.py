@@ -118,6 +118,28 @@ def _top_right_vectors(irm, k: int):
     return DenseMatrix(top.shape[0], k, top.flatten(order="F").tolist())
 
 
+def _matrix_from_frame(rows: DataFrame):
+    """An MLlib ``IndexedRowMatrix`` over an ``(index, vector)`` DataFrame.
+
+    The public constructor takes a Python RDD, which would pickle every row
+    through a Python worker on each pass of the solver; building it from the
+    DataFrame (the same JVM call the constructor ends in) keeps the rows in
+    the JVM.
+    """
+    from pyspark.mllib.common import callMLlibFunc
+    from pyspark.mllib.linalg.distributed import IndexedRowMatrix
+
+    return IndexedRowMatrix(callMLlibFunc("createIndexedRowMatrix", rows, 0, 0))
+
+
+def _frame_from_matrix(matrix) -> DataFrame:
+    """The ``(index, vector)`` rows of an ``IndexedRowMatrix`` as a DataFrame,
+    without the Python RDD that its ``rows`` property builds."""
+    from pyspark.mllib.common import callMLlibFunc
+
+    return callMLlibFunc("getIndexedRows", matrix._java_matrix_wrapper._java_model)
+
+
 def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     """``(msg_id, x, y)``: projections on the top two right singular vectors of
     the (uncentred) message-by-term matrix, each signed so its coordinates
@@ -129,23 +151,19 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     ``U * Sigma = A * V`` row by row on the executors. The rows go to the
     matrix and come back as DataFrames, so no row passes through Python.
     """
-    from pyspark.mllib.common import callMLlibFunc
-    from pyspark.mllib.linalg.distributed import IndexedRowMatrix
-    from pyspark.mllib.util import MLUtils
     from pyspark.ml.functions import vector_to_array
+    from pyspark.mllib.util import MLUtils
 
     rows = MLUtils.convertVectorColumnsFromML(
         vectors.select(F.col("msg_id").alias("index"), F.col("features").alias("vector")), "vector")
-    irm = IndexedRowMatrix(callMLlibFunc("createIndexedRowMatrix", rows, 0, 0))
+    irm = _matrix_from_frame(rows)
     if irm.numCols() < k:
         raise ValueError("need at least %d distinct terms" % k)
     if irm.numCols() <= GRAMIAN_LIMIT:
         basis = _top_right_vectors(irm, k)
     else:
         basis = irm.computeSVD(k, computeU=False, rCond=1e-12).V
-    product = irm.multiply(basis)
-    coords = MLUtils.convertVectorColumnsToML(
-        callMLlibFunc("getIndexedRows", product._java_matrix_wrapper._java_model), "vector")
+    coords = MLUtils.convertVectorColumnsToML(_frame_from_matrix(irm.multiply(basis)), "vector")
     arr = vector_to_array(F.col("vector"))
     df = coords.select(F.col("index").alias("msg_id"), arr[0].alias("x"),
                        (arr[1] if k > 1 else F.lit(0.0)).alias("y"))
