@@ -76,3 +76,14 @@ def test_profile_lines_later_line_wins(spark, tmp_path):
     files.import_text_tables(spark, {"profiles": src}, base)
     cur = {r.user_id: r.dob for r in profiles.parse_profiles(spark, base).collect()}
     assert cur == {1: dt.date(1991, 3, 3), 2: dt.date(1996, 2, 29)}
+
+
+def test_command_line_finds_jobs():
+    import pytest
+    from weft.__main__ import find_job
+    from weft.plans import graph
+    from weft.streaming import jobs
+    assert find_job("friend_pairs") is graph.friend_pairs
+    assert find_job("sentiment_stream") is jobs.sentiment_stream
+    with pytest.raises(SystemExit):
+        find_job("read_table")
