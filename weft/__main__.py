@@ -25,7 +25,8 @@ def find_job(name: str):
     ``(spark, base_dir, ...)``."""
     for mod in MODULES:
         fn = getattr(mod, name, None)
-        if callable(fn) and not name.startswith("_") and inspect.isfunction(fn):
+        if (inspect.isfunction(fn) and not name.startswith("_")
+                and fn.__module__ == mod.__name__):
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "base_dir"]:
                 return fn
