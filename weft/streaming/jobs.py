@@ -25,8 +25,8 @@ DEFAULT_EVERY_S = 30
 DEFAULT_ROUNDS = 3
 
 
-def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed.read_feed_stream(spark, table_path(base_dir, "message_feed"))
+def _stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return feed.read_feed_stream(spark, table_path(base_dir, "message_feed"), max_files_per_trigger)
 
 
 def message_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,17 +62,23 @@ def sentiment_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _first(spark: SparkSession, base_dir: str, n: int, keywords: tuple[str, ...],
-           out: str) -> DataFrame:
-    q, done = feed.capture_first(_stream(spark, base_dir), list(keywords), n, out,
-                                 out + "/_checkpoint")
+           out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    q, done = feed.capture_first(_stream(spark, base_dir, max_files_per_trigger), list(keywords), n,
+                                 out, out + "/_checkpoint")
     feed.run_query(q, done)
     return feed.read_captured(spark, out, n)
 
 
 def first_messages(spark: SparkSession, base_dir: str, n: int = DEFAULT_FIRST_N,
-                   keywords: tuple[str, ...] = DEFAULT_KEYWORDS) -> DataFrame:
-    """The first n keyword-matching messages of the stream; the stream stops then."""
-    return _first(spark, base_dir, n, keywords, run_dir(spark, "first_messages"))
+                   keywords: tuple[str, ...] = DEFAULT_KEYWORDS,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The first n keyword-matching messages of the stream; the stream stops then.
+
+    The stop is checked between micro-batches; on a large feed folder,
+    ``max_files_per_trigger`` keeps the batches small so that reading ends
+    soon after the n-th message."""
+    return _first(spark, base_dir, n, keywords, run_dir(spark, "first_messages"),
+                  max_files_per_trigger)
 
 
 def cluster_messages(spark: SparkSession, base_dir: str, n: int = DEFAULT_FIRST_N,
