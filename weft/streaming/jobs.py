@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.plans.clustering import DEFAULT_K, cluster_and_project, term_arrays, vectors_for
+from weft.plans.clustering import (DEFAULT_K, cluster_and_project, term_arrays, vectors_for,
+                                   vectors_from_terms)
 from weft.plans.messages import DEFAULT_KEYWORDS, lexicon_table
-from weft.session import run_dir
+from weft.session import run_dir, write_table
 from weft.sources.tables import table_path
 from weft.streaming import feed
 
@@ -118,15 +119,13 @@ def recluster_stream(spark: SparkSession, base_dir: str, every_s: int = DEFAULT_
     lexicon = lexicon_table(spark, base_dir)
 
     def on_round(snap: DataFrame, r: int) -> DataFrame:
-        terms = term_arrays(snap.select("msg_id", "text"), lexicon).persist()
+        work = f"{run_dir(spark, 'recluster_stream_round')}-{r}"
+        terms = write_table(term_arrays(snap.select("msg_id", "text"), lexicon), work + "/terms")
         n_msgs = terms.count()
         n_terms = terms.select(F.explode("terms")).distinct().count()
-        terms.unpersist()
         if n_msgs < max(k, 3) or n_terms < 2:
             return spark.createDataFrame([], RECLUSTER_SCHEMA).drop("round")
-        work = f"{run_dir(spark, 'recluster_stream_round')}-{r}"
-        vec = vectors_for(snap.select("msg_id", "text"), lexicon, work)
-        return cluster_and_project(vec, work, k)
+        return cluster_and_project(vectors_from_terms(terms, work), work, k)
 
     out = _rounds(spark, base_dir, "recluster_stream", every_s, rounds, keywords, on_round)
     return spark.read.parquet(out + "/rounds").select(
