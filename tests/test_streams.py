@@ -144,3 +144,10 @@ def test_smaller_seq_in_a_later_batch_replaces_the_first(spark, tmp_path):
                                       out + "/i_ckpt", trigger={"availableNow": True}))
     index = {r.msg_id: r.sentiment for r in feed.read_index(spark, out + "/i").collect()}
     assert index == {1: "negative", 2: "neutral"}
+
+
+def test_completed_batch_folder_is_kept(spark, tmp_path):
+    target = str(tmp_path / "root" / "batch_id=0")
+    feed.write_once(spark.createDataFrame([(1,)], "x int"), target)
+    feed.write_once(spark.createDataFrame([(2,), (3,)], "x int"), target)
+    assert [r.x for r in spark.read.parquet(target).collect()] == [1]
