@@ -17,7 +17,7 @@ def record_batches(rows: Iterable[tuple], schema: pa.Schema, max_rows: int = 409
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(v) for v in row if isinstance(v, (bytes, str, list)))
+        size += sum(getattr(v, "nbytes", 0) or len(v) for v in row if hasattr(v, "__len__"))
         if len(held) >= max_rows or size >= max_bytes:
             yield _batch(held, schema)
             held, size = [], 0

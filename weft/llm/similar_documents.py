@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.batches import keyed_text, record_batches, stored
+from weft.llm.hashing import BASE, U, mix, prefix_sums, span_hashes
 from weft.operators.components import connected_components
 from weft.sources.tables import read_table
 
@@ -42,29 +43,8 @@ TREE_SHINGLES = 4_000_000
 LEAF = 16
 FAN_OUT = 4
 
-_U = np.uint64
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE = np.random.default_rng(7).integers(1, 2**64 - 1, 256, np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_UNBASE = pow(_BASE, -1, 2**64)
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n - 1) modulo 2**64; kept and doubled as texts get longer."""
-    held = _powers.get(base)
-    if held is None or len(held) < n:
-        held = np.full(max(1 << 16, 1 << n.bit_length()), base, _U)
-        held[0] = 1
-        _powers[base] = held = np.multiply.accumulate(held)
-    return held[:n]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
 
 
 def shingle_set(content: bytes, words: int = WORDS) -> np.ndarray:
@@ -77,15 +57,13 @@ def shingle_set(content: bytes, words: int = WORDS) -> np.ndarray:
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True]))))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, _U)
-    sums = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=sums[1:])
-    word = _mix((sums[ends] - sums[starts]) * _power(_UNBASE, len(data))[starts])
+        return np.empty(0, U)
+    word = span_hashes(prefix_sums(data), starts, ends)
     n = min(words, len(word))
-    total = np.full(len(word) - n + 1, n, _U)
+    total = np.full(len(word) - n + 1, n, U)
     for k in range(n):
-        total = total * _U(_BASE) + word[k:len(word) - n + 1 + k]
-    return np.unique(_mix(total))
+        total = total * U(BASE) + word[k:len(word) - n + 1 + k]
+    return np.unique(mix(total))
 
 
 def family_marks(shingles: np.ndarray, marks: int = MARKS) -> np.ndarray:
@@ -99,7 +77,7 @@ def family_marks(shingles: np.ndarray, marks: int = MARKS) -> np.ndarray:
         return np.empty(0, np.int64)
     if len(shingles) <= marks:
         low = np.concatenate((low, low[:2]))
-    return np.unique(_mix((low[:-2] * _U(3) + low[1:-1]) * _U(_BASE) + low[2:])).view(np.int64)
+    return np.unique(mix((low[:-2] * U(3) + low[1:-1]) * U(BASE) + low[2:])).view(np.int64)
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -149,10 +127,10 @@ class SignatureTree:
         self.sizes = np.array([len(s) for s in sets])
         self.width = 1 << max(8, int(8 * self.sizes.max()).bit_length())
         self.width = min(self.width, 1 << 18)
-        bits = np.zeros((len(sets), self.width // 64), _U)
+        bits = np.zeros((len(sets), self.width // 64), U)
         for row, found in zip(bits, sets):
-            at = found & _U(self.width - 1)
-            np.bitwise_or.at(row, (at >> _U(6)).astype(np.int64), _U(1) << (at & _U(63)))
+            at = found & U(self.width - 1)
+            np.bitwise_or.at(row, (at >> U(6)).astype(np.int64), U(1) << (at & U(63)))
         spare = self.sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
         self.levels = [(bits, self.sizes, self.sizes, spare)]
         fan = LEAF
@@ -237,7 +215,7 @@ def _link_blocks(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 if at != block:
                     yield held
                     block, held = at, {}
-                held[digest] = (np.frombuffer(shingles, _U), label)
+                held[digest] = (np.frombuffer(shingles, U), label)
         yield held
 
     def rows():
