@@ -2,8 +2,10 @@
 
 A window with no partition key moves every row into one task. Instead the
 rows are range-partitioned on the ordering key and sorted within each
-partition; each row's position inside its partition plus the number of
-rows in all earlier partitions gives its global number. Only the small
+partition, and written with their partition and position; a row's position
+plus the number of rows in all earlier partitions gives its global number.
+Writing matters: range bounds are sampled anew whenever a plan runs, so sizes
+and rows must come from one run. Only the small
 table of per-partition counts (one row per partition) is combined on one
 side, and it is broadcast with a size bounded by the partition count.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.session import run_dir, write_table
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
@@ -44,7 +47,9 @@ def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_number",
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
-    ranged = ranged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    ranged = write_table(
+        ranged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)),
+        run_dir(spark, "numbered_rows"))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
