@@ -137,15 +137,6 @@ def requested_pairs(spark, pairs: list[tuple[int, int]]) -> DataFrame:
     return spark.createDataFrame(rows, "user_a bigint, user_b bigint")
 
 
-BROADCAST_PAIR_LIMIT = 100_000
-
-
-def restrict_pairs(pairs: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
-    """Keep the linked pairs the caller asked for, before any list is joined.
-
-    The wanted list comes from the caller and its length is known; up to
-    ``BROADCAST_PAIR_LIMIT`` pairs it is broadcast, beyond that a shuffled
-    semi-join is used.
-    """
-    side = F.broadcast(wanted) if n_wanted <= BROADCAST_PAIR_LIMIT else wanted
-    return pairs.join(side, ["user_a", "user_b"], "left_semi")
+def restrict_pairs(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the linked pairs the caller asked for, before any list is joined."""
+    return pairs.join(wanted, ["user_a", "user_b"], "left_semi")

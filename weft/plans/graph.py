@@ -74,7 +74,7 @@ def mutual_friends(spark: SparkSession, base_dir: str,
     wanted = pairs if pairs is not None else DEFAULT_PAIRS
     _, edges = _edges(spark, base_dir, reuse=True)
     req = g.requested_pairs(spark, wanted)
-    linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"), req, len(wanted))
+    linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"), req)
     out = run_dir(spark, "mutual_friends")
     table = write_table(g.mutual_lists(linked, edges), out + "/table")
     write_key_value(table, F.concat_ws(", ", "user_a", "user_b"), format_long_list(F.col("mutual")),

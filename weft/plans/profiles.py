@@ -93,7 +93,7 @@ def mutual_friend_birthdays(spark: SparkSession, base_dir: str,
     wanted = pairs if pairs is not None else DEFAULT_PAIRS
     edges = _reused_edges(spark, base_dir)
     linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"),
-                              g.requested_pairs(spark, wanted), len(wanted))
+                              g.requested_pairs(spark, wanted))
     out = run_dir(spark, "mutual_friend_birthdays")
     table = write_table(_birthdays(spark, base_dir, linked, edges, year), out + "/table")
     dates = F.concat(F.lit("["), F.array_join(

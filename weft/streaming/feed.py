@@ -18,6 +18,7 @@ against them: exact, but each batch reads that registry.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,13 +81,26 @@ def write_once(df: DataFrame, path: str) -> None:
 
     A micro-batch replayed after a failure reads the same offsets and the
     same earlier outputs, so a completed folder (``_SUCCESS`` present)
-    already holds its rows and is kept. An attempt that died before
-    committing left no visible files, so the new attempt appends. Nothing is
-    ever deleted.
+    already holds its rows and is kept. A folder that an interrupted attempt
+    left unfinished may hold some of them: it is set aside under a name that
+    readers skip, and all rows are written anew. Nothing is ever deleted.
     """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return
-    df.write.mode("append").parquet(path)
+    if path_exists(spark, path):
+        set_aside(spark, path)
+    df.write.mode("errorifexists").parquet(path)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Rename an unfinished output folder to ``_unfinished-...`` beside it."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    aside = path_of(f"{parent}/_unfinished-{name.replace('=', '-')}-{uuid.uuid4().hex}")
+    fs = aside.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path_of(path), aside):
+        raise OSError(f"cannot set aside the unfinished folder {path}")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -184,7 +198,7 @@ def message_table(stream: DataFrame, out: str, checkpoint: str,
     their seq, so a replayed record is quarantined once.
     """
     parsed = ms.parse_deliveries(stream).withColumn(
-        "_key", F.coalesce(F.col("msg_id"), -F.col("seq") - 1))
+        "_key", F.when(F.col("reason").isNull(), F.col("msg_id")).otherwise(-F.col("seq") - 1))
     firsts = first_by_key(parsed, "_key", ["msg_id", "reason", "received_at", "created_at",
                                            "author_id", "text"])
 
@@ -207,21 +221,20 @@ def read_message_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ingest(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
-           trigger: dict | None = None, late_tolerance: str = "2 hours",
+           trigger: dict | None = None,
            topic_format: str | None = None, topic_options: dict | None = None) -> StreamingQuery:
     """Publish the UTF-8 text of keyword-matching messages, once per seq.
 
-    Replays of one seq carry the same ``received_at``; the state store drops
-    them (``dropDuplicatesWithinWatermark``) and forgets a seq once the
-    watermark passes ``late_tolerance``. Each batch goes to the topic
+    The state store remembers every published seq, so a replay is dropped and
+    a first delivery is published however late it comes; a long-lived query
+    needs a state store on disk (RocksDB). Each batch goes to the topic
     (``topic_format``, e.g. ``kafka``, with ``topic_options``) without a key,
     and to ``out/topic/batch_id=N`` as the record of what was published; a
     replayed batch whose folder is complete is not published again.
     """
     parsed = ms.parse_deliveries(stream).where(F.col("reason").isNull())
     matched = (ms.keyword_filter(parsed, keywords)
-               .withWatermark("received_at", late_tolerance)
-               .dropDuplicatesWithinWatermark(["seq"])
+               .dropDuplicates(["seq"])
                .select("seq", "msg_id", "received_at",
                        F.encode(F.col("text"), "UTF-8").alias("value")))
 
