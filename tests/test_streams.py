@@ -86,7 +86,7 @@ def test_first_messages_stop_early(spark, sf001, feed_parts, tmp_path):
     feed.run_query(q, done)
     got = feed.read_captured(spark, out, 100)
     assert_matches(got, jobs.FIRST_MESSAGES_SQL.replace("LIMIT 1000", "LIMIT 100"), sf001)
-    assert len(os.listdir(out + "/captured")) < 4
+    assert len(os.listdir(out + "/firsts")) < 4
 
 
 def test_ingest_restart_publishes_each_seq_once(spark, sf001, feed_parts, tmp_path):
@@ -151,3 +151,64 @@ def test_completed_batch_folder_is_kept(spark, tmp_path):
     feed.write_once(spark.createDataFrame([(1,)], "x int"), target)
     feed.write_once(spark.createDataFrame([(2,), (3,)], "x int"), target)
     assert [r.x for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_unfinished_batch_folder_is_replaced(spark, tmp_path):
+    target = str(tmp_path / "root" / "batch_id=0")
+    rows = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    rows.write.parquet(target)
+    os.remove(target + "/_SUCCESS")
+    feed.write_once(rows, target)
+    feed.write_once(rows, target)
+    assert sorted(r.x for r in spark.read.parquet(str(tmp_path / "root")).collect()) == [1, 2, 3]
+
+
+# Deliveries made up for the tests: (seq, seconds after noon, id, text).
+MADE_UP = [(1, 0, "7", "nothing here"), (2, 5, "8", "weather now"), (3, 12, "9", None), (4, 20, "7", "weather after all"),
+           (5, 33, "9", "more weather"), (6, 41, "10", "weather"), (7, 70, "11", "weather"), (8, 95, "12", "weather")]
+
+
+def _deliveries(spark, tmp_path, batches, rows=MADE_UP):
+    """The deliveries as one file per batch, in order."""
+    import datetime as dt
+    import json
+    folder = tmp_path / f"made-up-{batches}"
+    folder.mkdir()
+    size = -(-len(rows) // batches)
+    for i in range(batches):
+        part = [(seq, dt.datetime(2020, 6, 1, 12) + dt.timedelta(seconds=at),
+                 json.dumps({"data": {"id": key} | ({"text": text} if text else {})}))
+                for seq, at, key, text in rows[i * size:(i + 1) * size]]
+        name = folder / f"part-{i}.parquet"
+        spark.createDataFrame(part, feed.FEED_SCHEMA).toPandas().to_parquet(
+            name, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(name, (1_600_000_000 + i * 10, 1_600_000_000 + i * 10))
+    return feed.read_feed_stream(spark, str(folder), 1)
+
+
+@pytest.mark.parametrize("batches", [1, 2, 4])
+def test_captures_do_not_depend_on_the_cut(spark, tmp_path, batches):
+    stream = _deliveries(spark, tmp_path, batches)
+    out = str(tmp_path / "first")
+    feed.run_query(*feed.capture_first(stream, ["weather"], 3, out, out + "/_ckpt"))
+    assert [r.seq for r in feed.read_captured(spark, out, 3).collect()] == [2, 5, 6]
+    out = str(tmp_path / "rounds")
+    feed.run_query(*feed.snapshots(stream, ["weather"], out, out + "/_ckpt", 30, 3))
+    feed.finish_rounds(spark, out, 30, 3)
+    got = spark.read.parquet(out + "/rounds").collect()
+    assert sorted((r.round, r.msg_id) for r in got) == [
+        (1, 8), (1, 9), (2, 8), (2, 9), (2, 10), (3, 8), (3, 9), (3, 10), (3, 11)]
+
+
+def test_message_that_first_arrives_without_text_is_kept(spark, tmp_path):
+    out = str(tmp_path / "table")
+    feed.run_query(feed.message_table(_deliveries(spark, tmp_path, 2), out, out + "/_ckpt"))
+    assert {r.msg_id: r.seq for r in feed.read_message_table(spark, out).collect()}[9] == 5
+    assert [r.seq for r in feed.read_batches(spark, out + "/quarantine", "seq bigint").collect()] == [3]
+
+
+def test_first_delivery_hours_late_is_published(spark, tmp_path):
+    rows = [(1, 30_000, "1", "weather"), (2, 30_001, "2", "weather"), (3, 0, "3", "weather"), (3, 0, "3", "weather")]
+    out = str(tmp_path / "topic")
+    feed.run_query(feed.ingest(_deliveries(spark, tmp_path, 4, rows), ["weather"], out, out + "/_ckpt"))
+    assert sorted(r.seq for r in feed.read_batches(spark, out + "/topic", "seq bigint").collect()) == [1, 2, 3]

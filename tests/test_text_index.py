@@ -34,3 +34,16 @@ def test_number_rows_is_a_gapless_total_order(spark):
     got = {r.id: r.row_number for r in number_rows(df, ["f", "n", "id"], n_partitions=7).collect()}
     want = sorted(rows, key=lambda r: (r[0].encode(), r[1], r[2]))
     assert got == {r[2]: i + 1 for i, r in enumerate(want)}
+
+
+def test_occurrences_keep_their_line_numbers_when_bounds_are_sampled(spark, sf001):
+    """With one sampled row per partition every run of a range shuffle finds other bounds."""
+    from duckcheck import assert_matches
+    from weft.plans import text_index as jobs
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    spark.conf.set(key, "1")
+    try:
+        assert_matches(jobs.token_occurrences(spark, sf001), jobs.TOKEN_OCCURRENCES_SQL, sf001)
+        assert_matches(jobs.inverted_index(spark, sf001), jobs.INVERTED_INDEX_SQL, sf001)
+    finally:
+        spark.conf.unset(key)

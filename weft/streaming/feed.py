@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weft.functions.text import strip_non_ascii, topic_tag
+from weft.functions.text import mentions_keyword, strip_non_ascii, topic_tag
 from weft.operators import messages as ms
 
 FEED_SCHEMA = "seq bigint, received_at timestamp, payload string"
@@ -157,13 +157,6 @@ MSG_SCHEMA = ("msg_id bigint, seq bigint, received_at timestamp, created_at time
               "author_id string, text string")
 
 
-def new_messages(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Messages of a batch (smallest seq per id inside it) whose id no earlier
-    batch produced."""
-    msgs = ms.first_deliveries(ms.parse_deliveries(batch))
-    return msgs.join(seen.select("msg_id"), "msg_id", "left_anti")
-
-
 def first_by_key(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Streaming: per ``key``, the ``fields`` of the row with the smallest
     ``seq`` seen so far, kept in the state store by an update-mode
@@ -347,7 +340,28 @@ def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
             .where(F.col("n_messages") != 0))
 
 
-CAPTURE_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string"
+FIRSTS_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string, matches boolean"
+
+
+def first_matches(stream: DataFrame, keywords: list[str]) -> DataFrame:
+    """Streaming: every message's delivery with the smallest seq, and whether it matches.
+
+    Messages that do not match are remembered too, without their text: a later
+    delivery of one with other words is no new message. So the outcome is the
+    same however the feed is cut into batches.
+    """
+    matches = mentions_keyword(F.col("text"), keywords)
+    usable = ms.parse_deliveries(stream).where(F.col("reason").isNull()).select(
+        "msg_id", "seq", "received_at", F.when(matches, F.col("text")).alias("text"),
+        F.coalesce(matches, F.lit(False)).alias("matches"))
+    return first_by_key(usable, "msg_id", ["received_at", "text", "matches"])
+
+
+def read_matches(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """``(msg_id, seq, received_at, text)`` of the matching messages written so far."""
+    log = read_batches(spark, out + "/firsts", FIRSTS_SCHEMA, before)
+    best = log.groupBy("msg_id").agg(F.min(F.struct("seq", "received_at", "text", "matches")).alias("m"))
+    return best.where("m.matches").select("msg_id", "m.seq", "m.received_at", "m.text")
 
 
 def capture_first(stream: DataFrame, keywords: list[str], n: int, out: str,
@@ -355,36 +369,28 @@ def capture_first(stream: DataFrame, keywords: list[str], n: int, out: str,
     """Capture the first ``n`` keyword-matching messages, in seq order.
 
     Returns the query and a ``done()`` check for ``run_query``, which stops
-    the stream once ``n`` messages are held.
+    the stream once ``n`` messages are held. Stopping early gives the smallest
+    seqs if the feed's files arrive in seq order.
     """
     spark = stream.sparkSession
-    state = {"taken": None}
-
-    def taken_before(batch_id: int) -> int:
-        return read_batches(spark, out + "/captured", CAPTURE_SCHEMA, before=batch_id).count()
+    state = {"most": None, "taken": 0}
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        have = taken_before(batch_id)
-        if have >= n:
-            state["taken"] = have
-            return
-        seen = read_batches(spark, out + "/captured", CAPTURE_SCHEMA, before=batch_id)
-        fresh = ms.keyword_filter(new_messages(batch, seen), keywords)
-        take = fresh.orderBy("seq").limit(n - have).select("msg_id", "seq", "received_at", "text")
-        write_batch(take, out + "/captured", batch_id)
-        state["taken"] = have + spark.read.parquet(f"{out}/captured/batch_id={batch_id}").count()
+        write_batch(batch.select("msg_id", "seq", "received_at", "text", "matches"), out + "/firsts", batch_id)
+        if state["most"] is None:
+            state["most"] = read_matches(spark, out, before=batch_id).count()
+        own = spark.read.parquet(f"{out}/firsts/batch_id={batch_id}")
+        state["most"] += own.where("matches").count()
+        if state["most"] >= n:  # an upper bound: a message may have been written twice
+            state["taken"] = state["most"] = read_matches(spark, out, before=batch_id + 1).count()
 
-    q = start(stream, body, checkpoint, trigger, "first_messages")
-    return q, lambda: state["taken"] is not None and state["taken"] >= n
+    q = start_updates(first_matches(stream, keywords), body, checkpoint, trigger, "first_messages")
+    return q, lambda: state["taken"] >= n
 
 
 def read_captured(spark: SparkSession, out: str, n: int) -> DataFrame:
     """The captured messages: the ``n`` smallest seq (a top-n report)."""
-    return (read_batches(spark, out + "/captured", CAPTURE_SCHEMA)
-            .orderBy("seq").limit(n).select("msg_id", "seq", "received_at", "text"))
-
-
-HISTORY_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string"
+    return read_matches(spark, out).orderBy("seq").limit(n)
 
 
 def assign_rounds(history: DataFrame, every_s: int, rounds: int) -> DataFrame:
@@ -413,46 +419,61 @@ def assign_rounds(history: DataFrame, every_s: int, rounds: int) -> DataFrame:
     return joined.select(F.explode(F.sequence("_r", F.lit(rounds))).alias("round"), "msg_id")
 
 
-def closed_rounds(history: DataFrame, every_s: int, rounds: int) -> int:
-    """How many rounds have closed: a matching message arrived after their boundary."""
-    if history.isEmpty():
-        return 0
-    row = history.agg(F.min_by("received_at", "seq").alias("t0"), F.max("received_at").alias("last")).first()
-    span = (row["last"] - row["t0"]).total_seconds()
-    return max(0, min(rounds, int(span // every_s)))
+def arrival_span(rows: DataFrame) -> tuple:
+    """Smallest seq with its arrival, and the latest arrival, or nulls."""
+    row = rows.agg(F.min(F.struct("seq", "received_at")).alias("first"), F.max("received_at").alias("last")).first()
+    return (tuple(row["first"]) if row["first"] else None), row["last"]
 
 
 def snapshots(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
               every_s: int = 30, rounds: int = 3, trigger: dict | None = None,
               on_round: Callable[[DataFrame, int], DataFrame] | None = None
               ) -> tuple[StreamingQuery, Callable]:
-    """Keep the keyword-matching history and emit each round when it closes.
+    """Keep the keyword-matching messages and emit each round when it closes.
 
     ``on_round(snapshot_rows, r)`` turns round r's ``(msg_id, seq,
     received_at, text)`` rows into the rows written to ``out/rounds/round=r``;
-    by default the ``(round, msg_id)`` pairs themselves.
+    by default the ``(round, msg_id)`` pairs themselves. A batch reads its own
+    rows; earlier ones are read again only when a round closes. Rounds are
+    exact if the feed's files arrive in seq order.
     """
     spark = stream.sparkSession
-    state = {"closed": 0}
+    state = {"closed": 0, "first": None, "last": None, "read": False}
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, out + "/history", HISTORY_SCHEMA, before=batch_id)
-        fresh = ms.keyword_filter(new_messages(batch, seen), keywords) \
-            .select("msg_id", "seq", "received_at", "text")
-        write_batch(fresh, out + "/history", batch_id)
-        hist = read_batches(spark, out + "/history", HISTORY_SCHEMA, before=batch_id + 1)
-        closed = closed_rounds(hist, every_s, rounds)
+        write_batch(batch.select("msg_id", "seq", "received_at", "text", "matches"), out + "/firsts", batch_id)
+        spans = [arrival_span(spark.read.parquet(f"{out}/firsts/batch_id={batch_id}").where("matches"))]
+        if not state["read"]:
+            spans.append(arrival_span(read_matches(spark, out, before=batch_id)))
+            state["read"] = True
+        for first, last in spans:
+            if first:
+                state["first"] = min(state["first"] or first, first)
+                state["last"] = max(state["last"] or last, last)
+        if not state["first"]:
+            return
+        passed = (state["last"] - state["first"][1]).total_seconds()
+        closed = max(0, min(rounds, int(passed // every_s)))
         if closed > state["closed"]:
-            assigned = assign_rounds(hist, every_s, rounds).persist()
-            for r in range(state["closed"] + 1, closed + 1):
-                emit_round(hist, assigned, r, out, on_round)
-            assigned.unpersist()
-        state["closed"] = max(state["closed"], closed)
+            emit_rounds(spark, out, range(state["closed"] + 1, closed + 1), every_s, rounds, on_round,
+                        before=batch_id + 1)
+            state["closed"] = closed
 
-    q = start(stream, body, checkpoint, trigger, "snapshots")
+    q = start_updates(first_matches(stream, keywords), body, checkpoint, trigger, "snapshots")
     return q, lambda: state["closed"] >= rounds
 
 
+def emit_rounds(spark: SparkSession, out: str, which, every_s: int, rounds: int,
+                on_round: Callable | None, before: int | None = None) -> None:
+    """Write the given rounds from the matching messages of all batches so far."""
+    hist = read_matches(spark, out, before).persist()
+    assigned = assign_rounds(hist, every_s, rounds).persist()
+    for r in which:
+        emit_round(hist, assigned, r, out, on_round)
+    assigned.unpersist()
+    hist.unpersist()
+
+
 def emit_round(hist: DataFrame, assigned: DataFrame, r: int, out: str,
                on_round: Callable | None) -> None:
     """Write round r's rows, from the round assignment of the history."""
@@ -465,10 +486,6 @@ def emit_round(hist: DataFrame, assigned: DataFrame, r: int, out: str,
 def finish_rounds(spark: SparkSession, out: str, every_s: int, rounds: int,
                   on_round: Callable | None = None) -> None:
     """Emit the rounds still open when the input ended (their c_r never came)."""
-    hist = read_batches(spark, out + "/history", HISTORY_SCHEMA)
     todo = [r for r in range(1, rounds + 1) if not path_exists(spark, f"{out}/rounds/round={r}/_SUCCESS")]
     if todo:
-        assigned = assign_rounds(hist, every_s, rounds).persist()
-        for r in todo:
-            emit_round(hist, assigned, r, out, on_round)
-        assigned.unpersist()
+        emit_rounds(spark, out, todo, every_s, rounds, on_round)

@@ -24,6 +24,8 @@ DEFAULT_FIRST_N = 1000
 # Re-clustering period (seconds of arrival time) and number of rounds.
 DEFAULT_EVERY_S = 30
 DEFAULT_ROUNDS = 3
+# Feed files per micro-batch of the jobs that stop before the feed ends.
+DEFAULT_FILES = 64
 
 
 def _stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def sentiment_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _first(spark: SparkSession, base_dir: str, n: int, keywords: tuple[str, ...],
-           out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+           out: str, max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
     q, done = feed.capture_first(_stream(spark, base_dir, max_files_per_trigger), list(keywords), n,
                                  out, out + "/_checkpoint")
     feed.run_query(q, done)
@@ -72,7 +74,7 @@ def _first(spark: SparkSession, base_dir: str, n: int, keywords: tuple[str, ...]
 
 def first_messages(spark: SparkSession, base_dir: str, n: int = DEFAULT_FIRST_N,
                    keywords: tuple[str, ...] = DEFAULT_KEYWORDS,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
     """The first n keyword-matching messages of the stream; the stream stops then.
 
     The stop is checked between micro-batches; on a large feed folder,
@@ -94,7 +96,7 @@ def cluster_messages(spark: SparkSession, base_dir: str, n: int = DEFAULT_FIRST_
 def _rounds(spark: SparkSession, base_dir: str, name: str, every_s: int, rounds: int,
             keywords: tuple[str, ...], on_round) -> str:
     out = run_dir(spark, name)
-    q, done = feed.snapshots(_stream(spark, base_dir), list(keywords), out, out + "/_checkpoint",
+    q, done = feed.snapshots(_stream(spark, base_dir, DEFAULT_FILES), list(keywords), out, out + "/_checkpoint",
                              every_s, rounds, on_round=on_round)
     feed.run_query(q, done)
     feed.finish_rounds(spark, out, every_s, rounds, on_round)
