@@ -34,6 +34,9 @@ CASES = {
     "least_active_reviewers": (reviews.least_active_reviewers, reviews.LEAST_ACTIVE_REVIEWERS_SQL),
     "business_review_counts": (reviews.business_review_counts, reviews.BUSINESS_REVIEW_COUNTS_SQL),
     "reviewer_shares": (reviews.reviewer_shares, reviews.REVIEWER_SHARES_SQL),
+    "reviewer_business_overlap": (reviews.reviewer_business_overlap, reviews.REVIEWER_BUSINESS_OVERLAP_SQL),
+    "business_rating_trend": (reviews.business_rating_trend, reviews.BUSINESS_RATING_TREND_SQL),
+    "posting_list_stats": (text_index.posting_list_stats, text_index.POSTING_LIST_STATS_SQL),
     "review_details": (reviews.review_details, reviews.REVIEW_DETAILS_SQL),
     "number_lines": (text_index.number_lines, text_index.NUMBER_LINES_SQL),
     "token_occurrences": (text_index.token_occurrences, text_index.TOKEN_OCCURRENCES_SQL),

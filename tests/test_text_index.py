@@ -47,3 +47,13 @@ def test_occurrences_keep_their_line_numbers_when_bounds_are_sampled(spark, sf00
         assert_matches(jobs.inverted_index(spark, sf001), jobs.INVERTED_INDEX_SQL, sf001)
     finally:
         spark.conf.unset(key)
+
+
+def test_written_index_is_read_without_its_lines(spark, tmp_path):
+    table = str(tmp_path / "index")
+    spark.createDataFrame([("a", [1, 2, 2, 3, 7]), ("b", [4])], "token string, postings array<bigint>") \
+        .write.parquet(table)
+    nowhere = str(tmp_path / "no-lines")
+    assert [tuple(r) for r in text_index.most_frequent_token(spark, nowhere, table).collect()] == [("a", 5)]
+    assert {tuple(r) for r in text_index.posting_list_stats(spark, nowhere, table).collect()} == {
+        ("a", 4, 1, 7, 3), ("b", 1, 4, 4, 1)}

@@ -44,7 +44,8 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     msg_id = F.when(id_str.rlike("^[0-9]+$"), id_str.try_cast("bigint"))
     created = F.expr("variant_get(_v, '$.data.created_at', 'string')")
     reason = (F.when(F.col("payload").rlike(r"^\s*$"), "blank")
-              .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT"),
+              .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT")
+                    | ~F.col("payload").rlike(r"\}\s*$"),  # the parser ignores what follows the object
                     "bad_json")
               .when((F.coalesce(id_type, F.lit("")) != "STRING") | msg_id.isNull(), "no_id")
               .when(F.coalesce(text_type, F.lit("")) != "STRING", "no_text"))

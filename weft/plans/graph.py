@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.parsing import format_long_list
 from weft.operators import graph as g
+from weft.operators.components import connected_components
 from weft.session import run_dir, write_table
 from weft.sources.tables import read_table
 from weft.sources.text import write_key_value
@@ -62,6 +63,17 @@ def one_sided_friendships(spark: SparkSession, base_dir: str) -> DataFrame:
                     .alias("listed_by")))
 
 
+def friend_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected communities of the friend graph; a user without links is one alone."""
+    fl, edges = _edges(spark, base_dir, reuse=True)
+    joined = connected_components(edges).select(F.col("node").alias("user_id"),
+                                                F.col("component").alias("community_id"))
+    users = fl.select("user_id").distinct().join(joined, "user_id", "full").select(
+        "user_id", F.coalesce("community_id", "user_id").alias("community_id"))
+    sizes = users.groupBy("community_id").agg(F.count(F.lit(1)).alias("n_members"))
+    return users.join(sizes, "community_id").select("user_id", "community_id", "n_members")
+
+
 def friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct friends per user in the symmetric graph, 0 for users without links."""
     fl, edges = _edges(spark, base_dir)

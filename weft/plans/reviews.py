@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.parsing import drop_last_char
@@ -132,6 +132,41 @@ def approx_distinct_reviewers_by_business(spark: SparkSession, base_dir: str,
         F.approx_count_distinct("user_id", rsd).alias("approx_reviewers"))
 
 
+# Businesses compared when the caller names none.
+DEFAULT_BUSINESSES = ("KcN5Lp9XRbodns7B9-Rurw", "zuxpf8KIM71XGdxtNs782Q")
+
+
+def reviewer_business_overlap(spark: SparkSession, base_dir: str, business_a: str = DEFAULT_BUSINESSES[0],
+                              business_b: str = DEFAULT_BUSINESSES[1]) -> DataFrame:
+    """Reviewers of both businesses with the stars they gave each, ascending."""
+    r = read_table(spark, base_dir, "reviews", ["review_id", "user_id", "business_id", "stars"])
+    own = r.where(F.col("business_id").isin(business_a, business_b)).dropDuplicates(["review_id"])
+    stars = lambda b: F.array_sort(F.collect_list(F.when(F.col("business_id") == b, F.col("stars"))))
+    return (own.groupBy("user_id")
+            .agg(stars(business_a).alias("stars_a"), stars(business_b).alias("stars_b"),
+                 F.count_distinct("business_id").alias("n"))
+            .where("n = 2").select("user_id", "stars_a", "stars_b"))
+
+
+def business_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews and mean stars per business and UTC month, with the mean to date.
+
+    Reviews are summed per month first, so the running mean orders a few
+    hundred months per business and never its reviews.
+    """
+    r = read_table(spark, base_dir, "reviews", ["review_id", "business_id", "stars", "posted_at"])
+    utc = F.to_utc_timestamp("posted_at", F.current_timezone())
+    months = (r.dropDuplicates(["review_id"]).groupBy("business_id", F.trunc(utc, "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("total"),
+                   F.count("stars").alias("rated")))
+    to_date = (Window.partitionBy("business_id").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    mean = lambda total, n: F.when(n > 0, total / n)
+    return months.select("business_id", "month", "n_reviews",
+                         mean(F.col("total"), F.col("rated")).alias("mean_stars"),
+                         mean(F.sum("total").over(to_date), F.sum("rated").over(to_date)).alias("mean_to_date"))
+
+
 # DuckDB statements of the same results.
 _NAME = "CASE WHEN name IS NULL THEN NULL ELSE substring(name, 1, greatest(length(name) - 1, 0)) END"
 
@@ -206,3 +241,23 @@ SELECT business_id, count(*)::BIGINT AS n_reviews,
   avg(stars) AS mean_stars
 FROM (SELECT DISTINCT review_id, business_id, stars FROM reviews) GROUP BY business_id
 """
+
+REVIEWER_BUSINESS_OVERLAP_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, user_id, business_id, stars FROM reviews)
+SELECT user_id,
+       coalesce(list(stars ORDER BY stars) FILTER (business_id = 'KcN5Lp9XRbodns7B9-Rurw' AND stars IS NOT NULL), [])
+         AS stars_a,
+       coalesce(list(stars ORDER BY stars) FILTER (business_id = 'zuxpf8KIM71XGdxtNs782Q' AND stars IS NOT NULL), [])
+         AS stars_b
+FROM r WHERE business_id IN ('KcN5Lp9XRbodns7B9-Rurw', 'zuxpf8KIM71XGdxtNs782Q')
+GROUP BY user_id HAVING count(DISTINCT business_id) = 2
+"""
+
+BUSINESS_RATING_TREND_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, business_id, stars, posted_at FROM reviews),
+m AS (SELECT business_id, date_trunc('month', posted_at)::DATE AS month, count(*)::BIGINT AS n_reviews,
+             sum(stars) AS total, count(stars) AS rated FROM r GROUP BY ALL)
+SELECT business_id, month, n_reviews, total / nullif(rated, 0) AS mean_stars,
+       sum(total) OVER w / nullif(sum(rated) OVER w, 0) AS mean_to_date
+FROM m WINDOW w AS (PARTITION BY business_id ORDER BY month)
+"""

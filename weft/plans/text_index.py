@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.parsing import format_long_list
@@ -50,11 +50,41 @@ def most_frequent_token_in(index: DataFrame) -> DataFrame:
             .orderBy(F.desc("occurrences"), "token").limit(1))
 
 
-def most_frequent_token(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and write the inverted index, then pick its longest posting list
-    from the written table."""
-    index = write_inverted_index(spark, base_dir, run_dir(spark, "most_frequent_token"))
-    return most_frequent_token_in(index)
+def _written_index(spark: SparkSession, base_dir: str, index: str | None) -> DataFrame:
+    """The index table at ``index``, or one written now from the lines."""
+    if index:
+        return spark.read.parquet(index)
+    return write_inverted_index(spark, base_dir, run_dir(spark, "inverted_index"))
+
+
+def most_frequent_token(spark: SparkSession, base_dir: str, index: str | None = None) -> DataFrame:
+    """The longest posting list of a written index.
+
+    ``index`` is the table folder of an earlier ``inverted_index`` run; without
+    it the index is written first.
+    """
+    return most_frequent_token_in(_written_index(spark, base_dir, index))
+
+
+def posting_list_stats(spark: SparkSession, base_dir: str, index: str | None = None) -> DataFrame:
+    """Per token: lines that hold it, the first, the last and the longest run of neighbours.
+
+    Reads a written index (see ``most_frequent_token``). One pass over each
+    sorted posting list; repeats of a line number count once.
+    """
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(zero.alias("last"), zero.alias("n"), zero.alias("run"), zero.alias("longest"))
+
+    def step(a: Column, line: Column) -> Column:
+        run = F.when(line == a["last"] + 1, a["run"] + 1).otherwise(F.lit(1).cast("bigint"))
+        moved = F.struct(line.alias("last"), (a["n"] + 1).alias("n"), run.alias("run"),
+                         F.greatest(a["longest"], run).alias("longest"))
+        return F.when((a["n"] > 0) & (line == a["last"]), a).otherwise(moved)
+
+    stats = _written_index(spark, base_dir, index).select(
+        "token", F.get("postings", F.lit(0)).alias("first_line"), F.aggregate("postings", start, step).alias("s"))
+    return stats.select("token", F.col("s.n").alias("n_lines"), "first_line", F.col("s.last").alias("last_line"),
+                        F.col("s.longest").alias("longest_run"))
 
 
 def token_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,3 +144,13 @@ APPROX_FREQUENT_TOKENS_SQL = _NUMBERED + """
 SELECT token, count(*)::BIGINT AS approx_occurrences FROM occ GROUP BY token
 HAVING count(*) >= 0.001 * (SELECT count(*) FROM occ)
 """
+
+POSTING_LIST_STATS_SQL = _NUMBERED + """
+, lines AS (SELECT DISTINCT token, line_number FROM occ),
+runs AS (SELECT token, line_number,
+                line_number - row_number() OVER (PARTITION BY token ORDER BY line_number) AS run FROM lines),
+lengths AS (SELECT token, run, count(*) AS n, min(line_number) AS lo, max(line_number) AS hi
+            FROM runs GROUP BY token, run)
+SELECT token, sum(n)::BIGINT AS n_lines, min(lo) AS first_line, max(hi) AS last_line, max(n) AS longest_run
+FROM lengths GROUP BY token
+"""
