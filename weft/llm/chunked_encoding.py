@@ -30,7 +30,7 @@ WINDOW = 32
 #: A cut falls after about every 2**CUT_BITS-th byte.
 CUT_BITS = 10
 #: Bytes of chunk text whose ids a worker keeps.
-REUSED_BYTES = 32 << 20
+REUSED_BYTES = 8 << 20
 # A space before a word; any ASCII character but white space may follow, or a letter of two bytes
 # (from U+00C0 on, where no white space is).
 _AGREED = re.compile(rb" (?=[!-~\xc3-\xdf])")
@@ -104,7 +104,8 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
         encoder = ChunkEncoder(loaded(definition.value))
         yield from record_batches(
             ((doc_id, encoder.encode(content.as_py())) for batch in batches
-             for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"])), ENCODED)
+             for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"])), ENCODED,
+            max_bytes=4 << 20)
 
     return keyed_text(docs, id_col, text_col).mapInArrow(encode, "doc_id bigint, ids array<int>")
 
