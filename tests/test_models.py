@@ -123,3 +123,46 @@ def test_recommender_beats_the_mean_on_the_ratings_table(spark, sf001):
     assert sum(r.is_best for r in report) == 1
     best = min(report, key=lambda r: (r.rmse, r["rank"]))
     assert best.is_best
+
+
+def test_recommended_films_are_new_and_liked(spark, sf001):
+    from weft.plans import recommender
+    from weft.sources.tables import read_table
+    best = recommender.film_recommendations(spark, sf001)
+    ratings = read_table(spark, sf001, "ratings").dropDuplicates(["user_id", "item_id"])
+    assert best.join(ratings, ["user_id", "item_id"], "left_semi").isEmpty()
+    for user in best.groupBy("user_id").agg(F.sort_array(F.collect_list("position")).alias("p"),
+                                            F.count_distinct("item_id").alias("n")).collect():
+        assert user.p == list(range(1, 11)) and user.n == 10
+    means = ratings.groupBy("item_id").agg(F.avg("rating").alias("mean"))
+    assert best.join(means, "item_id").agg(F.avg("mean")).first()[0] > ratings.agg(F.avg("rating")).first()[0]
+
+
+def _assert_clustered(spark, rows, texts, lexicon):
+    """Every message is nearest its own cluster's mean, and the coordinates are NumPy's."""
+    from weft.plans.clustering import term_arrays
+    found = {r.msg_id: r for r in rows}
+    vectors = ml.tfidf_vectors(term_arrays(texts, lexicon)).select("msg_id", "features").collect()
+    a = np.stack([v.features.toArray() for v in vectors])
+    assert sorted(found) == sorted(v.msg_id for v in vectors)
+    labels = np.array([found[v.msg_id].cluster for v in vectors])
+    means = np.stack([a[labels == c].mean(axis=0) for c in range(3)])
+    far = ((a[:, None, :] - means[None]) ** 2).sum(-1)
+    assert (far[np.arange(len(a)), labels] <= far.min(axis=1) + 1e-9).all()
+    _, _, vt = np.linalg.svd(a, full_matrices=False)
+    want = a @ vt[:2].T
+    want *= np.where(want.sum(axis=0) < 0, -1, 1)
+    assert np.allclose([(found[v.msg_id].x, found[v.msg_id].y) for v in vectors], want, atol=1e-6)
+
+
+def test_stream_clusters_match_numpy(spark, sf001):
+    from weft.plans import messages
+    from weft.streaming import jobs
+    lexicon = messages.lexicon_table(spark, sf001)
+    texts = messages.load_messages(spark, sf001).select("msg_id", "text")
+    first = jobs.first_messages(spark, sf001).select("msg_id", "text")
+    _assert_clustered(spark, jobs.cluster_messages(spark, sf001).collect(), first, lexicon)
+    rounds = jobs.recluster_stream(spark, sf001).persist()
+    members = jobs.cumulative_snapshots(spark, sf001).persist()
+    last = members.where("round = 3").select("msg_id")
+    _assert_clustered(spark, rounds.where("round = 3").collect(), texts.join(last, "msg_id", "left_semi"), lexicon)

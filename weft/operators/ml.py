@@ -35,6 +35,26 @@ def _dense_ids(ids: DataFrame, col: str) -> DataFrame:
         "_idx", (F.col("_idx") - 1).cast("int"))
 
 
+def _with_int_ids(ratings: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """The frames with ``_u`` and ``_i``, int forms of the users and items in ``ratings``.
+
+    Ids outside the int range are mapped to dense indexes; rows of ``others``
+    whose user or item has none are dropped then.
+    """
+    bounds = ratings.agg(F.min("user_id"), F.max("user_id"), F.min("item_id"), F.max("item_id")).first()
+    if all(v is None or 0 <= v <= INT_MAX for v in bounds):
+        return [df.withColumn("_u", F.col("user_id").cast("int")).withColumn("_i", F.col("item_id").cast("int"))
+                for df in (ratings, *others)]
+    users = _dense_ids(ratings, "user_id").withColumnRenamed("_idx", "_u")
+    items = _dense_ids(ratings, "item_id").withColumnRenamed("_idx", "_i")
+    return [df.join(users, "user_id").join(items, "item_id") for df in (ratings, *others)]
+
+
+def _als(rank: int, max_iter: int, reg: float, seed: int) -> ALS:
+    return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="_u", itemCol="_i",
+               ratingCol="rating", implicitPrefs=False, nonnegative=False, coldStartStrategy="drop")
+
+
 def als_predict(train: DataFrame, test: DataFrame, rank: int, max_iter: int = 20,
                 reg: float = 0.1, seed: int = 10) -> DataFrame:
     """Fit explicit ALS on ``train`` and score ``test``.
@@ -44,23 +64,38 @@ def als_predict(train: DataFrame, test: DataFrame, rank: int, max_iter: int = 20
     train rating are dropped, never scored NaN. Ids outside the int range
     are mapped to dense indexes first.
     """
-    bounds = train.agg(F.min("user_id"), F.max("user_id"), F.min("item_id"), F.max("item_id")).first()
-    fits_int = all(v is None or 0 <= v <= INT_MAX for v in bounds)
-    u_col, i_col = "user_id", "item_id"
-    if not fits_int:
-        users = _dense_ids(train, "user_id")
-        items = _dense_ids(train, "item_id")
-        train = train.join(users, "user_id").withColumnRenamed("_idx", "_u") \
-            .join(items, "item_id").withColumnRenamed("_idx", "_i")
-        test = test.join(users, "user_id").withColumnRenamed("_idx", "_u") \
-            .join(items, "item_id").withColumnRenamed("_idx", "_i")
-        u_col, i_col = "_u", "_i"
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol=u_col, itemCol=i_col,
-              ratingCol="rating", implicitPrefs=False, nonnegative=False,
-              coldStartStrategy="drop")
-    model = als.fit(train)
-    return model.transform(test).select("user_id", "item_id", "rating",
-                                        F.col("prediction").cast("double").alias("prediction"))
+    train, test = _with_int_ids(train, test)
+    return _als(rank, max_iter, reg, seed).fit(train).transform(test).select(
+        "user_id", "item_id", "rating", F.col("prediction").cast("double").alias("prediction"))
+
+
+def als_recommend(ratings: DataFrame, k: int, rank: int, max_iter: int = 20,
+                  reg: float = 0.1, seed: int = 10) -> DataFrame:
+    """``(user_id, position, item_id, prediction)``: each user's ``k`` best items not rated yet.
+
+    ``ratings`` has each (user, item) once. A user with n ratings needs the
+    best n + k items to be sure of k new ones. Users are asked for in groups
+    by the power of two above that, so that one user with many ratings does
+    not lengthen everyone's list.
+    """
+    (ratings,) = _with_int_ids(ratings)
+    model = _als(rank, max_iter, reg, seed).fit(ratings)
+    depth = F.ceil(F.log2(F.count(F.lit(1)) + k + 1)).cast("int")
+    users = ratings.groupBy("_u", "user_id").agg(depth.alias("depth")).persist()
+    found = None
+    for (d,) in users.select("depth").distinct().orderBy("depth").collect():  # 30 at most
+        best = model.recommendForUserSubset(users.where(F.col("depth") == d), 2 ** d)
+        best = best.select("_u", F.explode("recommendations").alias("r")).select("_u", "r._i", "r.rating")
+        found = best if found is None else found.unionByName(best)
+    if found is None:
+        return ratings.sparkSession.createDataFrame(
+            [], "user_id bigint, position int, item_id bigint, prediction double")
+    new = found.join(ratings.select("_u", "_i"), ["_u", "_i"], "left_anti").withColumnRenamed("rating", "prediction")
+    items = ratings.select("_i", "item_id").distinct()
+    order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id")
+    return (new.join(items, "_i").join(users.select("_u", "user_id"), "_u")
+            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("user_id", "position", "item_id", F.col("prediction").cast("double").alias("prediction")))
 
 
 def rmse(pred: DataFrame) -> DataFrame:
@@ -91,7 +126,7 @@ def kmeans_labels(vectors: DataFrame, k: int = 3, max_iter: int = 100, seed: int
     steps, so each message ends closest to its own cluster's mean.
     """
     km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features",
-                predictionCol="_c", initMode="k-means||")
+                predictionCol="_c", initMode="k-means||", initSteps=5)
     labelled = km.fit(vectors).transform(vectors).select("msg_id", "_c")
     order = labelled.groupBy("_c").agg(F.min("msg_id").alias("_first"))
     # At most k rows: one per cluster.
@@ -100,24 +135,6 @@ def kmeans_labels(vectors: DataFrame, k: int = 3, max_iter: int = 100, seed: int
     return labelled.join(F.broadcast(order), "_c").select("msg_id", "cluster")
 
 
-# Vocabularies up to this size get the right singular vectors from the
-# n x n Gramian, summed over the rows in one distributed pass and
-# decomposed on the driver (n^2 doubles, checked here); larger ones use
-# MLlib's iterative solver, which never forms the Gramian.
-GRAMIAN_LIMIT = 4096
-
-
-def _top_right_vectors(irm, k: int):
-    """Top ``k`` right singular vectors as an MLlib dense matrix (n x k)."""
-    import numpy as np
-    from pyspark.mllib.linalg import DenseMatrix
-
-    g = irm.computeGramianMatrix().toArray()
-    vals, vecs = np.linalg.eigh(g)
-    top = vecs[:, np.argsort(vals)[::-1][:k]]
-    return DenseMatrix(top.shape[0], k, top.flatten(order="F").tolist())
-
-
 def _matrix_from_frame(rows: DataFrame):
     """An MLlib ``IndexedRowMatrix`` over an ``(index, vector)`` DataFrame.
 
@@ -145,9 +162,9 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     the (uncentred) message-by-term matrix, each signed so its coordinates
     sum to a positive number.
 
-    Pass cached vectors: the basis comes from the Gramian for a bounded
-    vocabulary, else from MLlib's ``computeSVD`` (distributed Gramian-vector
-    products, one pass over the rows per iteration); ``multiply`` then forms
+    Pass cached vectors: the basis comes from MLlib's ``computeSVD``
+    (distributed Gramian-vector products, one pass over the rows per
+    iteration); ``multiply`` then forms
     ``U * Sigma = A * V`` row by row on the executors. The rows go to the
     matrix and come back as DataFrames, so no row passes through Python.
     """
@@ -159,14 +176,11 @@ def svd_coordinates(vectors: DataFrame, k: int = 2) -> DataFrame:
     irm = _matrix_from_frame(rows)
     if irm.numCols() < k:
         raise ValueError("need at least %d distinct terms" % k)
-    if irm.numCols() <= GRAMIAN_LIMIT:
-        basis = _top_right_vectors(irm, k)
-    else:
-        basis = irm.computeSVD(k, computeU=False, rCond=1e-12).V
+    basis = irm.computeSVD(k, computeU=False, rCond=1e-12).V
     coords = MLUtils.convertVectorColumnsToML(_frame_from_matrix(irm.multiply(basis)), "vector")
     arr = vector_to_array(F.col("vector"))
     df = coords.select(F.col("index").alias("msg_id"), arr[0].alias("x"),
-                       (arr[1] if k > 1 else F.lit(0.0)).alias("y"))
+                       F.coalesce(F.get(arr, F.lit(1)), F.lit(0.0)).alias("y"))  # none if all texts are alike
     signs = df.agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"))
     sx = F.when(signs.select("sx").scalar() < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     sy = F.when(signs.select("sy").scalar() < 0, F.lit(-1.0)).otherwise(F.lit(1.0))

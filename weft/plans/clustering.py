@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +13,15 @@ from weft.session import run_dir, write_table
 
 # Clusters when the caller names none.
 DEFAULT_K = 3
-# Largest stop list folded into the term filter.
-STOP_LIST_LIMIT = 100_000
 
 
 def term_arrays(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``(msg_id, terms)``: terms of the cleaned text without stop words, in order."""
-    stops = stop_words(lexicon)
-    n = stops.count()
-    if n > STOP_LIST_LIMIT:
-        raise ValueError(f"stop list of {n} words is larger than {STOP_LIST_LIMIT}")
-    words = [r["term"] for r in stops.collect()]
-    raw = msgs.select("msg_id", word_terms(clean_text(F.col("text"))).alias("_raw"))
-    return StopWordsRemover(inputCol="_raw", outputCol="terms", stopWords=words,
-                            caseSensitive=True).transform(raw).drop("_raw")
+    """``(msg_id, terms)``: terms of the cleaned text without stop words, in any order."""
+    terms = word_terms(clean_text(F.col("text")))
+    # A null, which matches no stop word and is not collected, keeps messages without terms.
+    occ = msgs.select("msg_id", F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term"))
+    return (occ.join(stop_words(lexicon), "term", "left_anti")
+            .groupBy("msg_id").agg(F.collect_list("term").alias("terms")))
 
 
 def vectors_for(msgs: DataFrame, lexicon: DataFrame, out: str) -> DataFrame:

@@ -41,6 +41,16 @@ def als_predictions(spark: SparkSession, base_dir: str, rank: int = DEFAULT_RANK
     return write_table(ml.als_predict(train, test, rank), out + "/predictions")
 
 
+def film_recommendations(spark: SparkSession, base_dir: str, k: int = 10, rank: int = DEFAULT_RANK) -> DataFrame:
+    """The ``k`` films that each user has not rated and is predicted to like best, with their titles."""
+    out = run_dir(spark, "film_recommendations")
+    ratings = write_table(read_table(spark, base_dir, "ratings", ["user_id", "item_id", "rating"])
+                          .dropDuplicates(["user_id", "item_id"]), out + "/ratings")
+    films = read_table(spark, base_dir, "films", ["item_id", "title"]).dropDuplicates(["item_id"])
+    best = ml.als_recommend(ratings, k, rank).join(films, "item_id", "left")
+    return write_table(best.select("user_id", "position", "item_id", "title", "prediction"), out + "/best")
+
+
 def evaluate_recommender(spark: SparkSession, base_dir: str,
                          ranks: tuple[int, ...] = DEFAULT_RANKS) -> DataFrame:
     """Held-out RMSE of ALS per rank, and which rank is best (the smaller on a tie).
