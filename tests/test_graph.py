@@ -72,3 +72,16 @@ def test_counts_and_triangles_match_brute_force(spark, tmp_path_factory, lists):
     got = {(r.user_a, r.user_b): r.n_mutual for r in graph.mutual_friend_counts(spark, base).collect()}
     assert got == mutual
     assert graph.triangle_count(spark, base).first().n_triangles == tri
+
+
+def test_influence_matches_numpy(spark, tmp_path):
+    import numpy as np
+    lists = [(0, "1,2,3"), (1, "0"), (2, "0,1"), (4, ""), (5, "0"), (6, "7"), (7, None), (7, "6,8")]
+    base = write_tables(spark, str(tmp_path / "in"), {"friend_lists": (lists, "user_id bigint, friends string")})
+    got = {r.user_id: r.score for r in graph.user_influence(spark, base).collect()}
+    listed = {0: [1, 2, 3], 1: [0], 2: [0, 1], 5: [0], 6: [7], 7: [6, 8]}
+    step = np.full((9, 9), 1 / 9)  # users without a list pass their score to everyone
+    for u, friends in listed.items():
+        step[:, u] = [(v in friends) / len(friends) for v in range(9)]
+    want = np.linalg.solve(np.eye(9) - 0.85 * step, np.full(9, 0.15 / 9))
+    assert np.allclose([got[u] for u in range(9)], want, rtol=1e-4)

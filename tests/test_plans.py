@@ -47,3 +47,11 @@ def test_line_numbering_uses_range_partitions(spark, sf0001):
     plan = _plan(numbered)
     assert len(numbered.inputFiles()) > 1  # one written file per range
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_common_friends_of_chosen_pairs_read_only_their_lists(spark, sf0001):
+    from weft.operators import graph as g
+    lists = read_table(spark, sf0001, "friend_lists", ["user_id", "friends"])
+    plan = _plan(g.listing_edges(g.lists_of(lists, g.requested_pairs(spark, [(0, 1)]))))
+    # Printed from the result down to the scan: the lists are exploded after the semi-join.
+    assert plan.index("Generate explode(") < plan.index("LeftSemi") < plan.index("FileScan parquet")

@@ -13,10 +13,12 @@ which is quadratic in the degree of a hub.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.parsing import digits_to_long, split_trimmed
+from weft.session import write_table
 
 
 def listing_edges(friend_lists: DataFrame) -> DataFrame:
@@ -131,10 +133,55 @@ def triangle_total(pairs: DataFrame) -> DataFrame:
     return common.agg((F.count(F.lit(1)) / 3).cast("bigint").alias("n_triangles"))
 
 
+def page_rank(edges: DataFrame, users: DataFrame, path: str, damping: float = 0.85,
+              tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
+    """``(user_id, score)``: PageRank of all ``users``, who pass score on to those they list.
+
+    ``edges`` are distinct ``(user_id, friend_id)`` listings; users without any
+    share theirs among all. Scores sum to 1. Rounds end when no score moves by
+    more than ``tolerance`` of the least possible one, ``(1 - damping) / N``:
+    then each is within that tolerance, relative to itself, of the solution.
+    Each round is one join and one aggregation with map-side combining, written
+    under ``path``; only sums over all users reach Spark's driver.
+    """
+    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    edges = write_table(edges.join(sizes, "user_id"), f"{path}/edges")
+    n_users = users.count()
+    scores = users.select("user_id", F.lit(1.0 / max(n_users, 1)).alias("score"))
+    least = (1 - damping) / max(n_users, 1)
+    for step in range(max_rounds):
+        passed = edges.join(scores, "user_id").select(
+            F.col("friend_id").alias("user_id"), (damping * F.col("score") / F.col("n")).alias("got"),
+            F.lit(0.0).alias("before"))
+        kept = scores.select("user_id", F.lit(0.0).alias("got"), F.col("score").alias("before"))
+        flow = write_table(passed.unionByName(kept).groupBy("user_id").agg(
+            F.sum("got").alias("got"), F.sum("before").alias("before")), f"{path}/round-{step}")
+        moved = F.col("got") - F.col("before")
+        total, low, high = flow.agg(F.sum("got"), F.min(moved), F.max(moved)).first()
+        if total is None:
+            break
+        share = (1 - total) / n_users  # what everyone gets: the base and the users without a list
+        scores = flow.select("user_id", (F.col("got") + share).alias("score"))
+        if max(abs(low + share), abs(high + share)) <= tolerance * least:
+            break
+    return scores
+
+
 def requested_pairs(spark, pairs: list[tuple[int, int]]) -> DataFrame:
-    """The caller's pairs as ``(user_a, user_b)`` with a < b; self-pairs and repeats dropped."""
+    """The caller's pairs as ``(user_a, user_b)`` with a < b; self-pairs and repeats dropped.
+
+    Made from an Arrow table, whose size Spark knows when it plans the joins.
+    """
     rows = sorted({(min(a, b), max(a, b)) for a, b in pairs if a != b})
-    return spark.createDataFrame(rows, "user_a bigint, user_b bigint")
+    ends = list(zip(*rows)) or [(), ()]
+    return spark.createDataFrame(pa.table({"user_a": pa.array(ends[0], pa.int64()),
+                                           "user_b": pa.array(ends[1], pa.int64())}))
+
+
+def lists_of(friend_lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The raw lists of the users in ``pairs``: all that the common friends of these pairs need."""
+    users = pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    return friend_lists.join(users, "user_id", "left_semi")
 
 
 def restrict_pairs(pairs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -35,11 +35,6 @@ def review_counts(reviews: DataFrame, key: str) -> DataFrame:
             .groupBy(key).agg(F.count(F.lit(1)).alias("n_reviews")))
 
 
-def total_reviews(reviews: DataFrame) -> Column:
-    """Number of distinct review ids, as a scalar subquery."""
-    return reviews.select("review_id").distinct().agg(F.count(F.lit(1))).scalar()
-
-
 def total_from_counts(counts: DataFrame) -> Column:
     """The number of reviews as the sum of per-key counts (a scalar subquery
     over the small aggregate). Every review has one key and copies are

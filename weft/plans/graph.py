@@ -74,18 +74,34 @@ def friend_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.join(sizes, "community_id").select("user_id", "community_id", "n_members")
 
 
+def user_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of every user: being listed by influential users counts more."""
+    fl, edges = _edges(spark, base_dir, reuse=True)
+    users = (fl.select("user_id").where(F.col("user_id").isNotNull())
+             .unionByName(edges.select(F.col("friend_id").alias("user_id"))).distinct())
+    out = run_dir(spark, "user_influence")
+    return g.page_rank(edges, write_table(users, out + "/users"), out)
+
+
 def friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct friends per user in the symmetric graph, 0 for users without links."""
     fl, edges = _edges(spark, base_dir)
     return g.degrees(fl, g.linked_pairs(edges))
 
 
+def requested_edges(pairs: DataFrame, base_dir: str) -> DataFrame:
+    """The long form of the lists of the users in ``pairs`` alone, written once."""
+    spark = pairs.sparkSession
+    fl = read_table(spark, base_dir, "friend_lists", ["user_id", "friends"])
+    return write_table(g.listing_edges(g.lists_of(fl, pairs)), run_dir(spark, "friend_edges"))
+
+
 def mutual_friends(spark: SparkSession, base_dir: str,
                    pairs: list[tuple[int, int]] | None = None) -> DataFrame:
     """Common friends of chosen linked pairs, also written as ``a, b<TAB>[x, y]`` lines."""
     wanted = pairs if pairs is not None else DEFAULT_PAIRS
-    _, edges = _edges(spark, base_dir, reuse=True)
     req = g.requested_pairs(spark, wanted)
+    edges = requested_edges(req, base_dir)
     linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"), req)
     out = run_dir(spark, "mutual_friends")
     table = write_table(g.mutual_lists(linked, edges), out + "/table")
@@ -108,10 +124,10 @@ def _mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _pair_count_lines(table: DataFrame, path: str, text_order: bool = False) -> None:
     """``a,b<TAB>n`` lines, largest count first. ``text_order`` sorts the
-    numbers as text instead (``10`` before ``9``), the order of tools that
-    compare keys as strings."""
+    numbers as text instead, ascending (``10`` before ``9``), the order of
+    tools that compare keys as strings."""
     if text_order:
-        order = [F.desc(F.col("n_mutual").cast("string")), F.col("user_a").cast("string"),
+        order = [F.col("n_mutual").cast("string"), F.col("user_a").cast("string"),
                  F.col("user_b").cast("string")]
     else:
         order = [F.desc("n_mutual"), "user_a", "user_b"]

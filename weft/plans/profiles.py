@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import graph as g
 from weft.operators.profiles import ages, current_profiles
-from weft.plans.graph import DEFAULT_PAIRS, EDGES_SQL
+from weft.plans.graph import DEFAULT_PAIRS, EDGES_SQL, requested_edges
 from weft.session import run_dir, write_table
 from weft.sources.tables import read_table
 from weft.sources.text import write_key_value, write_lines
@@ -91,9 +91,9 @@ def mutual_friend_birthdays(spark: SparkSession, base_dir: str,
     """Birth dates of the common friends of the given linked pairs and how many
     fall after ``year``; also written as ``a,b<TAB>[m/d/yyyy, ...] n`` lines."""
     wanted = pairs if pairs is not None else DEFAULT_PAIRS
-    edges = _reused_edges(spark, base_dir)
-    linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"),
-                              g.requested_pairs(spark, wanted))
+    requested = g.requested_pairs(spark, wanted)
+    edges = requested_edges(requested, base_dir)
+    linked = g.restrict_pairs(g.linked_pairs(edges).select("user_a", "user_b"), requested)
     out = run_dir(spark, "mutual_friend_birthdays")
     table = write_table(_birthdays(spark, base_dir, linked, edges, year), out + "/table")
     dates = F.concat(F.lit("["), F.array_join(

@@ -121,15 +121,17 @@ def review_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_by_business(spark: SparkSession, base_dir: str,
-                                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per reviewed business.
+                                          log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per reviewed business.
 
     Sketches merge map-side, so neither repeated rows nor a business with a
-    large share of all reviews concentrate work in one task.
+    large share of all reviews concentrate work in one task. A sketch starts
+    as a short list of hashes and grows with its business; 14 gives a
+    standard error of about 0.8%.
     """
     r = read_table(spark, base_dir, "reviews", ["business_id", "user_id"])
     return r.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_reviewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("approx_reviewers"))
 
 
 # Businesses compared when the caller names none.
