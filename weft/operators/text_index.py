@@ -9,10 +9,9 @@ from weft.operators.ordering import number_rows
 
 
 def line_numbers(index_lines: DataFrame) -> DataFrame:
-    """``(line_id, line_number, line)``: global numbers in (file_name, line_no) order."""
+    """The lines with ``line_number``, their global number in (file_name, line_no) order."""
     return number_rows(index_lines.select("line_id", "file_name", "line_no", "line"),
-                       ["file_name", "line_no", "line_id"], "line_number").select(
-        "line_id", "line_number", "line")
+                       ["file_name", "line_no", "line_id"], "line_number")
 
 
 def split_tokens(line: Column) -> Column:
@@ -51,3 +50,12 @@ def frequencies(lines: DataFrame) -> DataFrame:
                 .groupBy("token", "line_id").agg(F.count(F.lit(1)).alias("n")))
     return per_line.groupBy("token").agg(F.sum("n").cast("bigint").alias("occurrences"),
                                          F.count(F.lit(1)).alias("n_lines"))
+
+
+def lines_with_all(index: DataFrame, tokens: list[str]) -> DataFrame:
+    """``(line_number)``: the lines on which every one of ``tokens`` occurs, by their posting lists."""
+    wanted = sorted(set(tokens))
+    found = (index.where(F.col("token").isin(wanted))
+             .select("token", F.explode(F.array_distinct("postings")).alias("line_number")))
+    return (found.groupBy("line_number").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") == len(wanted)).select("line_number"))

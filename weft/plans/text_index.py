@@ -13,6 +13,8 @@ from weft.sources.text import write_key_value
 
 # Share of all token occurrences above which a token is reported as frequent.
 DEFAULT_SHARE = 0.001
+# Tokens looked up when the caller names none.
+DEFAULT_TOKENS = ("CA", "US")
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,6 +89,18 @@ def posting_list_stats(spark: SparkSession, base_dir: str, index: str | None = N
                         F.col("s.longest").alias("longest_run"))
 
 
+def search_lines(spark: SparkSession, base_dir: str, tokens: tuple[str, ...] = DEFAULT_TOKENS,
+                 index: str | None = None) -> DataFrame:
+    """The lines that hold all of the given tokens, found in a written index.
+
+    ``index`` as in ``most_frequent_token``. The lines are numbered to be
+    looked up, never split again.
+    """
+    numbers = ti.lines_with_all(_written_index(spark, base_dir, index), list(tokens))
+    return (ti.line_numbers(_lines(spark, base_dir)).join(numbers, "line_number", "left_semi")
+            .select("line_number", "file_name", "line_no", "line"))
+
+
 def token_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences and number of lines of every distinct token."""
     return ti.frequencies(_lines(spark, base_dir))
@@ -126,6 +140,13 @@ NUMBER_LINES_SQL = _NUMBERED + "SELECT line_id, line_number FROM numbered"
 
 TOKEN_OCCURRENCES_SQL = _NUMBERED + "SELECT line_number, position::INT AS position, token FROM occ"
 
+SEARCH_LINES_SQL = _NUMBERED + """
+SELECT n.line_number, l.file_name, l.line_no, l.line
+FROM numbered n JOIN index_lines l USING (line_id)
+WHERE n.line_id IN (SELECT line_id FROM occ WHERE token = 'CA')
+  AND n.line_id IN (SELECT line_id FROM occ WHERE token = 'US')
+"""
+
 INVERTED_INDEX_SQL = _NUMBERED + """
 SELECT token, list_sort(list(line_number)) AS postings FROM occ GROUP BY token
 """
