@@ -37,6 +37,7 @@ CASES = {
     "reviewer_business_overlap": (reviews.reviewer_business_overlap, reviews.REVIEWER_BUSINESS_OVERLAP_SQL),
     "business_rating_trend": (reviews.business_rating_trend, reviews.BUSINESS_RATING_TREND_SQL),
     "posting_list_stats": (text_index.posting_list_stats, text_index.POSTING_LIST_STATS_SQL),
+    "search_lines": (text_index.search_lines, text_index.SEARCH_LINES_SQL),
     "review_details": (reviews.review_details, reviews.REVIEW_DETAILS_SQL),
     "number_lines": (text_index.number_lines, text_index.NUMBER_LINES_SQL),
     "token_occurrences": (text_index.token_occurrences, text_index.TOKEN_OCCURRENCES_SQL),
@@ -65,6 +66,7 @@ CASES = {
     "ingest_messages": (streams.ingest_messages, streams.INGEST_MESSAGES_SQL),
     "sentiment_stream": (streams.sentiment_stream, streams.SENTIMENT_STREAM_SQL),
     "sentiment_window_counts": (streams.sentiment_window_counts, streams.SENTIMENT_WINDOW_COUNTS_SQL),
+    "trending_tags": (streams.trending_tags, streams.TRENDING_TAGS_SQL),
     "first_messages": (streams.first_messages, streams.FIRST_MESSAGES_SQL),
     "cumulative_snapshots": (streams.cumulative_snapshots, streams.CUMULATIVE_SNAPSHOTS_SQL),
 }

@@ -79,13 +79,53 @@ def test_sentiment_and_terms(spark, tmp_path):
     assert all(abs(v - 1.0) < 1e-9 for v in per_msg.values())
 
 
-def test_joined_lexicon_path_equals_inline_path(spark, sf001):
-    """Large lexicons are joined instead of inlined; both give the same scores."""
+def test_scores_equal_word_by_word_scoring(spark, sf001):
+    import math
+    import re
     from weft.operators import messages as ms
     msgs = messages.load_messages(spark, sf001).select("msg_id", "text")
     lex = messages.lexicon_table(spark, sf001)
-    inline = {r.msg_id: (r.compound, r.sentiment) for r in ms._sentiment_inline(msgs, lex).collect()}
-    joined = {r.msg_id: (r.compound, r.sentiment) for r in ms._sentiment_joined(msgs, lex).collect()}
-    assert inline.keys() == joined.keys()
-    for k, (c, s) in inline.items():
-        assert abs(c - joined[k][0]) < 1e-12 and s == joined[k][1]
+    valence = {r.term: r.valence for r in lex.where("kind = 'valence'").collect()}
+    negators = {r.term for r in lex.where("kind = 'negator'").collect()}
+
+    def score(text):
+        words = re.findall("[a-z0-9]+", re.sub("[^\x00-\x7f]", "", text).lower())
+        s = round(sum(valence.get(w, 0.0) * (-1 if negators & set(words[max(0, i - 3):i]) else 1)
+                      for i, w in enumerate(words)), 9)
+        return s / math.sqrt(s * s + 15)
+
+    texts = {r.msg_id: r.text for r in msgs.collect()}
+    found = {r.msg_id: (r.compound, r.sentiment) for r in ms.sentiment(msgs, lex).collect()}
+    assert found.keys() == texts.keys()
+    for msg_id, text in texts.items():
+        want = score(text)
+        assert abs(found[msg_id][0] - want) < 1e-12
+        assert found[msg_id][1] == ("negative" if want < 0 else "positive" if want > 0 else "neutral")
+
+
+def test_payload_must_be_one_whole_object(spark):
+    from weft.operators import messages as ms
+    body = '{"data": {"id": "7", "text": "a"}}'
+    payloads = [body, f" {body}\n", f"{body} {{}}", f"{body}, {{}}", f"{body} junk", f"[{body}]", "null", "{}", " "]
+    feed = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)],
+                                 "seq bigint, received_at timestamp, payload string")
+    reasons = [r.reason for r in ms.parse_deliveries(feed).orderBy("seq").collect()]
+    assert reasons == [None, None, *["bad_json"] * 5, "no_id", "blank"]
+
+
+def test_search_documents_survive_parsing(spark, tmp_path):
+    import glob
+    import json
+    from weft.session import work_dir
+    text = 'say "hi" \\ tab\there\nnew line é great #COVID19'
+    payload = json.dumps({"data": {"id": "5", "text": text}})
+    base = write_tables(spark, str(tmp_path / "in"), {
+        "message_feed": ([(1, None, payload)], "seq bigint, received_at timestamp, payload string"),
+        "lexicon": ([("great", "valence", 3.1)], "term string, kind string, valence double")})
+    (row,) = messages.search_documents(spark, base, "made_up_index").collect()
+    want = {"tweet": text.replace("é", ""), "sentiment": "positive", "hash_tag": "#covid19"}
+    assert row.msg_id == 5 and json.loads(row.document) == want
+    files = glob.glob(work_dir(spark).removeprefix("file:") + "/weft/search_documents/*/bulk/part-*")
+    lines = next(t for t in (open(f).read().splitlines() for f in files) if t and "made_up_index" in t[0])
+    assert json.loads(lines[0]) == {"index": {"_index": "made_up_index", "_id": "5"}}
+    assert json.loads(lines[1]) == want and len(lines) == 2

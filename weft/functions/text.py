@@ -45,6 +45,11 @@ def mentions_keyword(text: Column, keywords: list[str]) -> Column:
     return F.coalesce(F.lower(text).rlike(pattern), F.lit(False))
 
 
+def tags(text: Column) -> Column:
+    """Distinct lower-cased hashtags and mentions, with their ``#`` or ``@``."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[#@][a-z0-9_]+"), 0))
+
+
 def word_terms(text: Column, min_len: int = 2) -> Column:
     """Maximal runs of ``min_len`` or more word characters."""
     return F.regexp_extract_all(text, F.lit(f"{WORD}{{{min_len},}}"), 0)

@@ -15,9 +15,6 @@ from weft.functions.text import (ascii_words, clean_text, mentions_keyword, sent
                                  word_terms)
 
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
-# Lexicons up to this many terms are inlined into the scoring expression;
-# larger ones are joined instead.
-INLINE_LEXICON_LIMIT = 20_000
 
 
 def utc_instant(text: Column) -> Column:
@@ -26,8 +23,8 @@ def utc_instant(text: Column) -> Column:
     return F.when(text.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
 
 
-def parse_deliveries(feed: DataFrame) -> DataFrame:
-    """Every delivery with its message fields, or the reason it has none.
+def parse_deliveries(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every delivery with its message fields, or the reason it has none; ``extra`` columns are kept.
 
     ``reason`` is the first failing check: ``blank``, ``bad_json`` (not a
     JSON object), ``no_id`` (data.id missing, not a string or not digits),
@@ -36,25 +33,28 @@ def parse_deliveries(feed: DataFrame) -> DataFrame:
     """
     # The parse sits in a generator (one value per row) so that filters on
     # the derived fields cannot be pushed below it and re-parse the payload.
-    v = F.explode(F.array(F.try_parse_json(F.col("payload"))))
-    p = feed.select("seq", "received_at", "payload", v.alias("_v"))
-    id_type = F.schema_of_variant(F.expr("variant_get(_v, '$.data.id')"))
-    text_type = F.schema_of_variant(F.expr("variant_get(_v, '$.data.text')"))
-    id_str = F.expr("variant_get(_v, '$.data.id', 'string')")
+    # The parser ignores what follows a value; in brackets, the payload must be
+    # one whole element.
+    v = F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))))
+    p = feed.select("seq", "received_at", "payload", *(extra or []), v.alias("_v"))
+    id_type = F.schema_of_variant(F.expr("variant_get(_v, '$[0].data.id')"))
+    text_type = F.schema_of_variant(F.expr("variant_get(_v, '$[0].data.text')"))
+    id_str = F.expr("variant_get(_v, '$[0].data.id', 'string')")
     msg_id = F.when(id_str.rlike("^[0-9]+$"), id_str.try_cast("bigint"))
-    created = F.expr("variant_get(_v, '$.data.created_at', 'string')")
+    created = F.expr("variant_get(_v, '$[0].data.created_at', 'string')")
     reason = (F.when(F.col("payload").rlike(r"^\s*$"), "blank")
-              .when(F.col("_v").isNull() | ~F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-                    | ~F.col("payload").rlike(r"\}\s*$"),  # the parser ignores what follows the object
-                    "bad_json")
+              .when(F.coalesce(F.expr("schema_of_variant(variant_get(_v, '$[0]', 'variant')) NOT LIKE 'OBJECT%'"),
+                               F.lit(True))
+                    | F.expr("variant_get(_v, '$[1]', 'variant')").isNotNull()
+                    | ~F.col("payload").rlike(r"\}\s*$"), "bad_json")
               .when((F.coalesce(id_type, F.lit("")) != "STRING") | msg_id.isNull(), "no_id")
               .when(F.coalesce(text_type, F.lit("")) != "STRING", "no_text"))
     return p.select(
-        "seq", "received_at", reason.alias("reason"),
+        "seq", "received_at", *(extra or []), reason.alias("reason"),
         msg_id.alias("msg_id"),
         F.when(created.rlike(ISO_TIME), utc_instant(created).try_cast("timestamp")).alias("created_at"),
-        F.expr("variant_get(_v, '$.data.author_id', 'string')").alias("author_id"),
-        F.expr("variant_get(_v, '$.data.text', 'string')").alias("text"))
+        F.expr("variant_get(_v, '$[0].data.author_id', 'string')").alias("author_id"),
+        F.expr("variant_get(_v, '$[0].data.text', 'string')").alias("text"))
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
@@ -86,73 +86,38 @@ def keyword_filter(msgs: DataFrame, keywords: list[str]) -> DataFrame:
     return msgs.where(mentions_keyword(F.col("text"), keywords))
 
 
-def _lexicon_parts(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    valence = lexicon.where(F.col("kind") == "valence").select("term", "valence")
-    negators = lexicon.where(F.col("kind") == "negator").select("term")
-    return valence, negators
-
-
 def _compound(s: Column) -> Column:
     return F.when(s == 0, F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(15.0)))
 
 
 def sentiment(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Adds ``compound`` in (-1, 1) and ``sentiment`` to ``(msg_id, text, ...)``.
+    """Adds ``compound`` in (-1, 1) and ``sentiment`` to ``(msg_id, text, ...)``, one row per msg_id.
 
     Scoring: ASCII-only text, lower-cased runs of letters and digits; the sum
     of the valences of lexicon terms, each negated when one of the three
     tokens before it is a negator; ``s / sqrt(s^2 + 15)``.
 
-    A lexicon of bounded size (checked against ``INLINE_LEXICON_LIMIT``) is
-    folded into the expression as a map, so scoring is a narrow projection
-    with no shuffle. A larger one is joined to the token occurrences.
+    Words are joined to the lexicon in one pass over the messages. The row's
+    own columns ride with its first word only, so a long text is not copied
+    once per word.
     """
-    n_terms = lexicon.count()
-    if n_terms <= INLINE_LEXICON_LIMIT:
-        return _sentiment_inline(msgs, lexicon)
-    return _sentiment_joined(msgs, lexicon)
-
-
-def _sentiment_inline(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = lexicon.select("term", "kind", "valence").collect()
-    vals = {r["term"]: float(r["valence"]) for r in rows
-            if r["kind"] == "valence" and r["valence"] is not None}
-    negs = sorted(r["term"] for r in rows if r["kind"] == "negator")
-    vmap = (F.map_from_arrays(F.array(*[F.lit(k) for k in sorted(vals)]),
-                              F.array(*[F.lit(vals[k]) for k in sorted(vals)]))
-            if vals else F.create_map().cast("map<string,double>"))
-    neg_arr = F.array(*[F.lit(x) for x in negs]) if negs else F.array().cast("array<string>")
-    toks = ascii_words(F.col("text"))
-
-    def step(acc, i):
-        tok = F.element_at(F.col("_t"), i)
-        val = F.coalesce(F.element_at(vmap, tok), F.lit(0.0)) if vals else F.lit(0.0)
-        prev = F.slice(F.col("_t"), F.greatest(i - 3, F.lit(1)), F.least(F.lit(3), i - 1))
-        negated = F.arrays_overlap(prev, neg_arr)
-        return acc + F.when(negated, -val).otherwise(val)
-
-    with_t = msgs.withColumn("_t", toks)
-    s = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size("_t"), F.lit(1))),
-                    F.lit(0.0), lambda acc, i: F.when(i <= F.size("_t"), step(acc, i)).otherwise(acc))
-    scored = with_t.withColumn("_s", s).drop("_t")
-    return (scored.withColumn("compound", _compound(F.col("_s")))
-            .withColumn("sentiment", sentiment_label(F.col("compound"))).drop("_s"))
-
-
-def _sentiment_joined(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
-    valence, negators = _lexicon_parts(lexicon)
-    occ = msgs.select("msg_id", F.posexplode(ascii_words(F.col("text"))).alias("pos", "term"))
-    scored = occ.join(valence, "term").select("msg_id", "pos", "valence")
-    negated = (occ.join(negators, "term")
-               .select("msg_id", F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + 3)).alias("pos"))
-               .distinct().withColumn("neg", F.lit(True)))
-    signed = (scored.join(negated, ["msg_id", "pos"], "left")
-              .select("msg_id", F.when(F.col("neg"), -F.col("valence"))
-                      .otherwise(F.col("valence")).alias("v")))
-    sums = signed.groupBy("msg_id").agg(F.sum("v").alias("_s"))
-    out = msgs.join(sums, "msg_id", "left").withColumn("_s", F.coalesce("_s", F.lit(0.0)))
-    return (out.withColumn("compound", _compound(F.col("_s")))
-            .withColumn("sentiment", sentiment_label(F.col("compound"))).drop("_s"))
+    kept = [c for c in msgs.columns if c != "msg_id"]
+    words = ascii_words(F.col("text"))
+    words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit(None).cast("string")))
+    occ = msgs.select("msg_id", F.explode(F.transform(words, lambda w, i: F.struct(
+        i.alias("pos"), w.alias("term"), F.when(i == 0, F.struct(*kept)).alias("row")))).alias("w"))
+    hits = (occ.select("msg_id", "w.pos", "w.term", "w.row")
+            .join(lexicon.where(F.col("kind").isin("valence", "negator")), "term", "left")
+            .where(F.col("kind").isNotNull() | (F.col("pos") == 0)))
+    before = Window.partitionBy("msg_id").orderBy("pos").rangeBetween(-3, -1)
+    negated = F.coalesce(F.max(F.col("kind") == "negator").over(before), F.lit(False))
+    value = F.when(F.col("kind") == "valence", F.when(negated, -F.col("valence")).otherwise(F.col("valence")))
+    # Rounded, so that valences that cancel out give 0 in any order of adding.
+    total = F.round(F.coalesce(F.sum("v"), F.lit(0.0)), 9)
+    scored = (hits.select("msg_id", "row", value.alias("v")).groupBy("msg_id")
+              .agg(F.first("row", ignorenulls=True).alias("row"), total.alias("s"))
+              .select("msg_id", "row.*", _compound(F.col("s")).alias("compound")))
+    return scored.select(*msgs.columns, "compound", sentiment_label(F.col("compound")).alias("sentiment"))
 
 
 def stop_words(lexicon: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.text import clean_text, topic_tag
+from weft.functions.text import clean_text, strip_non_ascii, topic_tag
 from weft.operators import messages as ms
 from weft.session import run_dir, write_table
 from weft.sources.tables import read_table
+from weft.sources.text import write_lines
 
 # Keywords that select messages for matching and clustering when the caller names none.
 DEFAULT_KEYWORDS = ("covid19", "weather")
+# Search index that documents are exported for when the caller names none.
+DEFAULT_INDEX = "hash_tags_sentiment_analysis"
 
 
 def feed_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,6 +77,25 @@ def sentiment_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("hash_tag", "sentiment").agg(F.count(F.lit(1)).alias("n_messages")))
 
 
+def search_documents(spark: SparkSession, base_dir: str, index_name: str = DEFAULT_INDEX) -> DataFrame:
+    """Every tagged message as a JSON document, also written as a bulk-load file.
+
+    In the file each message has two lines: one that names the index and the
+    message's id, then its document. Both are one row when written, so they
+    stay together however the rows are split over part files.
+    """
+    scored = ms.sentiment(load_messages(spark, base_dir).select("msg_id", "text"),
+                          lexicon_table(spark, base_dir))
+    document = F.to_json(F.struct(strip_non_ascii(F.col("text")).alias("tweet"), "sentiment",
+                                  topic_tag(F.col("text")).alias("hash_tag")))
+    out = run_dir(spark, "search_documents")
+    table = write_table(scored.select("msg_id", document.alias("document")), out + "/table")
+    action = F.to_json(F.struct(F.struct(F.lit(index_name).alias("_index"),
+                                         F.col("msg_id").cast("string").alias("_id")).alias("index")))
+    write_lines(table, F.concat(action, F.lit("\n"), F.col("document")), out + "/bulk")
+    return table
+
+
 def message_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bag of words of each cleaned message without stop words."""
     return ms.term_counts(load_messages(spark, base_dir).select("msg_id", "text"),
@@ -82,7 +104,8 @@ def message_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed, L2-normalised TF-IDF weight of every term of every message."""
-    msgs = load_messages(spark, base_dir).select("msg_id", "text")
+    msgs = write_table(load_messages(spark, base_dir).select("msg_id", "text"),
+                       run_dir(spark, "tfidf_weights"))
     counts = ms.term_counts(msgs, ms.stop_words(lexicon_table(spark, base_dir)))
     n_docs = msgs.agg(F.count(F.lit(1))).scalar()
     return ms.tfidf(counts, n_docs)
@@ -151,7 +174,7 @@ toks AS (
          AND n.i BETWEEN t.i - 3 AND t.i - 1) THEN -1 ELSE 1 END AS v
   FROM toks t JOIN lexicon l ON l.term = t.term AND l.kind = 'valence'
 ), sums AS (
-  SELECT m.msg_id, coalesce(sum(v), 0) AS s FROM msgs m LEFT JOIN val USING (msg_id) GROUP BY m.msg_id
+  SELECT m.msg_id, round(coalesce(sum(v), 0), 9) AS s FROM msgs m LEFT JOIN val USING (msg_id) GROUP BY m.msg_id
 ), scored AS (
   SELECT msg_id, CASE WHEN s = 0 THEN 0.0 ELSE s / sqrt(s * s + 15) END AS compound FROM sums
 )

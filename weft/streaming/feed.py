@@ -9,11 +9,9 @@ output always filter ``batch_id < N``, so a replay never sees its own
 earlier attempt.
 
 "The delivery with the smallest seq" per message id is kept in the state
-store by an update-mode aggregation (``first_by_key``) for the messages
-table and the search index: each batch touches only its own keys. Window
-counts and the bounded capture jobs (first n messages, cumulative rounds)
-keep the ids they have seen in the batch folders and anti-join each batch
-against them: exact, but each batch reads that registry.
+store by an update-mode aggregation (``first_by_key``): each batch
+touches only its own keys. Jobs on arrival windows also keep the windows of a
+message's deliveries, and count the windows that a batch touches anew.
 """
 
 from __future__ import annotations
@@ -21,11 +19,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weft.functions.text import mentions_keyword, strip_non_ascii, topic_tag
+from weft.functions.text import mentions_keyword, strip_non_ascii, tags, topic_tag
 from weft.operators import messages as ms
 
 FEED_SCHEMA = "seq bigint, received_at timestamp, payload string"
@@ -55,7 +53,9 @@ def read_feed_stream(spark: SparkSession, path: str,
 
     ``fmt="kafka"`` subscribes to a topic (``options`` carry the servers and
     topic); the record value is the payload, the partition and offset give
-    ``seq`` and the record time ``received_at``. Otherwise ``path`` is a
+    ``seq`` and the record time ``received_at``. Across partitions that ``seq``
+    does not follow the order of arrival: to find first deliveries on a topic of
+    several partitions, use ``first_across_partitions``. Otherwise ``path`` is a
     Parquet folder, or a single Parquet file streamed from its folder.
     """
     if fmt == "kafka":
@@ -294,50 +294,155 @@ def read_index(spark: SparkSession, out: str) -> DataFrame:
     return best.select("msg_id", "d.tweet", "d.sentiment", "d.hash_tag")
 
 
+def first_in_windows(rows: DataFrame, every: str, fields: list[str]) -> DataFrame:
+    """Streaming: ``first_by_key`` per msg_id, with the arrival windows of all its deliveries.
+
+    ``rows`` has ``msg_id, seq, received_at`` and ``fields``. The windows tell
+    which counts change when a smaller seq turns up in another window.
+    """
+    start = F.window("received_at", every)["start"]
+    agg = rows.withColumn("start", start).groupBy("msg_id").agg(
+        F.min(F.struct("seq", "start", *fields)).alias("first"), F.collect_set("start").alias("starts"))
+    return agg.select("msg_id", "first", "starts")
+
+
+def write_windows(batch: DataFrame, batch_id: int, out: str, every: str, fields: str,
+                  summarise: Callable[[DataFrame], DataFrame]) -> None:
+    """Log a batch of ``first_in_windows`` and write anew the results of the windows it touches.
+
+    The log has a row for every window of a changed message; the one with the
+    smallest seq tells whether the message counts there. ``summarise`` turns
+    the counting messages (``window_start`` and ``fields``) into result rows.
+    The log is sorted by window, so Parquet skips the rows of windows that the
+    batch does not touch. A touched window without results gets one row of
+    nulls, which stands for its earlier results.
+    """
+    spark = batch.sparkSession
+    names = [f.split()[0] for f in fields.split(", ")]
+    logged = batch.select("msg_id", "first", F.explode("starts").alias("window_start")).select(
+        "window_start", "msg_id", "first.seq", (F.col("first.start") == F.col("window_start")).alias("counts"),
+        *[F.col(f"first.{n}").alias(n) for n in names])
+    write_batch(logged.sortWithinPartitions("window_start"), out + "/log", batch_id)
+    own = spark.read.parquet(f"{out}/log/batch_id={batch_id}").select("window_start")
+    low, high = own.agg(F.min("window_start"), F.max("window_start")).first()
+    if low is None:
+        return
+    log = read_batches(spark, out + "/log", f"window_start timestamp, msg_id bigint, seq bigint, counts boolean, {fields}",
+                       before=batch_id + 1).where(F.col("window_start").between(low, high))
+    touched = own.distinct()
+    latest = (log.join(touched, "window_start", "left_semi").groupBy("window_start", "msg_id")
+              .agg(F.min(F.struct("seq", "counts", *names)).alias("m")).where("m.counts"))
+    results = summarise(latest.select("window_start", *[F.col(f"m.{n}").alias(n) for n in names]))
+    write_batch(touched.join(results, "window_start", "left")
+                .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {every}")),
+                out + "/results", batch_id)
+
+
+def read_windows(spark: SparkSession, out: str, fields: str) -> DataFrame:
+    """``window_start, window_end`` and ``fields`` of each window, as its latest batch wrote them."""
+    names = [f.split()[0] for f in fields.split(", ")]
+    schema = f"window_start timestamp, window_end timestamp, {fields}"
+    if not path_exists(spark, out + "/results"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema + ", batch_id bigint").parquet(out + "/results")
+    latest = rows.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return (rows.join(latest, ["window_start", "batch_id"], "left_semi").where(F.col(names[-1]).isNotNull())
+            .select("window_start", "window_end", *names))
+
+
+WINDOW_COUNTS = "sentiment string, n_messages bigint"
+
+
 def window_counts(stream: DataFrame, lexicon: DataFrame, out: str, checkpoint: str,
                   trigger: dict | None = None, every: str = "20 seconds") -> StreamingQuery:
     """Messages per sentiment in ``every``-long arrival windows.
 
-    Each batch picks its messages' smallest-seq deliveries and compares them
-    with the rows chosen by earlier batches (``out/chosen``): a new id adds
-    +1 to its (window, sentiment); an id that now has a smaller seq adds -1
-    at its previous row and +1 at the new one; others add nothing. The
-    weighted counts go to ``out/counts/batch_id=N``; current counts are the
-    sums over all batches, so late rows update their window whenever they
-    arrive and nothing is dropped as late.
+    The state store keeps each message's delivery with the smallest seq; each
+    batch scores the messages that changed and counts the windows they touch
+    anew. Nothing is dropped as late.
     """
-    spark = stream.sparkSession
-    chosen_schema = "msg_id bigint, seq bigint, received_at timestamp, sentiment string"
+    usable = ms.parse_deliveries(stream).where(F.col("reason").isNull())
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        msgs = ms.first_deliveries(ms.parse_deliveries(batch))
-        scored = ms.sentiment(msgs.select("msg_id", "seq", "received_at", "text"), lexicon) \
-            .select("msg_id", "seq", "received_at", "sentiment")
-        before = read_batches(spark, out + "/chosen", chosen_schema, before=batch_id) \
-            .groupBy("msg_id").agg(F.min(F.struct("seq", "received_at", "sentiment")).alias("p"))
-        cmp = scored.join(before, "msg_id", "left") \
-            .where(F.col("p").isNull() | (F.col("seq") < F.col("p.seq"))).persist()
-        write_batch(cmp.select("msg_id", "seq", "received_at", "sentiment"), out + "/chosen", batch_id)
-        adds = cmp.select("received_at", "sentiment", F.lit(1).alias("w")).unionByName(
-            cmp.where(F.col("p").isNotNull()).select(
-                F.col("p.received_at").alias("received_at"), F.col("p.sentiment").alias("sentiment"),
-                F.lit(-1).alias("w")))
-        counts = (adds.groupBy(F.window("received_at", every).alias("win"), "sentiment")
-                  .agg(F.sum("w").cast("bigint").alias("n_messages"))
-                  .select(F.col("win.start").alias("window_start"), F.col("win.end").alias("window_end"),
-                          "sentiment", "n_messages"))
-        write_batch(counts, out + "/counts", batch_id)
-        cmp.unpersist()
-
-    return start(stream, body, checkpoint, trigger, "sentiment_window_counts")
+        scored = ms.sentiment(batch.select("msg_id", "first.text", "first", "starts"), lexicon)
+        first = F.struct("first.seq", "first.start", "sentiment").alias("first")
+        write_windows(scored.select("msg_id", first, "starts"), batch_id, out, every, "sentiment string",
+                      lambda rows: rows.groupBy("window_start", "sentiment")
+                      .agg(F.count(F.lit(1)).alias("n_messages")))
+
+    return start_updates(first_in_windows(usable, every, ["text"]), body, checkpoint, trigger,
+                         "sentiment_window_counts")
 
 
 def read_window_counts(spark: SparkSession, out: str) -> DataFrame:
-    deltas = read_batches(spark, out + "/counts", "window_start timestamp, window_end timestamp, "
-                                                  "sentiment string, n_messages bigint")
-    return (deltas.groupBy("window_start", "window_end", "sentiment")
-            .agg(F.sum("n_messages").cast("bigint").alias("n_messages"))
-            .where(F.col("n_messages") != 0))
+    return read_windows(spark, out, WINDOW_COUNTS)
+
+
+TRENDS = "position int, tag string, n_messages bigint"
+
+
+def trending_tags(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                  every: str = "5 minutes", k: int = 10) -> StreamingQuery:
+    """The ``k`` hashtags and mentions that most messages of an arrival window use; ties by tag."""
+    usable = ms.parse_deliveries(stream).where(F.col("reason").isNull()).withColumn("tags", tags(F.col("text")))
+    order = Window.partitionBy("window_start").orderBy(F.desc("n_messages"), "tag")
+
+    def top(rows: DataFrame) -> DataFrame:
+        counts = (rows.select("window_start", F.explode("tags").alias("tag")).groupBy("window_start", "tag")
+                  .agg(F.count(F.lit(1)).alias("n_messages")))
+        return counts.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        write_windows(batch, batch_id, out, every, "tags array<string>", top)
+
+    return start_updates(first_in_windows(usable, every, ["tags"]), body, checkpoint, trigger, "trending_tags")
+
+
+def read_trends(spark: SparkSession, out: str) -> DataFrame:
+    return read_windows(spark, out, TRENDS)
+
+
+TOPIC_SCHEMA = "partition int, record_offset bigint, record_time timestamp, value string"
+
+
+def read_topic_stream(spark: SparkSession, path: str | None = None, options: dict | None = None) -> DataFrame:
+    """Topic records as ``(partition, record_offset, record_time, value)``.
+
+    From a Parquet folder at ``path``, or without one from Kafka (``options``
+    carry the servers and topic).
+    """
+    if path:
+        return spark.readStream.schema(TOPIC_SCHEMA).options(**(options or {})).parquet(path)
+    raw = spark.readStream.format("kafka").options(**(options or {})).load()
+    return raw.select("partition", F.col("offset").alias("record_offset"),
+                      F.col("timestamp").alias("record_time"), F.col("value").cast("string").alias("value"))
+
+
+TOPIC_FIELDS = ["record_time", "partition", "record_offset", "text"]
+
+
+def first_across_partitions(topic: DataFrame, out: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Each message's first delivery over all partitions of a topic.
+
+    Offsets order the records of one partition only, so the earliest record
+    time decides, then the smaller partition and offset. The state store holds
+    the first delivery per message; the order of reading does not matter.
+    """
+    feed = topic.select("partition", "record_offset", F.col("record_time").alias("received_at"),
+                        F.col("value").alias("payload"), F.col("record_offset").alias("seq"))
+    usable = ms.parse_deliveries(feed, ["partition", "record_offset"]).where(F.col("reason").isNull())
+    firsts = usable.withColumnRenamed("received_at", "record_time").groupBy("msg_id").agg(
+        F.min(F.struct(*TOPIC_FIELDS)).alias("first")).select("msg_id", "first.*")
+    return start_updates(firsts, lambda batch, batch_id: write_batch(batch, out + "/firsts", batch_id),
+                         checkpoint, trigger, "first_across_partitions")
+
+
+def read_topic_firsts(spark: SparkSession, out: str) -> DataFrame:
+    log = read_batches(spark, out + "/firsts", "msg_id bigint, partition int, record_offset bigint, "
+                                               "record_time timestamp, text string")
+    best = log.groupBy("msg_id").agg(F.min(F.struct(*TOPIC_FIELDS)).alias("m"))
+    return best.select("msg_id", "m.partition", "m.record_offset", "m.record_time", "m.text")
 
 
 FIRSTS_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string, matches boolean"

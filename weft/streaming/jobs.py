@@ -64,6 +64,13 @@ def sentiment_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.read_window_counts(spark, out)
 
 
+def trending_tags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k hashtags and mentions used by the most messages in each five-minute arrival window."""
+    out = run_dir(spark, "trending_tags")
+    feed.run_query(feed.trending_tags(_stream(spark, base_dir), out, out + "/_checkpoint", k=k))
+    return feed.read_trends(spark, out)
+
+
 def _first(spark: SparkSession, base_dir: str, n: int, keywords: tuple[str, ...],
            out: str, max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
     q, done = feed.capture_first(_stream(spark, base_dir, max_files_per_trigger), list(keywords), n,
@@ -186,3 +193,16 @@ SELECT to_timestamp(floor(epoch(received_at) / 20) * 20) AS window_start,
        count(*)::BIGINT AS n_messages
 FROM msgs JOIN scored USING (msg_id) GROUP BY ALL
 """
+
+TRENDING_TAGS_SQL = _msgs_sql().rstrip() + """,
+used AS (
+  SELECT DISTINCT msg_id, time_bucket(INTERVAL 5 MINUTE, received_at) AS window_start,
+         unnest(regexp_extract_all(lower(text), '[#@][a-z0-9_]+')) AS tag FROM msgs
+), ranked AS (
+  SELECT window_start, tag, count(*)::BIGINT AS n_messages,
+         row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, tag)::INT AS position
+  FROM used GROUP BY window_start, tag
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, position, tag, n_messages
+FROM ranked WHERE position <= 10
+"""
