@@ -26,6 +26,16 @@ def test_disjoint_vocabularies_give_three_clusters(spark):
     assert [labels[0], labels[1], labels[2]] == [0, 1, 2]
 
 
+def test_vectors_hold_the_weights_of_every_term(spark):
+    rows = [(1, ["sun", "rain", "sun"]), (2, []), (3, ["rain"])]
+    found = ml.tfidf_vectors(spark.createDataFrame(rows, "msg_id bigint, terms array<string>"))
+    got = {r.msg_id: r.features.toArray() for r in found.collect()}
+    rain, sun = np.log(4 / 3) + 1, 2 * (np.log(4 / 2) + 1)
+    assert np.allclose(got[1], np.array([rain, sun]) / np.hypot(rain, sun))
+    assert np.allclose(got[2], [0, 0])
+    assert np.allclose(got[3], [1, 0])
+
+
 def test_svd_matches_numpy(spark):
     rng = np.random.default_rng(5)
     a = rng.random((40, 6)) * (rng.random((40, 6)) > 0.4)

@@ -4,13 +4,14 @@ k-means and the truncated SVD projection, all on Spark ML / MLlib."""
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from weft.operators.ordering import number_rows
+from weft.session import run_dir, write_table
 
 INT_MAX = 2**31 - 1
 
@@ -102,21 +103,37 @@ def rmse(pred: DataFrame) -> DataFrame:
     return pred.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"))
 
 
-def tfidf_vectors(terms: DataFrame, input_col: str = "terms") -> DataFrame:
-    """Adds ``features``: smoothed, L2-normalised TF-IDF as sparse vectors.
+VECTORS = StructType([StructField("msg_id", LongType()), StructField("features", VectorUDT())])
 
-    ``CountVectorizer`` keeps every distinct term (the size limit is the
-    largest int, so nothing is cut),
-    ``IDF`` gives ``ln((1 + N) / (1 + df))`` with N counting empty documents,
-    the ``+ 1`` is applied as an element-wise product, and ``Normalizer``
-    divides by the L2 norm. A message without terms is the zero vector.
+
+def tfidf_vectors(terms: DataFrame, path: str | None = None) -> DataFrame:
+    """``(msg_id, features)``: smoothed, L2-normalised TF-IDF as sparse vectors, written under ``path``.
+
+    ``terms`` has ``msg_id`` and its ``terms``, repeats included. A term's
+    weight is its count times ``ln((1 + N) / (1 + df)) + 1``, with N counting
+    messages without terms too; those are the zero vector. Terms are numbered
+    and weighted by joins, so the vocabulary stays a table and never passes
+    through Spark's driver.
     """
-    cv = CountVectorizer(inputCol=input_col, outputCol="_tf", vocabSize=INT_MAX, minDF=1.0)
-    tf = cv.fit(terms).transform(terms)
-    idf_model = IDF(inputCol="_tf", outputCol="_idf_unused").fit(tf)
-    plus_one = Vectors.dense([x + 1.0 for x in idf_model.idf.toArray()])
-    weighted = ElementwiseProduct(scalingVec=plus_one, inputCol="_tf", outputCol="_w").transform(tf)
-    return Normalizer(p=2.0, inputCol="_w", outputCol="features").transform(weighted).drop("_tf", "_w")
+    spark = terms.sparkSession
+    path = path or run_dir(spark, "tfidf_vectors")
+    counts = write_table(terms.select("msg_id", F.explode_outer("terms").alias("term"))
+                         .groupBy("msg_id", "term").agg(F.count(F.lit(1)).alias("n")), f"{path}-counts")
+    vocabulary = number_rows(counts.where(F.col("term").isNotNull()).groupBy("term")
+                             .agg(F.count(F.lit(1)).alias("df")), ["term"], "place")
+    n_docs = terms.agg(F.count(F.lit(1))).scalar()
+    weight = F.col("n") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0)
+    cell = F.struct((F.col("place") - 1).cast("int").alias("at"), weight.alias("w"))
+    rows = (counts.join(vocabulary, "term", "left").groupBy("msg_id")
+            .agg(F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), cell))).alias("cells")))
+    norm = F.sqrt(F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["w"] * c["w"]))
+    # The stored form of a sparse vector; read back below as the vectors that the fits expect.
+    features = F.struct(F.lit(0).cast("tinyint").alias("type"),
+                        F.lit(vocabulary.count()).cast("int").alias("size"),
+                        F.col("cells.at").alias("indices"),
+                        F.transform("cells", lambda c: c["w"] / F.col("norm")).alias("values"))
+    write_table(rows.withColumn("norm", norm).select("msg_id", features.alias("features")), path)
+    return spark.read.schema(VECTORS).parquet(path)
 
 
 def kmeans_labels(vectors: DataFrame, k: int = 3, max_iter: int = 100, seed: int = 1) -> DataFrame:

@@ -18,19 +18,21 @@ from pyspark.sql import functions as F
 from weft.session import run_dir, write_table
 
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# The optimizer puts the size of rows that come from no file near the largest long.
+UNKNOWN_BYTES = 1 << 50
 
 
 def partitions_for(df: DataFrame) -> int:
     """Range partitions for ``df``: at least the session's shuffle partitions,
     and enough that each holds about ``TARGET_PARTITION_BYTES`` by the
-    optimizer's size estimate."""
+    optimizer's size estimate, if it has one."""
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         size = 0
-    return max(base, -(-size // TARGET_PARTITION_BYTES))
+    return base if size >= UNKNOWN_BYTES else max(base, -(-size // TARGET_PARTITION_BYTES))
 
 
 def number_rows(df: DataFrame, order_cols: list[str], name: str = "row_number",

@@ -27,15 +27,14 @@ def term_arrays(msgs: DataFrame, lexicon: DataFrame) -> DataFrame:
 def vectors_for(msgs: DataFrame, lexicon: DataFrame, out: str) -> DataFrame:
     """TF-IDF vectors of ``msgs`` written under ``out`` and cached for the
     iterative fits that read them many times. The term arrays are written
-    first, so the vocabulary and IDF fits do not re-parse the messages."""
+    first, so counting the vocabulary does not parse the messages again."""
     return vectors_from_terms(write_table(term_arrays(msgs, lexicon), out + "/terms"), out)
 
 
 def vectors_from_terms(terms: DataFrame, out: str) -> DataFrame:
     """TF-IDF vectors of written ``(msg_id, terms)`` rows, written under
     ``out`` and cached for the iterative fits."""
-    vec = ml.tfidf_vectors(terms).select("msg_id", "features")
-    return write_table(vec, out + "/vectors").persist()
+    return ml.tfidf_vectors(terms, out + "/vectors").persist()
 
 
 def cluster_and_project(vectors: DataFrame, out: str, k: int = DEFAULT_K) -> DataFrame:
