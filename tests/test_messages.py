@@ -8,6 +8,7 @@ import json
 import math
 
 from helpers import write_tables
+from weft.operators import messages as ms
 from weft.plans import messages
 
 FEED = "seq bigint, received_at timestamp, payload string"
@@ -129,3 +130,11 @@ def test_search_documents_survive_parsing(spark, tmp_path):
     lines = next(t for t in (open(f).read().splitlines() for f in files) if t and "made_up_index" in t[0])
     assert json.loads(lines[0]) == {"index": {"_index": "made_up_index", "_id": "5"}}
     assert json.loads(lines[1]) == want and len(lines) == 2
+
+
+def test_an_object_with_a_repeated_key_is_read(spark):
+    # Made up for this test.
+    payload = '{"data": {"id": "5", "text": "old", "text": "new"}, "data2": 1, "data2": 2}'
+    feed = spark.createDataFrame([(1, None, payload)], "seq bigint, received_at timestamp, payload string")
+    row = ms.parse_deliveries(feed).first()
+    assert (row.reason, row.msg_id, row.text) == (None, 5, "new")

@@ -29,8 +29,10 @@ def parse_deliveries(feed: DataFrame, extra: list[str] | None = None) -> DataFra
     ``reason`` is the first failing check: ``blank``, ``bad_json`` (not a
     JSON object), ``no_id`` (data.id missing, not a string or not digits),
     ``no_text`` (data.text missing, null or not a string); null when the
-    record carries a usable message.
+    record carries a usable message. Of a key that an object repeats, the last
+    value counts; the session is set to read such objects.
     """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parse sits in a generator (one value per row) so that filters on
     # the derived fields cannot be pushed below it and re-parse the payload.
     # The parser ignores what follows a value; in brackets, the payload must be
