@@ -73,7 +73,7 @@ def family_marks(shingles: np.ndarray, marks: int = MARKS) -> np.ndarray:
     share a run.
     """
     low = shingles[:marks]
-    if len(low) < 5:  # so small a set has no similar set but its equals
+    if len(low) < 4:  # so small a set has no similar set but its equals
         return np.empty(0, np.int64)
     if len(shingles) <= marks:
         low = np.concatenate((low, low[:2]))
