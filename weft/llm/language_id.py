@@ -20,7 +20,7 @@ from weft.llm.batches import keyed_text, slices
 from weft.sources.tables import read_table
 
 BUCKETS = 2048
-#: Texts per language that the centroids are fitted on, chosen by a hash of their id.
+#: Texts per language that the centroids are fitted on, drawn at random.
 SAMPLE = 800
 CENTROIDS = 4
 UNKNOWN = "und"
@@ -97,8 +97,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     idf = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1).astype(np.float32)
 
     sizes = known.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(1 << 30)) / float(1 << 30)
-    drawn = (known.select(F.col(lang_col).alias("lang"), draw.alias("draw"),
+    # Drawn by row: ids may repeat or be missing, and their rows would all be drawn together.
+    drawn = (known.select(F.col(lang_col).alias("lang"), F.rand(1).alias("draw"),
                           F.col(text_col).cast("binary").alias("content"))
              .join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < sample)
              .select("lang", "content"))
