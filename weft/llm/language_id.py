@@ -2,8 +2,9 @@
 
 A text is a TF-IDF vector of hashed letter n-grams, normalised to length one.
 Each language has a few centroids, found by spherical k-means, so that prose,
-lists and shouting need not share one. The best cosine decides; a text too far
-from every centroid is rejected.
+lists and shouting need not share one. The best cosine decides. Short texts lie
+farther out than long ones, so a text is rejected when its cosine is below what
+nearly all texts of that language and of similar length reach.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ BUCKETS = 2048
 #: Texts per language that the centroids are fitted on, drawn at random.
 SAMPLE = 800
 CENTROIDS = 4
+#: Lengths are told apart by the binary digits of their number of n-grams.
+LENGTHS = 32
+#: Texts of similar length that a bound is taken from, where a language has so many.
+EXAMPLES = 100
 UNKNOWN = "und"
 # ASCII letters in lower case; all other ASCII becomes a space; other bytes stay.
 _LETTERS = bytes(b | 0x20 if chr(b).isalpha() and b < 128 else b if b > 127 else 0x20 for b in range(256))
@@ -30,7 +35,7 @@ _LETTERS = bytes(b | 0x20 if chr(b).isalpha() and b < 128 else b if b > 127 else
 
 @dataclass
 class LanguageModel:
-    """``centroids[i]`` belongs to ``languages[i]`` and rejects cosines below ``nearest[i]``."""
+    """``centroids[i]`` belongs to ``languages[i]``; ``nearest[i, length]`` is the least cosine it accepts."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -72,6 +77,33 @@ def cluster_centroids(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarr
     return centroids
 
 
+def length_classes(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.frexp(counts.sum(1))[1], LENGTHS - 1)
+
+
+def least_cosines(whole: np.ndarray, others: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each length class, a cosine that 99 in 100 texts of a language exceed.
+
+    ``whole`` are the vectors of its texts. ``others`` has one row of vectors
+    per text, of the text and its beginning, with their ``lengths``. Each half
+    of the texts is held against centroids of the other half, as new texts are.
+    A bound never exceeds that of longer texts, and texts shorter than all
+    examples have none.
+    """
+    least = np.zeros(LENGTHS)
+    if len(whole) < 2:
+        return least
+    cosines = np.empty(lengths.shape)
+    for half in (0, 1):
+        cosines[half::2] = (others[half::2] @ cluster_centroids(whole[1 - half::2], CENTROIDS).T).max(2)
+    for length in range(lengths.min(), LENGTHS):
+        apart = np.abs(lengths - length)
+        # The nearest lengths that together have enough examples.
+        reach = np.sort(apart, axis=None)[min(EXAMPLES, apart.size) - 1]
+        least[length] = 0.9 * np.quantile(cosines[apart <= reach], 0.01)
+    return np.minimum.accumulate(least[::-1])[::-1]
+
+
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", sample: int = SAMPLE) -> LanguageModel:
     """Learn from the rows with a language and a text.
@@ -105,23 +137,29 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts = np.stack([ngram_counts(x.as_py()) for x in batch["content"]])
-            rows = _vectors(counts, idf).astype(np.float32)
+            texts = [x.as_py() for x in batch["content"]]
+            # Beginnings of 16 bytes to 8 KB show how near short texts come.
+            parts = [(x, x[:16 << i % 10]) for i, x in enumerate(texts)]
+            counts = np.stack([ngram_counts(x) for pair in parts for x in pair])
+            rows = _vectors(counts, idf).astype(np.float32).reshape(len(texts), -1)
+            lengths = length_classes(counts).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"], pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "vector"])
-
-    by_language: dict[str, list[np.ndarray]] = {}
-    for lang, vector in drawn.mapInArrow(vectors, "lang string, vector binary").collect():
-        by_language.setdefault(lang, []).append(np.frombuffer(vector, np.float32))
-    centroids, languages, nearest = [np.zeros((0, BUCKETS), np.float32)], [], []
+                [batch["lang"], pa.array([r.tobytes() for r in rows], pa.binary()),
+                 pa.array(lengths.tolist(), pa.list_(pa.int32()))], ["lang", "vectors", "lengths"])
+
+    by_language: dict[str, list[tuple[bytes, list[int]]]] = {}
+    for lang, pair, lengths in drawn.mapInArrow(
+            vectors, "lang string, vectors binary, lengths array<int>").collect():
+        by_language.setdefault(lang, []).append((bytes(pair), lengths))
+    centroids, languages, nearest = [np.zeros((0, BUCKETS), np.float32)], [], [np.zeros((0, LENGTHS))]
     for lang in sorted(by_language):
-        own = np.stack(sorted(by_language[lang], key=lambda v: v.tobytes()))
-        found = cluster_centroids(own, CENTROIDS)
+        pairs, lengths = zip(*sorted(by_language[lang]))
+        both = np.stack([np.frombuffer(p, np.float32).reshape(2, BUCKETS) for p in pairs])
+        found = cluster_centroids(both[:, 0], CENTROIDS)
         centroids.append(found)
         languages += [lang] * len(found)
-        # A few words lie far out too: only a fifth of what 99 in 100 texts reach is foreign.
-        nearest += [0.2 * float(np.quantile((own @ found.T).max(1), 0.01))] * len(found)
-    return LanguageModel(idf, np.vstack(centroids), languages, np.array(nearest))
+        nearest += [least_cosines(both[:, 0], both, np.array(lengths))] * len(found)
+    return LanguageModel(idf, np.vstack(centroids), languages, np.vstack(nearest))
 
 
 PREDICTED = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
@@ -145,11 +183,12 @@ def identified_languages(docs: DataFrame, model: LanguageModel, id_col: str = "d
             lettered = np.array([bool(known.languages) and has_letter(x) for x in contents])
             cosines = np.zeros((len(contents), max(1, len(known.languages))))
             if known.languages:
-                cosines = _vectors(np.stack([ngram_counts(x) for x in contents]),
-                                   known.idf).astype(np.float32) @ known.centroids.T
+                counts = np.stack([ngram_counts(x) for x in contents])
+                cosines = _vectors(counts, known.idf).astype(np.float32) @ known.centroids.T
+                lengths = length_classes(counts)
             best = cosines.argmax(1)
             score = np.where(lettered, np.clip(cosines.max(1), 0, 1), 0).astype(float)
-            far = [not ok or score[i] < known.nearest[best[i]] for i, ok in enumerate(lettered)]
+            far = [not ok or score[i] < known.nearest[best[i], lengths[i]] for i, ok in enumerate(lettered)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"],
                  pa.array([known.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], pa.string()),
