@@ -6,7 +6,7 @@ stage but the last returns the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.batches import stored
@@ -18,32 +18,53 @@ from weft.llm.similar_documents import similar_documents
 from weft.sources.tables import read_table
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` less the ids that no row of ``decisions`` (``doc_id, keep``) keeps.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, written with a unique ``row_key``: ids may repeat or be missing."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus/keyed")
 
-    Rows that share an id, or have none, share one fate. What goes is written
-    first: it is the small side, so Spark can plan the join by its real size.
+
+def _without(keyed: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents less the rows whose ``row_key`` is in ``gone``.
+
+    What goes is written first: it is the small side, so Spark can plan the
+    join by its real size.
+    """
+    return keyed.join(stored(gone.select("row_key"), "corpus/gone"), "row_key", "left_anti").drop("row_key")
+
+
+def _one_of_each(keyed: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """One row of each group; ``groups`` has ``row_key, group``.
+
+    ``chosen`` aggregates a group's rows to a struct that ends in the
+    ``row_key`` of the row that stays.
     """
-    gone = stored(decisions.groupBy(F.col("doc_id").alias("gone")).agg(F.max("keep").alias("keep"))
-                  .where("not keep").select("gone"), "corpus/gone")
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    groups = stored(groups, "corpus/groups")
+    stay = (groups.join(keyed.select("row_key", "doc_id"), "row_key")
+            .groupBy("group").agg(chosen.alias("chosen")).select("chosen.row_key"))
+    return _without(keyed, groups.join(stay, "row_key", "left_anti"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones cover; text without letters goes."""
-    found = identified_languages(docs, fit_languages(docs))
-    return _without(docs, found.select("doc_id", (~F.col("rejected")).alias("keep")))
+    keyed = _keyed(docs)
+    found = identified_languages(keyed, fit_languages(keyed), "row_key")
+    return _without(keyed, found.where("rejected").withColumnRenamed("doc_id", "row_key"))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).withColumnRenamed("kept", "keep"))
+    """One document of each group of equal texts, that with the largest id."""
+    keyed = _keyed(docs)
+    copies = exact_duplicates(keyed, "row_key").where("group_size > 1")
+    return _one_of_each(keyed, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")),
+                        F.max(F.struct("doc_id", "row_key")))
 
 
 def keep_dissimilar_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, the first, of each group of near duplicates."""
-    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return _without(docs, similar_documents(docs).withColumn("keep", first))
+    """One document of each group of near duplicates, that with the smallest id."""
+    keyed = _keyed(docs)
+    found = similar_documents(keyed, "row_key")
+    return _one_of_each(keyed, found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")),
+                        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
