@@ -11,7 +11,7 @@ _BYTE = np.random.default_rng(7).integers(1, 2**64 - 1, 256, np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def power(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n - 1) modulo 2**64; kept, and doubled as texts get longer."""
     held = _powers.get(base)
     if held is None or len(held) < n:
@@ -30,16 +30,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Polynomial sums of all prefixes of a byte array, from which any span's hash follows."""
     sums = np.zeros(len(data) + 1, U)
-    np.cumsum(_BYTE[data] * _power(BASE, len(data)), out=sums[1:])
+    np.cumsum(_BYTE[data] * power(BASE, len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Equal spans have equal hashes, wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _power(_UNBASE, len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * power(_UNBASE, len(sums))[starts])
 
 
 def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
     """The rolling hash of every window of ``width`` bytes."""
     n = len(sums) - width
-    return mix((sums[width:] - sums[:n]) * _power(_UNBASE, n)) if n > 0 else np.empty(0, U)
+    return mix((sums[width:] - sums[:n]) * power(_UNBASE, n)) if n > 0 else np.empty(0, U)
