@@ -26,7 +26,7 @@ from weft.sources.tables import read_table
 
 #: Words of a block, and of a shard that is not longer for its last document.
 BLOCK = 16
-SHARD = 1 << 24
+SHARD = 1 << 18
 #: A source stands at most so often in the mix.
 MOST_COPIES = 3
 NUMBERED_ROWS = 1_000_000
