@@ -48,3 +48,15 @@ def keyed_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``(doc_id, content)``: the id and the UTF-8 bytes of the text, null texts as empty."""
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("content"))
+
+
+def row_keyed(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with a bigint ``row_key`` that is unique and never null.
+
+    It is the id where ids are so. If any is missing or repeated, the rows are
+    written once with numbers of their own.
+    """
+    ids = docs.select(F.col(id_col).cast("bigint").alias("id"))
+    if ids.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
+        return docs.withColumn("row_key", F.col(id_col).cast("bigint"))
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "row_keyed")

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
 
 # Splits text into the units within which bytes are merged.
 UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The unit pattern backtracks over white space, so gaps of this length are cut out before it.
+LONG_GAP = 100_000
+_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_GAP)
+
 
 def _byte_of_char() -> dict[str, int]:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves, others from U+0100 on."""
@@ -28,14 +34,24 @@ class ByteBpe:
                  if token not in special}
         self.coder = tiktoken.Encoding("byte-bpe", pat_str=UNITS, mergeable_ranks=ranks,
                                        special_tokens=special)
-        self.special = set(special)
+        self.special = tuple(special)
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.bytes_of |= {i: token.encode() for token, i in special.items()}
 
     def encode(self, content: bytes) -> bytes:
         """Little-endian 32-bit ids of a UTF-8 text; strings of special tokens become those tokens."""
-        ids = self.coder.encode_to_numpy(content.decode("utf-8", "replace"),
-                                         allowed_special=self.special, disallowed_special=())
+        text, found, start = content.decode("utf-8", "replace"), [], 0
+        for gap in _GAP.finditer(text) if len(text) >= LONG_GAP else ():
+            end = gap.end()
+            if end < len(text) and not text.startswith(self.special, end):
+                end -= 1  # its last character belongs to the next unit
+            found += [self._ids(text[start:gap.start()]),
+                      np.array(self.coder._encode_single_piece(text[gap.start():end]), "<u4").tobytes()]
+            start = end
+        return b"".join([*found, self._ids(text[start:])])
+
+    def _ids(self, text: str) -> bytes:
+        ids = self.coder.encode_to_numpy(text, allowed_special=set(self.special), disallowed_special=())
         return ids.astype("<u4", copy=False).tobytes()
 
     def decode(self, ids) -> bytes:

@@ -2,7 +2,8 @@
 
 A rolling hash cuts texts at places that depend on their content alone, so a
 passage that stands in many documents falls into the same chunks in each of
-them, and a worker encodes such a chunk once. Bytes next to a cut may merge
+them. A worker process keeps the ids of the chunks it met last, over all of its
+tasks, and takes them from there. Bytes next to a cut may merge
 differently in the whole text. So a chunk keeps the ids of its core, between
 its first and its last *agreed* place: a space before a word, where the chunk
 alone and the whole text must both begin a new token. What lies between the
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from weft.sources.tables import read_table
 WINDOW = 32
 #: A cut falls after about every 2**CUT_BITS-th byte.
 CUT_BITS = 10
-#: Bytes of chunk text whose ids a worker keeps.
+#: Bytes of chunk text whose ids a worker process keeps; the chunk unused for longest goes first.
 REUSED_BYTES = 8 << 20
+#: Bytes of a text that are hashed at a time.
+SLICE = 1 << 20
 # A space before a word; any ASCII character but white space may follow, or a letter of two bytes
 # (from U+00C0 on, where no white space is).
 _AGREED = re.compile(rb" (?=[!-~\xc3-\xdf])")
@@ -39,12 +43,16 @@ ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 DECODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("text", pa.string())])
 
 
+def _cuts(data: np.ndarray) -> Iterator[int]:
+    for at in range(0, len(data), SLICE):
+        hashes = window_hashes(prefix_sums(data[at:at + SLICE + WINDOW - 1]), WINDOW)
+        yield from (np.flatnonzero(hashes >> U(64 - CUT_BITS) == 0) + at + WINDOW).tolist()
+
+
 def chunks(content: bytes) -> Iterator[bytes]:
     """Content-defined chunks; a cut never falls inside a character."""
-    data = np.frombuffer(content, np.uint8)
-    cuts = np.flatnonzero(window_hashes(prefix_sums(data), WINDOW) >> U(64 - CUT_BITS) == 0) + WINDOW
     start = 0
-    for cut in cuts.tolist():
+    for cut in _cuts(np.frombuffer(content, np.uint8)):
         while cut < len(content) and content[cut] & 0xC0 == 0x80:
             cut += 1
         if cut > start:
@@ -58,12 +66,15 @@ class ChunkEncoder:
     def __init__(self, coder: ByteBpe) -> None:
         self.coder = coder
         self.known: dict[bytes, tuple[int, int, bytes]] = {}
-        self.held = 0
+        self.held = self.reused = 0  # bytes of chunk text
 
     def core(self, chunk: bytes) -> tuple[int, int, bytes]:
         """First and last agreed place of a chunk, and the ids between; (-1, -1) without one."""
-        found = self.known.get(chunk)
-        if found is None:
+        found = self.known.pop(chunk, None)
+        if found is not None:
+            self.known[chunk] = found
+            self.reused += len(chunk)
+        else:
             first = _AGREED.search(chunk)
             if first is None:
                 return -1, -1, b""
@@ -71,11 +82,12 @@ class ChunkEncoder:
             while not _AGREED.match(chunk, last):
                 last = chunk.rfind(b" ", 0, last)
             found = first.start(), last, self.coder.encode(chunk[first.start():last])
-            if self.held > REUSED_BYTES:
-                self.known.clear()
-                self.held = 0
             self.known[chunk] = found
             self.held += len(chunk)
+            while self.held > REUSED_BYTES:
+                oldest = next(iter(self.known))
+                del self.known[oldest]
+                self.held -= len(oldest)
         return found
 
     def encode(self, content: bytes) -> np.ndarray:
@@ -92,6 +104,12 @@ class ChunkEncoder:
         return np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(definition: str) -> ChunkEncoder:
+    """One encoder per worker process and tokenizer, so that chunks are reused over its tasks."""
+    return ChunkEncoder(loaded(definition))
+
+
 def encoded_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``(doc_id, ids)`` of every row: the ids of its whole text; none for a null or empty text.
@@ -101,7 +119,7 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     definition = shared_definition(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(loaded(definition.value))
+        encoder = shared_encoder(definition.value)
         yield from record_batches(
             ((doc_id, encoder.encode(content.as_py())) for batch in batches
              for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"])), ENCODED,

@@ -2,7 +2,7 @@
 
 Every window of 24 bytes is ranked by its self-information: how many bits its
 byte pairs take under the byte-pair statistics of the whole corpus. A window
-that ranks highest among its neighbours is a feature. Features go, in order,
+that ranks highest in some run of 64 neighbours is a feature. Features go, in order,
 into a chain of Bloom filters, the next one starting when one is full, so a
 fingerprint grows with its text. Two fingerprints are compared by the bits
 their filters have in common, normalised by what chance and a full match give.
@@ -10,22 +10,21 @@ their filters have in common, normalised by what chance and a full match give.
 
 from __future__ import annotations
 
-import hashlib
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.batches import keyed_text, record_batches
+from weft.llm.batches import keyed_text, slices
 from weft.llm.hashing import U, mix
-from weft.sources.tables import read_table
 
 WINDOW = 24
-NEIGHBOURS = 48
+#: Length of a run of neighbouring windows, a power of two.
+RUN = 64
+#: Windows that are ranked at a time, whole runs.
+SLICE = 1 << 20
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
@@ -59,28 +58,39 @@ def _pairs(data: np.ndarray) -> np.ndarray:
 
 
 def improbable_windows(data: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Starts of the windows that rank highest within some run of ``NEIGHBOURS`` windows."""
+    """Starts of the windows that rank highest within some run of ``RUN`` windows.
+
+    Of equal ranks that at the smallest multiple of a power of two wins, so that
+    neighbouring runs of repetitive text agree on one.
+    """
     sums = np.concatenate(([0], np.cumsum(bits[_pairs(data)], dtype=np.int64)))
     rank = sums[WINDOW - 1:] - sums[:len(sums) - WINDOW + 1]
-    # Equal ranks: the leftmost wins.
-    best = rank << 32 | (0xFFFFFFFF - np.arange(len(rank)))
+    at = np.arange(len(rank))
+    best = (rank * RUN + RUN - 1 - at % RUN) << 32 | at
     step = 1
-    while step < NEIGHBOURS and len(best) > step:
+    while step < RUN and len(best) > step:
         best = np.maximum(best[:-step], best[step:])
         step *= 2
-    at = 0xFFFFFFFF - (best & 0xFFFFFFFF)
+    at = best & 0xFFFFFFFF
     return at[np.concatenate(([True], at[1:] != at[:-1]))]
 
 
+def features(data: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Codes of the improbable windows of a text, each once, in order of appearance."""
+    codes = []
+    for start in range(0, max(1, len(data) - WINDOW - RUN + 2), SLICE):
+        part = data[start:start + SLICE + WINDOW + RUN - 2]
+        windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)[improbable_windows(part, bits)]
+        codes.append(mix((windows.astype(U) * _WEIGHTS).sum(1, dtype=U)))
+    found, first = np.unique(np.concatenate(codes), return_index=True)
+    return found[np.argsort(first)]
+
+
 def fingerprint(content: bytes, bits: np.ndarray) -> bytes:
     """The chained filters of a text, one after another; empty for an empty text."""
     if not content:
         return b""
-    data = np.frombuffer(content.ljust(WINDOW, b"\0"), np.uint8)
-    at = improbable_windows(data, bits)
-    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at].astype(U)
-    codes = np.unique(mix((windows * _WEIGHTS).sum(1, dtype=U)), return_index=True)
-    codes = codes[0][np.argsort(codes[1])]  # repeated features once, in order of appearance
+    codes = features(np.frombuffer(content.ljust(WINDOW, b"\0"), np.uint8), bits)
     chain = np.zeros((-(-len(codes) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(codes)) // FILTER_FEATURES
     for k in range(HASHES):
@@ -123,74 +133,27 @@ def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return keyed_text(docs, id_col, text_col).mapInArrow(digest, "doc_id bigint, fingerprint binary")
 
 
-def with_followers(rows: DataFrame, order: str) -> DataFrame:
-    """Rows dealt into ranges of falling ``order``, each range ending with the next one's first row.
+def compared_texts(rows: DataFrame, text_col: str, other_cols: list[str], bits: np.ndarray) -> DataFrame:
+    """``rows`` with fingerprints in place of the texts, and how near the other texts are to the first.
 
-    Adds ``part`` and ``ahead``; a range lies within one task, sorted, and its
-    ``ahead`` row comes last (after the last range, the very first row). Null
-    ids come after all others. Only the ranges' bounds reach the driver.
-    """
-    n = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = rows.withColumn("_at", -F.coalesce(F.col(order).cast("double"), F.lit(float("-inf"))))
-    cuts = keyed.where("_at < double('inf')").approxQuantile("_at", [i / n for i in range(1, n)], 0.2 / n)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    if len(splits) > 2:
-        keyed = Bucketizer(splits=splits, inputCol="_at", outputCol="part").transform(keyed)
-        keyed = keyed.withColumn("part", F.col("part").cast("int"))
-    else:
-        keyed = keyed.withColumn("part", F.lit(0))
-    tops = sorted(tuple(r) for r in keyed.groupBy("part").agg(F.min("_at")).collect())
-    before = {part: tops[i - 1][0] for i, (part, _) in enumerate(tops)}
-    top = F.array(*[F.lit(dict(tops).get(i, float("nan"))) for i in range(len(splits) - 1)])
-    back = F.array(*[F.lit(before.get(i, 0)) for i in range(len(splits) - 1)])
-    own = F.struct(F.col("part"), F.lit(False).alias("ahead"))
-    again = F.struct(F.get(back, F.col("part")).alias("part"), F.lit(True).alias("ahead"))
-    places = F.when(F.col("_at") == F.get(top, F.col("part")), F.array(own, again)).otherwise(F.array(own))
-    return (keyed.withColumn("_place", F.explode(places)).drop("part")
-            .select("*", "_place.part", "_place.ahead").drop("_place")
-            .repartition(n, "part").sortWithinPartitions("part", "ahead", "_at", "content").drop("_at"))
-
-
-EDITED = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
-                    ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
-                    ("near_edited", pa.float64()), ("near_next", pa.float64())])
-
-
-def edit_resistance(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """How fingerprints react to edits: each text against itself half overwritten, and the next text.
-
-    In the edited text the last half of the characters gives way to the first
-    as many (or all) of the next document in order of falling id; the first
-    follows the last. A null text counts as empty. Repeated ids follow each
-    other in order of their texts; a lone document follows itself.
+    ``bits`` are the ``byte_pair_bits`` of the corpus. Each text column holds its
+    fingerprint afterwards, and ``near_c`` the likeness of column ``c`` to
+    ``text_col``, 0 to 1. Null texts count as empty; other columns stay.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(byte_pair_bits(docs, text_col))
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    texts = [text_col, *other_cols]
+    kept = [c for c in rows.columns if c not in texts]
+    near = [f"near_{c}" for c in other_cols]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def texts():
-            for batch in batches:
-                for part, ahead, doc_id, content in zip(*(batch[k].to_pylist() for k in (
-                        "part", "ahead", "doc_id")), batch["content"]):
-                    content = content.as_py()
-                    yield part, ahead, doc_id, content.decode(), fingerprint(content, bits.value)
-
-        def rows():
-            for (part, ahead, doc_id, text, own), (next_part, *_, other, next_own) in itertools.pairwise(texts()):
-                if ahead or part != next_part:
-                    continue
-                half = len(text) // 2
-                edited = (text[:len(text) - half] + other[:half]).encode()
-                print_ = fingerprint(edited, bits.value)
-                yield (doc_id, len(text), hashlib.sha256(edited).hexdigest(), own.hex(), print_.hex(),
-                       likeness(own, print_), likeness(own, next_own))
-
-        yield from record_batches(rows(), EDITED)
-
-    return with_followers(keyed_text(docs, id_col, text_col), "doc_id").mapInArrow(
-        compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, "
-                 "edited_fingerprint string, near_edited double, near_next double")
-
-
-def document_edit_resistance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of the whole ``documents`` table, their edited texts and neighbours."""
-    return edit_resistance(read_table(spark, base_dir, "documents"))
+        for batch in slices(batches):
+            prints = [[fingerprint(x.as_py(), shared.value) for x in batch[c]] for c in texts]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in kept), *(pa.array(p, pa.binary()) for p in prints),
+                 *(pa.array([likeness(a, b) for a, b in zip(prints[0], p)], pa.float64()) for p in prints[1:])],
+                [*kept, *texts, *near])
+
+    content = [F.coalesce(F.col(c), F.lit("")).cast("binary").alias(c) for c in texts]
+    ddl = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*kept).schema] if kept else []
+    return rows.select(*kept, *content).mapInArrow(
+        compare, ", ".join([*ddl, *(f"`{c}` binary" for c in texts), *(f"`{c}` double" for c in near)]))

@@ -2,13 +2,15 @@
 
 A document's tokens are cut into pieces whose lengths are powers of two: full
 sequences first, then the binary digits of what remains, largest first. Each
-piece is a sequence of its own, and sequences of one length form a bucket that
-is batched together. So no sequence crosses documents and none needs padding.
+piece is a sequence of its own. A task gathers its sequences in one bucket for
+each length and hands on runs of equal length, which make training batches of
+one shape. So no sequence crosses documents and none needs padding.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,8 @@ from weft.sources.tables import read_table
 
 SEQUENCE = 1024
 END_ID = 0
+#: Sequences of one length that follow each other, but for a task's last ones.
+RUN = 1024
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("doc_tokens", pa.int64())])
@@ -46,7 +50,8 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     ``end_id`` alone. ``ids`` holds the piece as little-endian unsigned 32-bit
     numbers, ``start`` its place in the document. ``length`` is the bucket: a
     power of two up to ``longest``, itself a power of two. ``offset`` is 0, as
-    a sequence holds one piece. Repeated rows and ids are packed row by row.
+    a sequence holds one piece. Sequences of one length follow each other, and
+    so do their ids, in runs of ``RUN``. Repeated rows and ids are packed row by row.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -54,18 +59,18 @@ def packed_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = loaded(definition.value)
-
-        def rows():
-            for batch in batches:
-                for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"]):
-                    ids, start = coder.encode(content.as_py()) + end, 0
-                    total = len(ids) // 4
-                    for size in binary_lengths(total, longest):
-                        yield doc_id, start, size, ids[4 * start:4 * (start + size)], total
-                        start += size
-
-        yield from record_batches(rows(), PIECES)
+        coder, buckets = loaded(definition.value), defaultdict(list)
+        for batch in batches:
+            for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"]):
+                ids, start = coder.encode(content.as_py()) + end, 0
+                total = len(ids) // 4
+                for size in binary_lengths(total, longest):
+                    buckets[size].append((doc_id, start, size, ids[4 * start:4 * (start + size)], total))
+                    start += size
+                    if len(buckets[size]) == RUN:
+                        yield from record_batches(buckets.pop(size), PIECES)
+        for size in sorted(buckets, reverse=True):
+            yield from record_batches(buckets[size], PIECES)
 
     return (keyed_text(docs, id_col, text_col).mapInArrow(pack, PIECES_DDL)
             .withColumn("sequence_id", F.monotonically_increasing_id())

@@ -24,31 +24,49 @@ ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 # A run shorter than asked for holds no longer one, so the length can stand in the pattern.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+LONG = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{4,}"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
-#: Texts that the Markov models are trained on, chosen by a hash of their id.
+#: Texts that the Markov models are trained on, chosen by a hash of id and text.
 SAMPLE = 20_000
 #: Least log-likelihood ratio, in nats, of a random string.
 LEAST_RATIO = 15.0
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+#: Matches that are placed together: a growing list is copied for every match, so it is kept short.
+_TOGETHER = 256
+
+
+def _bound(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` worked out once, however often ``body`` reads it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _parts(items: Column) -> Column:
+    """An array of one or more items in parts of ``_TOGETHER``."""
+    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(_TOGETHER)),
+                       lambda i: F.slice(items, i, _TOGETHER))
 
 
 def found_spans(text: Column, found: Column, value: Column, pattern: str, kind: str) -> Column:
     """Places of the matches ``found`` of ``pattern``: the text between matches gives the offsets."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("found"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    steps = F.slice(F.arrays_zip(gaps.alias("gap"), found.alias("found"), value.alias("value")), 1, F.size(found))
 
-    def step(done: Column, x: Column) -> Column:
+    def place(done: Column, x: Column) -> Column:
         begin = done["at"] + x["gap"]
         end = begin + F.length(x["found"])
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                         end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(_SPANS).alias("spans"))
 
-    spans = F.aggregate(F.slice(steps, 1, F.size(found)), start, step, lambda done: done["spans"])
+    def place_some(done: Column, some: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return _bound(F.aggregate(some, start, place), lambda x: F.struct(
+            x["at"].alias("at"), F.concat(done["spans"], F.array(x["spans"])).alias("spans")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+    spans = F.aggregate(_bound(steps, _parts), start, place_some, lambda done: F.flatten(done["spans"]))
     return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
 
 
@@ -62,10 +80,11 @@ def with_matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        every(LONG, 0).alias("random"))
 
 
-def _pair_code(text: Column, i: Column) -> Column:
-    """Number of the character pair at ``i``, from 1."""
-    place = lambda at: F.instr(F.lit(ALPHABET), F.substring(text, at, 1))
-    return (place(i) - 1) * len(ALPHABET) + place(i + 1)
+def _pairs(text: Column) -> Column:
+    """Number of every pair of neighbouring characters, from 1."""
+    places = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    return _bound(places, lambda at: F.zip_with(
+        F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at)), lambda a, b: (a - 1) * len(ALPHABET) + b))
 
 
 def fit_randomness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -76,15 +95,14 @@ def fit_randomness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shapes are random, words are ordinary.
     """
     n = max(1, docs.count())
-    draw = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) < int(min(1, sample / n) * (1 << 30))
+    draw = F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(1 << 30)) < int(min(1, sample / n) * (1 << 30))
     rows = with_matches(docs.where(draw), id_col, text_col)
     shapes = F.filter(F.concat("assigned", "access", "hex"), lambda v: F.length(v) >= 16)
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     strings = (rows.select(F.explode(shapes).alias("s"), F.lit(1).alias("random"))
                .unionByName(rows.select(F.explode(words).alias("s"), F.lit(0).alias("random")))
                .groupBy("s", "random").count())
-    pairs = strings.select("random", "count", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("s") - 1), lambda i: _pair_code(F.col("s"), i))).alias("pair"))
+    pairs = strings.select("random", "count", F.explode(_pairs(F.col("s"))).alias("pair"))
     size = len(ALPHABET)
     seen = [[0.5] * (size * size), [0.5] * (size * size)]
     for random, pair, count in pairs.groupBy("random", "pair").agg(F.sum("count")).collect():
@@ -113,15 +131,23 @@ def secret_spans(docs: DataFrame, ratios: list[float], id_col: str = "doc_id",
         found_spans(text, F.col("access"), F.col("access"), ACCESS, "access"),
         found_spans(text, F.col("hex"), F.col("hex"), HEX, "hex"))
 
-    def is_random(s: Column) -> Column:
-        ratio = F.aggregate(F.sequence(F.lit(1), F.length(s["value"]) - 1), F.lit(0.0),
-                            lambda total, i: total + F.element_at(table, _pair_code(s["value"], i)))
-        known = F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return ~known & (ratio >= LEAST_RATIO)
+    # Known shapes in parts with their reach, so that a string is compared with the nearest ones only.
+    reaches = F.when(F.size("base") > 0, F.transform(_bound(F.sort_array("base"), _parts), lambda part: F.struct(
+        F.get(part, F.lit(0))["start"].alias("start"), F.array_max(F.transform(part, lambda s: s["end"])).alias("end"),
+        part.alias("spans"))))
+
+    def random_ones(known: Column) -> Column:
+        def is_random(s: Column) -> Column:
+            meets = lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"])
+            overlaps = F.exists(known, lambda part: meets(part) & F.exists(part["spans"], meets))
+            ratio = F.aggregate(_pairs(s["value"]), F.lit(0.0),
+                                lambda total, pair: total + F.element_at(table, pair))
+            return ~F.coalesce(overlaps, F.lit(False)) & (ratio >= LEAST_RATIO)
+        return F.filter("long", is_random)
 
     rows = rows.select("doc_id", base.alias("base"),
                        found_spans(text, F.col("random"), F.col("random"), LONG, "random").alias("long"))
-    return rows.select("doc_id", F.sort_array(F.concat("base", F.filter("long", is_random))).alias("spans"))
+    return rows.select("doc_id", F.sort_array(F.concat("base", _bound(reaches, random_ones))).alias("spans"))
 
 
 def written_spans(spans: Column) -> Column:

@@ -18,7 +18,9 @@ every tree, so a group of n copies yields n - 1 links and not n * n / 2.
 
 For two sets exactly at the similarity of 0.8 the chance of having no such run
 among the ``MARKS`` smallest hashes is about 3e-8, and it falls quickly above;
-sets of up to ``MARKS`` shingles that reach it always have one.
+sets of up to ``MARKS`` shingles that reach it always have one. Asked to be
+certain, families are found by single shingles, a fifth of each set: no link is
+missed, at the price of more marks and larger families.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.batches import keyed_text, record_batches, stored
+from weft.llm.batches import record_batches, row_keyed, stored
 from weft.llm.hashing import BASE, U, mix, prefix_sums, span_hashes
 from weft.operators.components import connected_components
 from weft.sources.tables import read_table
@@ -40,6 +42,8 @@ WORDS = 5
 MARKS = 48
 #: Shingles that one tree holds: 8 bytes each, and up to as much again for the bitmaps.
 TREE_SHINGLES = 4_000_000
+#: Bits of all bitmaps of a tree: with many sets, each has fewer.
+BITMAP_BITS = 1 << 29
 LEAF = 16
 FAN_OUT = 4
 
@@ -66,12 +70,15 @@ def shingle_set(content: bytes, words: int = WORDS) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def family_marks(shingles: np.ndarray, marks: int = MARKS) -> np.ndarray:
+def family_marks(shingles: np.ndarray, marks: int = MARKS, certain: int | None = None) -> np.ndarray:
     """Hashes of the runs of three neighbours among the smallest shingles.
 
     A set that is taken whole is read as a ring, so small similar sets always
-    share a run.
+    share a run. With ``certain``, a similarity in percent, the marks are the
+    smallest shingles themselves, so many that sets as similar as that share one.
     """
+    if certain:
+        return shingles[:len(shingles) - -(-certain * len(shingles) // 100) + 1].view(np.int64)
     low = shingles[:marks]
     if len(low) < 4:  # so small a set has no similar set but its equals
         return np.empty(0, np.int64)
@@ -84,21 +91,22 @@ def _digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-MARKED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
+MARKED = pa.schema([("row_key", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
                     ("marks", pa.list_(pa.int64()))])
-MARKED_DDL = "doc_id bigint, n_shingles bigint, digest binary, marks array<bigint>"
+MARKED_DDL = "row_key bigint, doc_id bigint, n_shingles bigint, digest binary, marks array<bigint>"
 SETS = pa.schema([("family", pa.int64()), ("digest", pa.binary()), ("shingles", pa.binary())])
 SETS_DDL = "family bigint, digest binary, shingles binary"
 LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 LINKS_DDL = "a binary, b binary"
 
 
-def _mark(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(words: int, certain: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         for batch in batches:
-            for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"]):
+            for key, doc_id, content in zip(batch["row_key"].to_pylist(), batch["doc_id"].to_pylist(),
+                                            batch["content"]):
                 found = shingle_set(content.as_py(), words)
-                yield doc_id, len(found), _digest(found), family_marks(found).tolist()
+                yield key, doc_id, len(found), _digest(found), family_marks(found, certain=certain).tolist()
 
     yield from record_batches(rows(), MARKED)
 
@@ -126,7 +134,7 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.sizes = np.array([len(s) for s in sets])
         self.width = 1 << max(8, int(8 * self.sizes.max()).bit_length())
-        self.width = min(self.width, 1 << 18)
+        self.width = max(64, min(self.width, 1 << 18, 1 << (BITMAP_BITS // len(sets)).bit_length() - 1))
         bits = np.zeros((len(sets), self.width // 64), U)
         for row, found in zip(bits, sets):
             at = found & U(self.width - 1)
@@ -290,7 +298,7 @@ def _leftovers(sets: DataFrame, tree_shingles: int) -> DataFrame:
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = WORDS, percent: int = 80,
-                      tree_shingles: int = TREE_SHINGLES) -> DataFrame:
+                      tree_shingles: int = TREE_SHINGLES, certain: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
 
     Two documents are linked when their sets of ``words``-word shingles have a
@@ -299,17 +307,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text, or one of white space only, has no shingles and is linked with
     nothing: its component is its own id. Rows with a null id take part and
     never name a component that holds another id. Other columns are not read.
+    ``certain`` rules out the tiny chance of missing a link.
     """
-    content = keyed_text(docs, id_col, text_col)
-    marked = stored(content.mapInArrow(lambda b: _mark(words, b), MARKED_DDL), "similar_documents")
+    rows = row_keyed(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")))
+    content = rows.select("row_key", "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("content"))
+    marked = stored(content.mapInArrow(lambda b: _mark(words, percent if certain else None, b), MARKED_DDL),
+                    "similar_documents")
     full = marked.where("n_shingles > 0")
     families = _families(full)
-    digests = full.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    digests = full.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
     wanted = (digests.withColumn("node", F.xxhash64("digest")).join(families, "node")
-              .select("first_id", "digest", "family"))
+              .select("row_key", "digest", "family"))
     sets = stored(
-        content.join(wanted, content["doc_id"].eqNullSafe(wanted["first_id"]))
-        .select("family", "digest", "content").mapInArrow(lambda b: _sets(words, b), SETS_DDL),
+        content.join(wanted, "row_key").select("family", "digest", "content").mapInArrow(lambda b: _sets(words, b), SETS_DDL),
         "shingle_sets")
     classes = connected_components(_links(sets, percent, tree_shingles))
     named = digests.join(classes.withColumnRenamed("node", "digest"), "digest", "left").select(
