@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.batches import stored
+from weft.llm.batches import row_keyed, stored
 from weft.llm.exact_dedup import exact_duplicates
 from weft.llm.language_id import fit_languages, identified_languages
 from weft.llm.packing import packed_sequences, tokenizer_file
@@ -18,11 +18,6 @@ from weft.llm.similar_documents import similar_documents
 from weft.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, written with a unique ``row_key``: ids may repeat or be missing."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus/keyed")
-
-
 def _without(keyed: DataFrame, gone: DataFrame) -> DataFrame:
     """The documents less the rows whose ``row_key`` is in ``gone``.
 
@@ -45,35 +40,45 @@ def _one_of_each(keyed: DataFrame, groups: DataFrame, chosen: Column) -> DataFra
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones cover; text without letters goes."""
-    keyed = _keyed(docs)
-    found = identified_languages(keyed, fit_languages(keyed), "row_key")
+    """Documents in a language that the labelled ones cover.
+
+    Null and empty texts and those without a letter go. Where no document has
+    both a text and a language, nothing is known and all stay.
+    """
+    keyed = row_keyed(docs)
+    model = fit_languages(keyed)
+    if not model.languages:
+        return docs
+    found = identified_languages(keyed, model, "row_key")
     return _without(keyed, found.where("rejected").withColumnRenamed("doc_id", "row_key"))
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of equal texts, that with the largest id."""
-    keyed = _keyed(docs)
+    """One document of each group of equal texts, that with the largest id; null and empty texts are equal."""
+    keyed = row_keyed(docs)
     copies = exact_duplicates(keyed, "row_key").where("group_size > 1")
     return _one_of_each(keyed, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")),
                         F.max(F.struct("doc_id", "row_key")))
 
 
 def keep_dissimilar_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    keyed = _keyed(docs)
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Texts without words are like nothing and stay.
+    """
+    keyed = row_keyed(docs)
     found = similar_documents(keyed, "row_key")
     return _one_of_each(keyed, found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")),
                         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Every document, with personal data replaced by its kind."""
+    """Every document, with personal data replaced by its kind; null and empty texts stay as they are."""
     return masked_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token sequences of at most 1,024 ids."""
+    """Token sequences of at most 1,024 ids; a null or empty text is its end mark alone."""
     return packed_sequences(docs, tokenizer_file())
 
 
