@@ -18,6 +18,7 @@ CASES = {
     "mutual_friends": (graph.mutual_friends, graph.MUTUAL_FRIENDS_SQL),
     "mutual_friends_all_pairs": (graph.mutual_friends_all_pairs, graph.MUTUAL_LISTS_SQL),
     "mutual_friend_counts": (graph.mutual_friend_counts, graph.MUTUAL_FRIEND_COUNTS_SQL),
+    "friend_recommendations": (graph.friend_recommendations, graph.FRIEND_RECOMMENDATIONS_SQL),
     "pairs_below_average": (graph.pairs_below_average, graph.PAIRS_BELOW_AVERAGE_SQL),
     "mutual_count_summary": (graph.mutual_count_summary, graph.MUTUAL_COUNT_SUMMARY_SQL),
     "triangle_count": (graph.triangle_count, graph.TRIANGLE_COUNT_SQL),

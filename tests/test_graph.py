@@ -1,10 +1,13 @@
 """Friend-graph jobs on small graphs worked out by hand, and against brute force."""
 
 import itertools
+import random
 
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from helpers import write_tables
+from weft.operators.suggestions import suggested_friends
 from weft.plans import graph
 
 FL = "user_id bigint, friends string"
@@ -85,3 +88,39 @@ def test_influence_matches_numpy(spark, tmp_path):
         step[:, u] = [(v in friends) / len(friends) for v in range(9)]
     want = np.linalg.solve(np.eye(9) - 0.85 * step, np.full(9, 0.15 / 9))
     assert np.allclose([got[u] for u in range(9)], want, rtol=1e-4)
+
+
+def _common(links, k):
+    """The best unlinked users by common friends, comparing all pairs."""
+    friends = {}
+    for a, b in links:
+        friends.setdefault(a, set()).add(b)
+    rows = set()
+    for a in friends:
+        shared = sorted((-len(friends[a] & friends[b]), b) for b in friends if b != a and b not in friends[a]
+                        and friends[a] & friends[b])
+        rows |= {(a, i + 1, b, -n) for i, (n, b) in enumerate(shared[:k])}
+    return rows
+
+
+@pytest.mark.parametrize("n_hubs", [0, 1, 4, 10])
+def test_suggestions_with_few_and_many_hubs(spark, tmp_path, n_hubs):
+    """Many users know nobody but hubs, and one hub knows nearly everyone."""
+    pick = random.Random(n_hubs)
+    pairs = {(h, u) for h in range(5) for u in range(5, 150) if pick.random() < (0.95 if h == 0 else 0.3)}
+    pairs |= {(u, v) for u, v in (pick.sample(range(5, 80), 2) for _ in range(60)) if u < v}
+    links = sorted(pairs | {(b, a) for a, b in pairs})
+    table = spark.createDataFrame(links, "user_id bigint, friend_id bigint")
+    found = suggested_friends(table, str(tmp_path / "out"), k=3, n_hubs=n_hubs)
+    assert {tuple(r) for r in found.collect()} == _common(links, 3)
+
+
+def test_chains_of_friends(spark, tmp_path):
+    lists = [(0, "1,2"), (3, "2, 1"), (4, "3"), (7, "8"), (9, None), (20, "19")] + [(i, str(i - 1)) for i in range(11, 20)]
+    base = write_tables(spark, str(tmp_path), {"friend_lists": (lists, "user_id bigint, friends string")})
+    found = {r.user_id: (r.n_steps, r.previous_id) for r in graph.friend_chains(spark, base).collect()}
+    assert found == {0: (0, None), 1: (1, 0), 2: (1, 0), 3: (2, 1), 4: (3, 3)} | {
+        i: (None, None) for i in (7, 8, 9, *range(10, 21))}
+    far = {r.user_id: r.n_steps for r in graph.friend_chains(spark, base, source=10).collect()}
+    assert [far[i] for i in range(10, 21)] == list(range(11)) and far[0] is None
+    assert {r.n_steps for r in graph.friend_chains(spark, base, source=-5).collect()} == {None}

@@ -2,6 +2,7 @@
 restart from the checkpoint neither loses nor repeats rows."""
 
 import os
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -212,3 +213,36 @@ def test_first_delivery_hours_late_is_published(spark, tmp_path):
     out = str(tmp_path / "topic")
     feed.run_query(feed.ingest(_deliveries(spark, tmp_path, 4, rows), ["weather"], out, out + "/_ckpt"))
     assert sorted(r.seq for r in feed.read_batches(spark, out + "/topic", "seq bigint").collect()) == [1, 2, 3]
+
+
+@pytest.fixture(scope="module")
+def shuffled_feed(sf001, tmp_path_factory):
+    """The sf0.01 feed in 60 files whose order of arrival has nothing to do with seq."""
+    table = pq.read_table(os.path.join(sf001, "message_feed.parquet")).sort_by("seq")
+    base = tmp_path_factory.mktemp("shuffled")
+    folder = base / "message_feed.parquet"
+    folder.mkdir()
+    arrival = random.Random(1).sample(range(60), 60)
+    for i, at in enumerate(arrival):
+        start, end = (table.num_rows * x // 60 for x in (i, i + 1))
+        path = folder / f"part-{i:02}.parquet"
+        pq.write_table(table.slice(start, end - start), path)
+        os.utime(path, (1_600_000_000 + at * 10, 1_600_000_000 + at * 10))
+    return str(base), max(arrival[:2])
+
+
+def test_first_messages_of_shuffled_files(spark, sf001, shuffled_feed, tmp_path):
+    base, last_needed = shuffled_feed
+    sql = jobs.FIRST_MESSAGES_SQL.replace("1000", "20")
+    assert_matches(jobs.first_messages(spark, base, n=20, max_files_per_trigger=6), sql, sf001)
+    path, out = base + "/message_feed.parquet", str(tmp_path / "out")
+    q, done = feed.capture_first(feed.read_feed_stream(spark, path, 6), ["covid19", "weather"], 20, out,
+                                 out + "/_ckpt", unread=feed.UnreadFiles(spark, path))
+    feed.run_query(q, done)
+    batches = len([n for n in os.listdir(out + "/firsts") if n.startswith("batch_id=")])
+    assert last_needed // 6 < batches < 10, "it reads on until the earliest files came, and no further"
+
+
+def test_snapshots_of_shuffled_files(spark, sf001, shuffled_feed, monkeypatch):
+    monkeypatch.setattr(jobs, "DEFAULT_FILES", 12)
+    assert_matches(jobs.cumulative_snapshots(spark, shuffled_feed[0]), jobs.CUMULATIVE_SNAPSHOTS_SQL, sf001)

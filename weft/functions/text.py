@@ -31,7 +31,7 @@ def clean_text(text: Column) -> Column:
     t = F.regexp_replace(t, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
     t = F.regexp_replace(t, "@[a-z0-9_]+", "")
     t = F.regexp_replace(t, "#[a-z0-9_]+", "")
-    return F.regexp_replace(t, f"http{NOT_WHITE_SPACE}*", "")
+    return F.regexp_replace(t, f"http{NOT_WHITE_SPACE}+", "")
 
 
 def mentions_keyword(text: Column, keywords: list[str]) -> Column:

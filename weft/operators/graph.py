@@ -167,6 +167,27 @@ def page_rank(edges: DataFrame, users: DataFrame, path: str, damping: float = 0.
     return scores
 
 
+def chains(links: DataFrame, users: DataFrame, source: int, path: str) -> DataFrame:
+    """``(user_id, n_steps, previous_id)``: the shortest chain of links from ``source`` to each of ``users``.
+
+    ``links`` has both directions. ``previous_id`` is the smallest id a step
+    nearer; unreachable users have null in both. Each round joins the users found
+    last with their links, so every link is followed once, and writes what is
+    known under ``path``.
+    """
+    known = write_table(users.where(F.col("user_id") == source).select(
+        "user_id", F.lit(0).alias("n_steps"), F.lit(None).cast("bigint").alias("previous_id")), f"{path}/steps-0")
+    step, last = 0, known
+    while not last.isEmpty():
+        step += 1
+        next_to = (links.join(last.select("user_id"), "user_id").groupBy("friend_id")
+                   .agg(F.min("user_id").alias("previous_id")).withColumnRenamed("friend_id", "user_id"))
+        new = next_to.join(known, "user_id", "left_anti").select("user_id", F.lit(step).alias("n_steps"), "previous_id")
+        known = write_table(known.unionByName(new), f"{path}/steps-{step}")
+        last = known.where(F.col("n_steps") == step)
+    return users.join(known, "user_id", "left")
+
+
 def requested_pairs(spark, pairs: list[tuple[int, int]]) -> DataFrame:
     """The caller's pairs as ``(user_a, user_b)`` with a < b; self-pairs and repeats dropped.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from weft.functions.parsing import format_long_list
 from weft.operators import graph as g
 from weft.operators.components import connected_components
+from weft.operators.suggestions import suggested_friends
 from weft.session import run_dir, write_table
 from weft.sources.tables import read_table
 from weft.sources.text import write_key_value
@@ -168,6 +169,24 @@ def mutual_count_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                       (F.sum("n_mutual") / F.count(F.lit(1))).cast("double").alias("mean_mutual"))
 
 
+def friend_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` users not yet linked to each user who share the most friends with them."""
+    _, edges = _edges(spark, base_dir)
+    out = run_dir(spark, "friend_recommendations")
+    links = write_table(g.symmetric_edges(g.linked_pairs(edges)), out + "/links")
+    return write_table(suggested_friends(links, out, k), out + "/best")
+
+
+def friend_chains(spark: SparkSession, base_dir: str, source: int = 0) -> DataFrame:
+    """The shortest chain of friendships from ``source`` to every user, as steps and the user before."""
+    fl, edges = _edges(spark, base_dir)
+    out = run_dir(spark, "friend_chains")
+    links = write_table(g.symmetric_edges(g.linked_pairs(edges)), out + "/links")
+    users = (fl.select("user_id").where(F.col("user_id").isNotNull())
+             .unionByName(links.select("user_id")).distinct())
+    return g.chains(links, write_table(users, out + "/users"), source, out)
+
+
 def triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of friend triangles in the symmetric graph."""
     _, edges = _edges(spark, base_dir)
@@ -246,6 +265,16 @@ SELECT coalesce(sum(n_mutual), 0)::BIGINT AS total_mutual, count(*)::BIGINT AS n
        (sum(n_mutual) / count(*))::DOUBLE AS mean_mutual FROM counts
 """
 
+FRIEND_RECOMMENDATIONS_SQL = EDGES_SQL + """
+, sym AS (SELECT user_a AS u, user_b AS v FROM pairs UNION ALL SELECT user_b, user_a FROM pairs)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, friend_id))::INT AS position,
+       friend_id, n_common
+FROM (SELECT x.u AS user_id, y.u AS friend_id, count(*)::BIGINT AS n_common
+      FROM sym x JOIN sym y ON x.v = y.v AND x.u <> y.u GROUP BY x.u, y.u)
+WHERE NOT EXISTS (SELECT 1 FROM sym WHERE u = user_id AND v = friend_id)
+QUALIFY position <= 10
+"""
+
 TRIANGLE_COUNT_SQL = EDGES_SQL + """
 , sym AS (SELECT user_a AS u, user_b AS v FROM pairs UNION ALL SELECT user_b, user_a FROM pairs)
 SELECT (count(*) / 3)::BIGINT AS n_triangles

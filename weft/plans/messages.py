@@ -152,7 +152,7 @@ WHERE list_has_any(regexp_extract_all(lower(text), '[\pL\pN_]+'), ['covid19', 'w
 
 _CLEAN = ("regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(text), "
           f"'^{_WS}+|{_WS}+$', '', 'g'), '@[a-z0-9_]+', '', 'g'), '#[a-z0-9_]+', '', 'g'), "
-          f"'http{_NWS}*', '', 'g')")
+          f"'http{_NWS}+', '', 'g')")
 
 CLEAN_MESSAGE_TEXT_SQL = MESSAGES_SQL + f"SELECT msg_id, {_CLEAN} AS clean_text FROM msgs"
 

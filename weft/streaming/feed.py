@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,10 +67,35 @@ def read_feed_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(FEED_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_dir(spark, path):
-        return reader.parquet(path)
-    folder, name = path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    if not is_dir(spark, path):
+        path, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path).selectExpr("*", FILE)
+
+
+# A number for the file that a row comes from.
+FILE = "xxhash64(_metadata.file_path) AS file"
+
+
+class UnreadFiles:
+    """The smallest seq of every feed file, and which files a stream has yet to read.
+
+    Files come in any order of seq, so a stream that wants the smallest may stop
+    only when no unread file can hold a smaller one. Only the ``seq`` column is
+    scanned, and one row per file reaches Spark's driver. A file counts as read
+    once it gave a message's first delivery.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        lows = spark.read.schema(FEED_SCHEMA).parquet(path).selectExpr("seq", FILE).groupBy("file").agg(F.min("seq"))
+        self.lows = dict(tuple(r) for r in lows.collect())
+
+    def read(self, firsts: DataFrame) -> None:
+        for (file,) in firsts.select("file").distinct().collect():
+            self.lows.pop(file, None)
+
+    def may_hold_before(self, seq: int) -> bool:
+        return any(low < seq for low in self.lows.values())
 
 
 # ------------------------------------------------------------ batch output
@@ -445,7 +470,8 @@ def read_topic_firsts(spark: SparkSession, out: str) -> DataFrame:
     return best.select("msg_id", "m.partition", "m.record_offset", "m.record_time", "m.text")
 
 
-FIRSTS_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string, matches boolean"
+FIRSTS_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string, matches boolean, file bigint"
+FIRSTS = ["msg_id", "seq", "received_at", "text", "matches", "file"]
 
 
 def first_matches(stream: DataFrame, keywords: list[str]) -> DataFrame:
@@ -456,10 +482,12 @@ def first_matches(stream: DataFrame, keywords: list[str]) -> DataFrame:
     same however the feed is cut into batches.
     """
     matches = mentions_keyword(F.col("text"), keywords)
-    usable = ms.parse_deliveries(stream).where(F.col("reason").isNull()).select(
+    if "file" not in stream.columns:
+        stream = stream.withColumn("file", F.lit(None).cast("bigint"))
+    usable = ms.parse_deliveries(stream, ["file"]).where(F.col("reason").isNull()).select(
         "msg_id", "seq", "received_at", F.when(matches, F.col("text")).alias("text"),
-        F.coalesce(matches, F.lit(False)).alias("matches"))
-    return first_by_key(usable, "msg_id", ["received_at", "text", "matches"])
+        F.coalesce(matches, F.lit(False)).alias("matches"), "file")
+    return first_by_key(usable, "msg_id", ["received_at", "text", "matches", "file"])
 
 
 def read_matches(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
@@ -469,28 +497,35 @@ def read_matches(spark: SparkSession, out: str, before: int | None = None) -> Da
     return best.where("m.matches").select("msg_id", "m.seq", "m.received_at", "m.text")
 
 
-def capture_first(stream: DataFrame, keywords: list[str], n: int, out: str,
-                  checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, Callable]:
+def capture_first(stream: DataFrame, keywords: list[str], n: int, out: str, checkpoint: str,
+                  trigger: dict | None = None, unread: UnreadFiles | None = None) -> tuple[StreamingQuery, Callable]:
     """Capture the first ``n`` keyword-matching messages, in seq order.
 
     Returns the query and a ``done()`` check for ``run_query``, which stops
-    the stream once ``n`` messages are held. Stopping early gives the smallest
-    seqs if the feed's files arrive in seq order.
+    the stream once ``n`` messages are held and no ``unread`` file can hold an
+    earlier one. Without ``unread``, as for a topic of one partition, records
+    must arrive in seq order.
     """
     spark = stream.sparkSession
-    state = {"most": None, "taken": 0}
+    state = {"most": None, "done": False}
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("msg_id", "seq", "received_at", "text", "matches"), out + "/firsts", batch_id)
+        write_batch(batch.select(*FIRSTS), out + "/firsts", batch_id)
+        own = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{out}/firsts/batch_id={batch_id}")
         if state["most"] is None:
             state["most"] = read_matches(spark, out, before=batch_id).count()
-        own = spark.read.parquet(f"{out}/firsts/batch_id={batch_id}")
+            if unread:
+                unread.read(read_batches(spark, out + "/firsts", FIRSTS_SCHEMA, before=batch_id))
+        if unread:
+            unread.read(own)
         state["most"] += own.where("matches").count()
         if state["most"] >= n:  # an upper bound: a message may have been written twice
-            state["taken"] = state["most"] = read_matches(spark, out, before=batch_id + 1).count()
+            state["most"], last = (read_matches(spark, out, before=batch_id + 1).orderBy("seq").limit(n)
+                                   .agg(F.count(F.lit(1)), F.max("seq")).first())
+            state["done"] = state["most"] >= n and not (unread and last is not None and unread.may_hold_before(last))
 
     q = start_updates(first_matches(stream, keywords), body, checkpoint, trigger, "first_messages")
-    return q, lambda: state["taken"] >= n
+    return q, lambda: state["done"]
 
 
 def read_captured(spark: SparkSession, out: str, n: int) -> DataFrame:
@@ -498,6 +533,20 @@ def read_captured(spark: SparkSession, out: str, n: int) -> DataFrame:
     return read_matches(spark, out).orderBy("seq").limit(n)
 
 
+def _boundaries(t0: Column, every_s: int, rounds: int) -> list[Column]:
+    return [t0 + F.make_interval(secs=F.lit(every_s * r)) for r in range(1, rounds + 1)]
+
+
+def _closing_seqs(history: DataFrame, every_s: int, rounds: int) -> DataFrame:
+    """One row ``_c1`` to ``_cN``: the smallest seq arriving at or after each boundary; ``history`` has ``_t0``."""
+    return history.agg(*[F.min(F.when(F.col("received_at") >= b, F.col("seq"))).alias(f"_c{r}")
+                         for r, b in enumerate(_boundaries(F.col("_t0"), every_s, rounds), start=1)])
+
+
+def _with_start(history: DataFrame) -> DataFrame:
+    return history.withColumn("_t0", history.agg(F.min_by("received_at", "seq")).scalar())
+
+
 def assign_rounds(history: DataFrame, every_s: int, rounds: int) -> DataFrame:
     """``(round, msg_id)`` rows of every snapshot 1..rounds of ``history``.
 
@@ -508,12 +557,9 @@ def assign_rounds(history: DataFrame, every_s: int, rounds: int) -> DataFrame:
     round on. ``rounds`` is a small parameter, so the per-round minima are a
     single aggregate with one expression per round.
     """
-    t0 = F.col("_t0")
-    ts = F.col("received_at")
-    bounds = [t0 + F.make_interval(secs=F.lit(every_s * r)) for r in range(1, rounds + 1)]
-    h = history.withColumn("_t0", history.agg(F.min_by("received_at", "seq")).scalar())
-    c = h.agg(*[F.min(F.when(ts >= b, F.col("seq"))).alias(f"_c{r}")
-                for r, b in enumerate(bounds, start=1)])
+    ts, bounds = F.col("received_at"), _boundaries(F.col("_t0"), every_s, rounds)
+    h = _with_start(history)
+    c = _closing_seqs(h, every_s, rounds)
     h = h.select("msg_id", "seq", ts, "_t0", *[c.select(f"_c{r}").scalar().alias(f"_c{r}")
                                                for r in range(1, rounds + 1)])
     rnd = F.lit(None).cast("int")
@@ -532,7 +578,7 @@ def arrival_span(rows: DataFrame) -> tuple:
 
 def snapshots(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
               every_s: int = 30, rounds: int = 3, trigger: dict | None = None,
-              on_round: Callable[[DataFrame, int], DataFrame] | None = None
+              on_round: Callable[[DataFrame, int], DataFrame] | None = None, unread: UnreadFiles | None = None
               ) -> tuple[StreamingQuery, Callable]:
     """Keep the keyword-matching messages and emit each round when it closes.
 
@@ -546,10 +592,15 @@ def snapshots(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
     state = {"closed": 0, "first": None, "last": None, "read": False}
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("msg_id", "seq", "received_at", "text", "matches"), out + "/firsts", batch_id)
-        spans = [arrival_span(spark.read.parquet(f"{out}/firsts/batch_id={batch_id}").where("matches"))]
+        write_batch(batch.select(*FIRSTS), out + "/firsts", batch_id)
+        own = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{out}/firsts/batch_id={batch_id}")
+        spans = [arrival_span(own.where("matches"))]
+        if unread:
+            unread.read(own)
         if not state["read"]:
             spans.append(arrival_span(read_matches(spark, out, before=batch_id)))
+            if unread:
+                unread.read(read_batches(spark, out + "/firsts", FIRSTS_SCHEMA, before=batch_id))
             state["read"] = True
         for first, last in spans:
             if first:
@@ -559,6 +610,9 @@ def snapshots(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
             return
         passed = (state["last"] - state["first"][1]).total_seconds()
         closed = max(0, min(rounds, int(passed // every_s)))
+        if closed > state["closed"] and unread:
+            ends = _closing_seqs(_with_start(read_matches(spark, out, before=batch_id + 1)), every_s, closed).first()
+            closed = sum(end is not None and not unread.may_hold_before(end) for end in ends)
         if closed > state["closed"]:
             emit_rounds(spark, out, range(state["closed"] + 1, closed + 1), every_s, rounds, on_round,
                         before=batch_id + 1)

@@ -32,6 +32,10 @@ def _stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | Non
     return feed.read_feed_stream(spark, table_path(base_dir, "message_feed"), max_files_per_trigger)
 
 
+def _unread(spark: SparkSession, base_dir: str) -> feed.UnreadFiles:
+    return feed.UnreadFiles(spark, table_path(base_dir, "message_feed"))
+
+
 def message_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages table keyed by msg_id, built from the feed as a stream."""
     out = run_dir(spark, "message_table_stream")
@@ -74,7 +78,7 @@ def trending_tags(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def _first(spark: SparkSession, base_dir: str, n: int, keywords: tuple[str, ...],
            out: str, max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
     q, done = feed.capture_first(_stream(spark, base_dir, max_files_per_trigger), list(keywords), n,
-                                 out, out + "/_checkpoint")
+                                 out, out + "/_checkpoint", unread=_unread(spark, base_dir))
     feed.run_query(q, done)
     return feed.read_captured(spark, out, n)
 
@@ -82,7 +86,7 @@ def _first(spark: SparkSession, base_dir: str, n: int, keywords: tuple[str, ...]
 def first_messages(spark: SparkSession, base_dir: str, n: int = DEFAULT_FIRST_N,
                    keywords: tuple[str, ...] = DEFAULT_KEYWORDS,
                    max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
-    """The first n keyword-matching messages of the stream; the stream stops then.
+    """The first n keyword-matching messages of the stream; it stops when no file can hold earlier ones.
 
     The stop is checked between micro-batches; on a large feed folder,
     ``max_files_per_trigger`` keeps the batches small so that reading ends
@@ -104,7 +108,7 @@ def _rounds(spark: SparkSession, base_dir: str, name: str, every_s: int, rounds:
             keywords: tuple[str, ...], on_round) -> str:
     out = run_dir(spark, name)
     q, done = feed.snapshots(_stream(spark, base_dir, DEFAULT_FILES), list(keywords), out, out + "/_checkpoint",
-                             every_s, rounds, on_round=on_round)
+                             every_s, rounds, on_round=on_round, unread=_unread(spark, base_dir))
     feed.run_query(q, done)
     feed.finish_rounds(spark, out, every_s, rounds, on_round)
     return out
