@@ -1,8 +1,10 @@
 """Line numbering and the inverted index on hand-made lines."""
 
+import itertools
 import random
 
 from helpers import write_tables
+from weft.operators import text_index as ti
 from weft.operators.ordering import number_rows
 from weft.plans import text_index
 
@@ -50,10 +52,30 @@ def test_occurrences_keep_their_line_numbers_when_bounds_are_sampled(spark, sf00
 
 
 def test_written_index_is_read_without_its_lines(spark, tmp_path):
-    table = str(tmp_path / "index")
-    spark.createDataFrame([("a", [1, 2, 2, 3, 7]), ("b", [4])], "token string, postings array<bigint>") \
-        .write.parquet(table)
+    table, lists = str(tmp_path / "index"), {"a": [1, 2, 2, 3, 7], "b": [4]}
+    occurrences = spark.createDataFrame([(n, t) for t, ns in lists.items() for n in ns],
+                                        "line_number bigint, token string")
+    ti.posting_blocks(occurrences).write.parquet(table)
     nowhere = str(tmp_path / "no-lines")
     assert [tuple(r) for r in text_index.most_frequent_token(spark, nowhere, table).collect()] == [("a", 5)]
     assert {tuple(r) for r in text_index.posting_list_stats(spark, nowhere, table).collect()} == {
         ("a", 4, 1, 7, 3), ("b", 1, 4, 4, 1)}
+
+
+def test_posting_blocks_of_a_token_on_every_line(spark):
+    """Runs go on across blocks, through whole blocks, and break at their ends."""
+    pick = random.Random(2)
+    lists = {"every": list(range(1, 501)), "gap": [n for n in range(1, 501) if n not in (64, 65, 301)],
+             "ends": [10, 11, 20, 21, 31], "": [n for n in range(1, 501) if pick.random() < 0.8]}
+    rows = [(n, t) for t, ns in lists.items() for n in ns for _ in range(1 + (n % 5 == 0))]
+    blocks = ti.posting_blocks(spark.createDataFrame(rows, "line_number bigint, token string"), 10).persist()
+    assert blocks.where("token = 'every'").count() == 50 and blocks.agg({"n": "max"}).first()[0] == 12
+    want = {}
+    for token, lines in lists.items():
+        runs = [len(list(run)) for _, run in itertools.groupby(enumerate(lines), lambda x: x[1] - x[0])]
+        want[token] = (len(lines), lines[0], lines[-1], max(runs))
+    assert {r[0]: tuple(r)[1:] for r in ti.spread(blocks, 10).collect()} == want
+    both = {r[0] for r in ti.lines_with_all(blocks, ["ends", "gap"]).collect()}
+    assert both == set(lists["ends"]) & set(lists["gap"])
+    whole = {r.token: r.postings for r in ti.joined_postings(blocks).collect()}
+    assert whole == {t: sorted(n for n, x in rows if x == t) for t in lists}

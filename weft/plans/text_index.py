@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.parsing import format_long_list
@@ -31,39 +31,40 @@ def token_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
     return ti.token_occurrences(ti.line_numbers(_lines(spark, base_dir)))
 
 
-def write_inverted_index(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
-    """Build the index, write it as a table under ``out`` and as
-    ``token<TAB>[1, 2]`` lines, and return the written table."""
-    occ = ti.token_occurrences(ti.line_numbers(_lines(spark, base_dir)))
-    table = write_table(ti.postings(occ), out + "/table")
-    write_key_value(table, F.col("token"), format_long_list(F.col("postings")), out + "/text")
-    return table
+def write_index(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Build the index as posting blocks, write it as a table under ``out``, and return that."""
+    return write_table(ti.posting_blocks(ti.token_occurrences(ti.line_numbers(_lines(spark, base_dir)))),
+                       out + "/blocks")
 
 
 def inverted_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sorted line numbers of every token's occurrences."""
-    return write_inverted_index(spark, base_dir, run_dir(spark, "inverted_index"))
+    """Sorted line numbers of every token's occurrences, also written as ``token<TAB>[1, 2]`` lines.
+
+    The posting blocks stay beside them, for the jobs that read an index.
+    """
+    out = run_dir(spark, "inverted_index")
+    table = write_table(ti.joined_postings(write_index(spark, base_dir, out)), out + "/table")
+    write_key_value(table, F.col("token"), format_long_list(F.col("postings")), out + "/text")
+    return table
 
 
-def most_frequent_token_in(index: DataFrame) -> DataFrame:
+def most_frequent_token_in(blocks: DataFrame) -> DataFrame:
     """The token with the longest posting list of a written index; ties to the
     smallest token. A top-1, not a sort."""
-    return (index.select("token", F.size("postings").cast("bigint").alias("occurrences"))
+    return (blocks.groupBy("token").agg(F.sum("n").alias("occurrences"))
             .orderBy(F.desc("occurrences"), "token").limit(1))
 
 
 def _written_index(spark: SparkSession, base_dir: str, index: str | None) -> DataFrame:
-    """The index table at ``index``, or one written now from the lines."""
-    if index:
-        return spark.read.parquet(index)
-    return write_inverted_index(spark, base_dir, run_dir(spark, "inverted_index"))
+    """The posting blocks at ``index``, or those written now from the lines."""
+    return spark.read.parquet(index) if index else write_index(spark, base_dir, run_dir(spark, "posting_blocks"))
 
 
 def most_frequent_token(spark: SparkSession, base_dir: str, index: str | None = None) -> DataFrame:
     """The longest posting list of a written index.
 
-    ``index`` is the table folder of an earlier ``inverted_index`` run; without
-    it the index is written first.
+    ``index`` is the ``blocks`` folder of an earlier ``inverted_index`` run;
+    without it the index is written first.
     """
     return most_frequent_token_in(_written_index(spark, base_dir, index))
 
@@ -71,22 +72,10 @@ def most_frequent_token(spark: SparkSession, base_dir: str, index: str | None =
 def posting_list_stats(spark: SparkSession, base_dir: str, index: str | None = None) -> DataFrame:
     """Per token: lines that hold it, the first, the last and the longest run of neighbours.
 
-    Reads a written index (see ``most_frequent_token``). One pass over each
-    sorted posting list; repeats of a line number count once.
+    Reads a written index (see ``most_frequent_token``); repeats of a line
+    number count once.
     """
-    zero = F.lit(0).cast("bigint")
-    start = F.struct(zero.alias("last"), zero.alias("n"), zero.alias("run"), zero.alias("longest"))
-
-    def step(a: Column, line: Column) -> Column:
-        run = F.when(line == a["last"] + 1, a["run"] + 1).otherwise(F.lit(1).cast("bigint"))
-        moved = F.struct(line.alias("last"), (a["n"] + 1).alias("n"), run.alias("run"),
-                         F.greatest(a["longest"], run).alias("longest"))
-        return F.when((a["n"] > 0) & (line == a["last"]), a).otherwise(moved)
-
-    stats = _written_index(spark, base_dir, index).select(
-        "token", F.get("postings", F.lit(0)).alias("first_line"), F.aggregate("postings", start, step).alias("s"))
-    return stats.select("token", F.col("s.n").alias("n_lines"), "first_line", F.col("s.last").alias("last_line"),
-                        F.col("s.longest").alias("longest_run"))
+    return ti.spread(_written_index(spark, base_dir, index))
 
 
 def search_lines(spark: SparkSession, base_dir: str, tokens: tuple[str, ...] = DEFAULT_TOKENS,
