@@ -246,3 +246,19 @@ def test_first_messages_of_shuffled_files(spark, sf001, shuffled_feed, tmp_path)
 def test_snapshots_of_shuffled_files(spark, sf001, shuffled_feed, monkeypatch):
     monkeypatch.setattr(jobs, "DEFAULT_FILES", 12)
     assert_matches(jobs.cumulative_snapshots(spark, shuffled_feed[0]), jobs.CUMULATIVE_SNAPSHOTS_SQL, sf001)
+
+
+def test_finished_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "MERGE", 3)
+    root = str(tmp_path / "log")
+    for i in [0, 1, 2, 3, 4, *range(6, 20), 17, 19]:  # batch 5 wrote nothing; 17 and 19 are replayed
+        if i == 8:  # an unfinished merge that a stopped run left behind
+            os.makedirs(f"{root}-merged/0-9")
+        feed.write_batch(spark.createDataFrame([(i, i % 4), (i, 7)], "n bigint, k int"), root, i, sort_by="k")
+    rows = feed.read_log(spark, root, "n bigint, k int").collect()
+    assert sorted((r.n, r.k, r.batch_id) for r in rows) == sorted(
+        x for i in range(20) if i != 5 for x in ((i, i % 4, i), (i, 7, i)))
+    merged, single = feed._folders(spark, root, 0, 20)
+    assert [p.rsplit("/")[-1] for p in merged + single] == ["0-9", "9-18", "batch_id=18", "batch_id=19"]
+    assert {r.n for r in feed.read_batches(spark, root, "n bigint, k int", before=7).collect()} == {0, 1, 2, 3, 4, 6}
+    assert feed.read_batches(spark, str(tmp_path / "none"), "n bigint").count() == 0

@@ -6,7 +6,8 @@ Every job reads the feed with ``readStream`` and does its work in
 failure finds its completed folder and keeps it, and together with the
 query checkpoint (source offsets) this makes every sink exactly-once. Reads of earlier
 output always filter ``batch_id < N``, so a replay never sees its own
-earlier attempt.
+earlier attempt. Finished batches are merged into larger folders as they add up,
+so a batch opens a bounded number of files however long the query has run.
 
 "The delivery with the smallest seq" per message id is kept in the state
 store by an update-mode aggregation (``first_by_key``): each batch
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,20 +130,84 @@ def set_aside(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot set aside the unfinished folder {path}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=N`` exactly once."""
-    write_once(df, f"{root}/batch_id={batch_id}")
+#: So many finished batches, or merged groups of them, are merged into one folder.
+MERGE = 16
 
 
-def read_batches(spark: SparkSession, root: str, schema: str,
-                 before: int | None = None) -> DataFrame:
-    """Rows written by earlier batches (``batch_id < before``), or none yet."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema + ", batch_id bigint").parquet(root)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df.drop("batch_id")
+def write_batch(df: DataFrame, root: str, batch_id: int, sort_by: str | None = None) -> None:
+    """Write one micro-batch's rows to ``root/batch_id=N`` exactly once.
+
+    ``sort_by`` sorts each file, for readers that skip by that column.
+    """
+    write_once(df.sortWithinPartitions(sort_by) if sort_by else df, f"{root}/batch_id={batch_id}")
+    merge_batches(df.sparkSession, root, batch_id, sort_by)
+
+
+def merge_batches(spark: SparkSession, root: str, batch_id: int, sort_by: str | None = None) -> None:
+    """Write the last ``MERGE`` batches once more as one folder, and so on with ``MERGE`` such folders.
+
+    Batches ``a`` to ``b - 1`` go to ``root-merged/a-b``, in files of a good size.
+    A reader then opens fewer than ``MERGE`` folders of each size, however many
+    batches there were. A batch replayed after a failure makes up for a merge
+    that was missed or left unfinished; the batches' own folders stay.
+    """
+    end, size = batch_id + 1, MERGE
+    while end % size == 0:
+        found = _read_folders(spark, root, end - size, end)
+        if found is not None:
+            found = found.hint("rebalance")
+            write_once(found.sortWithinPartitions(sort_by) if sort_by else found, f"{root}-merged/{end - size}-{end}")
+        size *= MERGE
+
+
+def _folders(spark: SparkSession, root: str, start: int, end: int) -> tuple[list[str], list[str]]:
+    """The largest merged folders and the single ones that hold batches ``start`` to ``end - 1``."""
+    merged, single = [], []
+    while start < end:
+        size = 1
+        while start % (size * MERGE) == 0 and start + size * MERGE <= end:
+            size *= MERGE
+        while size > 1 and not path_exists(spark, f"{root}-merged/{start}-{start + size}/_SUCCESS"):
+            size //= MERGE
+        path = f"{root}/batch_id={start}"
+        if size > 1:
+            merged.append(f"{root}-merged/{start}-{start + size}")
+        elif path_exists(spark, path):
+            single.append(path)
+        start += size
+    return merged, single
+
+
+def _read_folders(spark: SparkSession, root: str, start: int, end: int, schema: str | None = None) -> DataFrame | None:
+    """The rows of some batches with their ``batch_id``; None without any."""
+    merged, single = _folders(spark, root, start, end)
+    reader = lambda: spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
+    parts = [reader().parquet(*merged)] if merged else []
+    if single:
+        parts.append(reader().option("basePath", root).parquet(*single).withColumn(
+            "batch_id", F.col("batch_id").cast("bigint")))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _batches_written(spark: SparkSession, root: str) -> int:
+    """One more than the last batch with a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = (f.getPath().getName() for f in found)
+    return 1 + max((int(n.partition("=")[2]) for n in names if n.startswith("batch_id=")), default=-1)
+
+
+def read_log(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows written by earlier batches (``batch_id < before``) with their ``batch_id``, or none yet."""
+    rows = None
+    if path_exists(spark, root):
+        rows = _read_folders(spark, root, 0, _batches_written(spark, root) if before is None else before, schema)
+    return spark.createDataFrame([], schema + ", batch_id bigint") if rows is None else rows
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """``read_log`` without the batches' numbers."""
+    return read_log(spark, root, schema, before).drop("batch_id")
 
 
 def run_query(query: StreamingQuery, done: Callable[[], bool] | None = None,
@@ -259,14 +325,14 @@ def ingest(stream: DataFrame, keywords: list[str], out: str, checkpoint: str,
     def body(batch: DataFrame, batch_id: int) -> None:
         target = f"{out}/topic/batch_id={batch_id}"
         if path_exists(batch.sparkSession, target + "/_SUCCESS"):
-            return
+            return merge_batches(batch.sparkSession, out + "/topic", batch_id)
         rows = batch.persist()
         if topic_format:
             # Published before the folder is completed: a crash in between can
             # repeat this batch's records on the topic, but never lose them.
             (rows.select("value").write.format(topic_format)
              .options(**(topic_options or {})).save())
-        write_once(rows, target)
+        write_batch(rows, out + "/topic", batch_id)
         rows.unpersist()
 
     return start(matched, body, checkpoint, trigger, "ingest_messages")
@@ -296,13 +362,13 @@ def tagged_stream(stream: DataFrame, lexicon: DataFrame, out: str, checkpoint: s
                              topic_tag(F.col("text")).alias("hash_tag"))
         target = f"{out}/index/batch_id={batch_id}"
         if path_exists(spark, target + "/_SUCCESS"):
-            return
+            return merge_batches(spark, out + "/index", batch_id)
         rows = rows.persist()
         if index_format:
             # Upserts keyed by msg_id, so a repeat after a crash rewrites the same documents.
             (rows.drop("seq").write.format(index_format).options(**(index_options or {}))
              .mode("append").save())
-        write_once(rows, target)
+        write_batch(rows, out + "/index", batch_id)
         rows.unpersist()
 
     return start_updates(firsts, body, checkpoint, trigger or {"processingTime": "20 seconds"},
@@ -347,7 +413,7 @@ def write_windows(batch: DataFrame, batch_id: int, out: str, every: str, fields:
     logged = batch.select("msg_id", "first", F.explode("starts").alias("window_start")).select(
         "window_start", "msg_id", "first.seq", (F.col("first.start") == F.col("window_start")).alias("counts"),
         *[F.col(f"first.{n}").alias(n) for n in names])
-    write_batch(logged.sortWithinPartitions("window_start"), out + "/log", batch_id)
+    write_batch(logged, out + "/log", batch_id, sort_by="window_start")
     own = spark.read.parquet(f"{out}/log/batch_id={batch_id}").select("window_start")
     low, high = own.agg(F.min("window_start"), F.max("window_start")).first()
     if low is None:
@@ -367,9 +433,7 @@ def read_windows(spark: SparkSession, out: str, fields: str) -> DataFrame:
     """``window_start, window_end`` and ``fields`` of each window, as its latest batch wrote them."""
     names = [f.split()[0] for f in fields.split(", ")]
     schema = f"window_start timestamp, window_end timestamp, {fields}"
-    if not path_exists(spark, out + "/results"):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema + ", batch_id bigint").parquet(out + "/results")
+    rows = read_log(spark, out + "/results", schema)
     latest = rows.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
     return (rows.join(latest, ["window_start", "batch_id"], "left_semi").where(F.col(names[-1]).isNotNull())
             .select("window_start", "window_end", *names))
