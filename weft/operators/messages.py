@@ -38,25 +38,23 @@ def parse_deliveries(feed: DataFrame, extra: list[str] | None = None) -> DataFra
     # The parser ignores what follows a value; in brackets, the payload must be
     # one whole element.
     v = F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))))
-    p = feed.select("seq", "received_at", "payload", *(extra or []), v.alias("_v"))
-    id_type = F.schema_of_variant(F.expr("variant_get(_v, '$[0].data.id')"))
-    text_type = F.schema_of_variant(F.expr("variant_get(_v, '$[0].data.text')"))
-    id_str = F.expr("variant_get(_v, '$[0].data.id', 'string')")
-    msg_id = F.when(id_str.rlike("^[0-9]+$"), id_str.try_cast("bigint"))
-    created = F.expr("variant_get(_v, '$[0].data.created_at', 'string')")
+    fields = "STRUCT<id: VARIANT, text: VARIANT, created_at: VARIANT, author_id: VARIANT>"
+    p = (feed.select("seq", "received_at", "payload", *(extra or []), v.alias("_v"))
+         .withColumn("_data", F.expr(f"try_variant_get(_v, '$[0].data', '{fields}')")))
+    kind = lambda name: F.coalesce(F.schema_of_variant(f"_data.{name}"), F.lit(""))
+    text = lambda name: F.expr(f"try_variant_get(_data.{name}, '$', 'string')")
+    msg_id = F.when(text("id").rlike("^[0-9]+$"), text("id").try_cast("bigint"))
+    created = text("created_at")
     reason = (F.when(F.col("payload").rlike(r"^\s*$"), "blank")
-              .when(F.coalesce(F.expr("schema_of_variant(variant_get(_v, '$[0]', 'variant')) NOT LIKE 'OBJECT%'"),
-                               F.lit(True))
-                    | F.expr("variant_get(_v, '$[1]', 'variant')").isNotNull()
-                    | ~F.col("payload").rlike(r"\}\s*$"), "bad_json")
-              .when((F.coalesce(id_type, F.lit("")) != "STRING") | msg_id.isNull(), "no_id")
-              .when(F.coalesce(text_type, F.lit("")) != "STRING", "no_text"))
+              .when(F.col("_v").isNull() | ~F.col("payload").rlike(r"^\s*\{") | ~F.col("payload").rlike(r"\}\s*$")
+                    | F.expr("variant_get(_v, '$[1]', 'variant')").isNotNull(), "bad_json")
+              .when((kind("id") != "STRING") | msg_id.isNull(), "no_id")
+              .when(kind("text") != "STRING", "no_text"))
     return p.select(
         "seq", "received_at", *(extra or []), reason.alias("reason"),
         msg_id.alias("msg_id"),
         F.when(created.rlike(ISO_TIME), utc_instant(created).try_cast("timestamp")).alias("created_at"),
-        F.expr("variant_get(_v, '$[0].data.author_id', 'string')").alias("author_id"),
-        F.expr("variant_get(_v, '$[0].data.text', 'string')").alias("text"))
+        text("author_id").alias("author_id"), text("text").alias("text"))
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
