@@ -37,6 +37,8 @@ QUERY_BLOCK = 1000
 #: A bucket is full at so many documents or impacts.
 BUCKET_ROWS = 4096
 BUCKET_IMPACTS = 1 << 20
+#: About so many of the longest vectors are searched before all others.
+FIRST_ROWS = 4 * BUCKET_ROWS
 SLICE = 1 << 20
 
 # ASCII letters and digits and every byte of other characters belong to terms; A-Z count as a-z.
@@ -212,12 +214,14 @@ def _search_block(content: DataFrame, queries: Queries, best: int) -> DataFrame:
     ranges = stored(vectors.where("octet_length(terms) > 0").mapInArrow(measure, VECTORS_DDL + ", norm double")
                     .repartitionByRange(F.desc("norm"), "doc_id").sortWithinPartitions(F.desc("norm"))
                     .withColumn("part", F.spark_partition_id()), "search/ranges")
-    longest = stored(search(ranges.where("part = 0"), [0] * len(queries.terms)), "search/longest")
+    first = ranges.where("part = 0").select("norm").orderBy(F.desc("norm")).limit(FIRST_ROWS)
+    cut = first.agg(F.min("norm")).first()[0] or 0.0
+    longest = stored(search(ranges.where(F.col("norm") >= cut), [0] * len(queries.terms)), "search/longest")
     least = [0] * len(queries.terms)
     scores = F.sort_array(F.collect_list("score"), asc=False)
     for query, score in longest.groupBy("query").agg(F.get(scores, F.lit(best - 1))).collect():
         least[query] = score or 0
-    return longest.unionByName(search(ranges.where("part > 0"), least))
+    return longest.unionByName(search(ranges.where(F.col("norm") < cut), least))
 
 
 def best_documents(docs: DataFrame, queries: DataFrame, best: int = BEST, id_col: str = "doc_id",
