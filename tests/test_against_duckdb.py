@@ -57,6 +57,9 @@ CASES = {
     "topic_tags": (messages.topic_tags, messages.TOPIC_TAGS_SQL),
     "sentiment_scores": (messages.sentiment_scores, messages.SENTIMENT_SCORES_SQL),
     "sentiment_by_topic": (messages.sentiment_by_topic, messages.SENTIMENT_BY_TOPIC_SQL),
+    "search_messages": (messages.search_messages, messages.SEARCH_MESSAGES_SQL),
+    "busiest_review_period": (reviews.busiest_review_period, reviews.BUSIEST_REVIEW_PERIOD_SQL),
+    "transposed_matrix_product": (matrix.transposed_matrix_product, matrix.TRANSPOSED_MATRIX_PRODUCT_SQL),
     "message_terms": (messages.message_terms, messages.MESSAGE_TERMS_SQL),
     "tfidf_weights": (messages.tfidf_weights, messages.TFIDF_WEIGHTS_SQL),
     "ratings_split": (recommender.ratings_split, recommender.RATINGS_SPLIT_SQL),

@@ -3,8 +3,11 @@ right factor."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,3 +80,25 @@ def multiply_rows(rows: DataFrame, b: np.ndarray) -> DataFrame:
         return pd.Series(list(block @ bt))
 
     return rows.select("row_id", times_b(F.col("values")).alias("values"))
+
+
+def transposed_product(rows: DataFrame, width: int) -> DataFrame:
+    """``(row_id, values)`` of A transposed times A, for the rows ``values`` of A; none if A has no rows.
+
+    Each task adds up its own rows' product, ``width`` x ``width`` cells however
+    many rows there are, and the tasks' products are summed cell by cell.
+    """
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros((width, width)), 0
+        for batch in batches:
+            block = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            total += block.T @ block
+            n += len(block)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int64()), pa.array(list(total))],
+                                             ["row_id", "values"])
+
+    parts = rows.select("values").mapInArrow(add_up, "row_id bigint, values array<double>")
+    cells = parts.select("row_id", F.posexplode("values")).groupBy("row_id", "pos").agg(F.sum("col").alias("value"))
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "value")))
+    return cells.groupBy("row_id").agg(F.transform(ordered, lambda c: c["value"]).alias("values"))

@@ -8,11 +8,14 @@ functions serve the batch jobs and the streaming ``foreachBatch`` bodies.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.text import (ascii_words, clean_text, mentions_keyword, sentiment_label,
                                  word_terms)
+from weft.session import write_table
 
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
@@ -140,3 +143,29 @@ def tfidf(counts: DataFrame, n_docs: Column) -> DataFrame:
         (F.col("n") * (F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0)).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("msg_id")))
     return raw.select("msg_id", "term", (F.col("w") / norm).alias("weight"))
+
+
+def ranked_messages(msgs: DataFrame, queries: list[str], k: int, path: str) -> DataFrame:
+    """``(query, position, msg_id, score)``: each query's ``k`` best messages by BM25 (k1 = 1.2, b = 0.75).
+
+    Scores are compared to nine decimals, ties go to the smaller msg_id. Only
+    the words that a query holds are kept of a message, with its length; these
+    are written under ``path``.
+    """
+    asked = {q: set(re.findall("[a-z0-9]+", q.encode("ascii", "ignore").decode().lower())) for q in queries}
+    wanted = sorted(set().union(*asked.values())) or [""]
+    words = write_table(msgs.select("msg_id", ascii_words(F.col("text")).alias("words")).select(
+        "msg_id", F.size("words").alias("length"), F.filter("words", lambda w: w.isin(wanted)).alias("words")),
+        path + "/words")
+    n_docs, mean = words.agg(F.count(F.lit(1)), F.avg("length")).first()
+    counts = (words.select("msg_id", "length", F.explode("words").alias("term"))
+              .groupBy("msg_id", "length", "term").agg(F.count(F.lit(1)).alias("f")))
+    rarity = counts.groupBy("term").agg(F.count(F.lit(1)).alias("n")).select(
+        "term", F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
+    terms = msgs.sparkSession.createDataFrame([(q, t) for q, ts in asked.items() for t in sorted(ts)],
+                                              "query string, term string")
+    weight = F.col("idf") * F.col("f") / (F.col("f") + 1.2 * (0.25 + 0.75 * F.col("length") / (mean or 1.0)))
+    scores = counts.join(rarity, "term").join(terms, "term").groupBy("query", "msg_id").agg(F.sum(weight).alias("score"))
+    order = Window.partitionBy("query").orderBy(F.desc(F.round("score", 9)), "msg_id")
+    return (scores.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("query", "position", "msg_id", "score"))

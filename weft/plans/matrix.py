@@ -58,6 +58,11 @@ def matrix_product_entries(spark: SparkSession, base_dir: str) -> DataFrame:
         "row_id", F.col("pos").cast("int").alias("col_id"), F.col("col").alias("value"))
 
 
+def transposed_matrix_product(spark: SparkSession, base_dir: str, width: int = WIDTH) -> DataFrame:
+    """The left matrix transposed times itself, as covariances and least squares need."""
+    return mx.transposed_product(_left(spark, base_dir, width).where("valid"), width)
+
+
 # DuckDB statements. CELLS parses both factors into long form.
 _CELLS = r"""
 WITH lc AS (
@@ -94,3 +99,14 @@ SELECT row_id, list(v ORDER BY j) AS values FROM prod GROUP BY row_id
 MATRIX_PRODUCT_ENTRIES_SQL = _CELLS + """
 SELECT row_id, j::INT AS col_id, v AS value FROM prod
 """
+
+TRANSPOSED_MATRIX_PRODUCT_SQL = r"""
+WITH lc AS (
+  SELECT string_split(trim(regexp_replace(cells, '[ \t\r\n]+', ' ', 'g')), ' ') AS c FROM left_matrix
+), a AS (
+  SELECT row_number() OVER () AS r, c FROM lc
+  WHERE len(c) = 100 AND len(list_filter(c, lambda x: NOT regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))) = 0
+), cell AS (SELECT r, generate_subscripts(c, 1) - 1 AS i, unnest(c)::DOUBLE AS x FROM a),
+product AS (SELECT p.i, q.i AS j, sum(p.x * q.x) AS v FROM cell p JOIN cell q USING (r) GROUP BY p.i, q.i)
+SELECT i::BIGINT AS row_id, list(v ORDER BY j) AS values FROM product GROUP BY i
+"""

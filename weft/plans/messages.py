@@ -13,6 +13,8 @@ from weft.sources.text import write_lines
 
 # Keywords that select messages for matching and clustering when the caller names none.
 DEFAULT_KEYWORDS = ("covid19", "weather")
+# Full-text queries when the caller names none.
+DEFAULT_QUERIES = ("covid19 weather", "corona crisis")
 # Search index that documents are exported for when the caller names none.
 DEFAULT_INDEX = "hash_tags_sentiment_analysis"
 
@@ -96,6 +98,12 @@ def search_documents(spark: SparkSession, base_dir: str, index_name: str = DEFAU
     return table
 
 
+def search_messages(spark: SparkSession, base_dir: str, queries: tuple[str, ...] = DEFAULT_QUERIES,
+                    k: int = 10) -> DataFrame:
+    """The ``k`` messages that match each query best."""
+    return ms.ranked_messages(load_messages(spark, base_dir), list(queries), k, run_dir(spark, "search_messages"))
+
+
 def message_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bag of words of each cleaned message without stop words."""
     return ms.term_counts(load_messages(spark, base_dir).select("msg_id", "text"),
@@ -211,3 +219,17 @@ TFIDF_WEIGHTS_SQL = _TERMS + """
 )
 SELECT msg_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY msg_id)) AS weight FROM raw
 """
+
+SEARCH_MESSAGES_SQL = MESSAGES_SQL.rstrip() + r""",
+words AS (SELECT msg_id, regexp_extract_all(lower(regexp_replace(text, '[^\x00-\x7F]', '', 'g')), '[a-z0-9]+') AS w FROM msgs),
+q AS (SELECT * FROM (VALUES ('covid19 weather', 'covid19'), ('covid19 weather', 'weather'),
+                            ('corona crisis', 'corona'), ('corona crisis', 'crisis')) v(query, term)),
+tf AS (SELECT msg_id, len(w) AS length, term, len(list_filter(w, lambda x: x = term)) AS f
+       FROM words, (SELECT DISTINCT term FROM q) WHERE list_contains(w, term)),
+scores AS (
+  SELECT query, msg_id, sum(ln(1 + ((SELECT count(*) FROM words) - n + 0.5) / (n + 0.5)) * f
+                            / (f + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(w)) FROM words)))) AS score
+  FROM tf JOIN (SELECT term, count(*) AS n FROM tf GROUP BY term) USING (term) JOIN q USING (term) GROUP BY query, msg_id)
+SELECT query, (row_number() OVER (PARTITION BY query ORDER BY round(score, 9) DESC, msg_id))::INT AS position, msg_id, score
+FROM scores QUALIFY position <= 10
+"""

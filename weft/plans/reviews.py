@@ -169,7 +169,49 @@ def business_rating_trend(spark: SparkSession, base_dir: str) -> DataFrame:
                          mean(F.sum("total").over(to_date), F.sum("rated").over(to_date)).alias("mean_to_date"))
 
 
+DAY = 86_400_000_000  # microseconds
+
+
+def busiest_review_period(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """The ``days`` days in which each business got the most reviews, and the mean stars inside and outside.
+
+    A period starts at a review, so each review counts those that follow it in
+    time. A business's reviews are dealt into stretches of ``days`` days and each
+    also goes to the stretch before its own, which makes stretches independent:
+    a business with a large share of all reviews spreads over many tasks.
+    """
+    r = read_table(spark, base_dir, "reviews", ["review_id", "business_id", "stars", "posted_at"])
+    at, own = F.unix_micros("posted_at"), F.floor(F.unix_micros("posted_at") / (days * DAY))
+    stretches = (r.dropDuplicates(["review_id"]).withColumns({"at": at, "own": own})
+                 .withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") - 1))))
+    period = Window.partitionBy("business_id", "stretch").orderBy("at").rangeBetween(0, days * DAY - 1)
+    inside = F.struct(F.count(F.lit(1)).over(period).alias("n"), (-F.col("at")).alias("earlier"),
+                      F.col("posted_at").alias("start"), F.sum("stars").over(period).alias("total"),
+                      F.count("stars").over(period).alias("rated"))
+    best = (stretches.withColumn("period", inside).where(F.col("stretch") == F.col("own")).groupBy("business_id")
+            .agg(F.max("period").alias("p"), F.count(F.lit(1)).alias("n_total"), F.sum("stars").alias("total"),
+                 F.count("stars").alias("rated")))
+    mean = lambda total, n: F.when(n > 0, total / n)
+    outside = F.coalesce("total", F.lit(0.0)) - F.coalesce("p.total", F.lit(0.0))
+    return best.select("business_id", F.col("p.start").alias("period_start"), F.col("p.n").alias("n_reviews"), "n_total",
+                       mean(F.col("p.total"), F.col("p.rated")).alias("mean_stars"),
+                       mean(outside, F.col("rated") - F.col("p.rated")).alias("mean_stars_outside"))
+
+
 # DuckDB statements of the same results.
+BUSIEST_REVIEW_PERIOD_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id) * FROM reviews),
+periods AS (
+  SELECT business_id, posted_at AS period_start, count(*) OVER p AS n, sum(stars) OVER p AS total, count(stars) OVER p AS rated
+  FROM r WINDOW p AS (PARTITION BY business_id ORDER BY posted_at
+                      RANGE BETWEEN CURRENT ROW AND INTERVAL '2591999.999999 seconds' FOLLOWING)
+), best AS (SELECT DISTINCT ON (business_id) * FROM periods ORDER BY business_id, n DESC, period_start)
+SELECT business_id, period_start, n AS n_reviews, a.n_total, CASE WHEN rated > 0 THEN total / rated END AS mean_stars,
+       CASE WHEN a.n_rated > rated THEN (a.total_all - coalesce(total, 0)) / (a.n_rated - rated) END AS mean_stars_outside
+FROM best JOIN (SELECT business_id, count(*) AS n_total, count(stars) AS n_rated, sum(stars) AS total_all
+                FROM r GROUP BY business_id) a USING (business_id)
+"""
+
 _NAME = "CASE WHEN name IS NULL THEN NULL ELSE substring(name, 1, greatest(length(name) - 1, 0)) END"
 
 RATINGS_BY_PLACE_SQL = f"""
