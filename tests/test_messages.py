@@ -138,3 +138,13 @@ def test_an_object_with_a_repeated_key_is_read(spark):
     feed = spark.createDataFrame([(1, None, payload)], "seq bigint, received_at timestamp, payload string")
     row = ms.parse_deliveries(feed).first()
     assert (row.reason, row.msg_id, row.text) == (None, 5, "new")
+
+
+def test_a_bare_http_stays_in_clean_text(spark):
+    from pyspark.sql import functions as F
+
+    from weft.functions.text import clean_text
+    texts = {"go http now": "go http now", "ends in HTTP": "ends in http", "see http://a.b/c there": "see  there",
+             "https": "", "http​ x": " x"}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r[0]: r[1] for r in rows.select("text", clean_text(F.col("text"))).collect()} == texts
