@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.batches import keyed_text, slices
+from weft.llm.batches import keyed_text, slices, stored
 from weft.sources.tables import read_table
 
 BUCKETS = 2048
@@ -35,12 +35,16 @@ _LETTERS = bytes(b | 0x20 if chr(b).isalpha() and b < 128 else b if b > 127 else
 
 @dataclass
 class LanguageModel:
-    """``centroids[i]`` belongs to ``languages[i]``; ``nearest[i, length]`` is the least cosine it accepts."""
+    """``centroids[i]`` belongs to ``languages[i]``; ``nearest[i, length]`` is the least cosine it accepts.
+
+    ``examples[i]`` texts of that language were drawn to find its centroids.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
     nearest: np.ndarray
+    examples: list[int]
 
 
 def ngram_counts(content: bytes) -> np.ndarray:
@@ -109,7 +113,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Learn from the rows with a language and a text.
 
     Document frequencies count every such row. Centroids are fitted on about
-    ``sample`` texts per language, which come to the driver as vectors.
+    ``sample`` texts per language, each language in a task of its own; only the
+    centroids come to the driver.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
 
@@ -128,11 +133,12 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         seen[bucket] = n
     idf = (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1).astype(np.float32)
 
-    sizes = known.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n"))
+    # Written first, so that Spark plans the join by its real size: one row per language.
+    sizes = stored(known.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n")), "language_sizes")
     # Drawn by row: ids may repeat or be missing, and their rows would all be drawn together.
     drawn = (known.select(F.col(lang_col).alias("lang"), F.rand(1).alias("draw"),
                           F.col(text_col).cast("binary").alias("content"))
-             .join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("n") < sample)
+             .join(sizes, "lang").where(F.col("draw") * F.col("n") < sample)
              .select("lang", "content"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,19 +153,24 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 [batch["lang"], pa.array([r.tobytes() for r in rows], pa.binary()),
                  pa.array(lengths.tolist(), pa.list_(pa.int32()))], ["lang", "vectors", "lengths"])
 
-    by_language: dict[str, list[tuple[bytes, list[int]]]] = {}
-    for lang, pair, lengths in drawn.mapInArrow(
-            vectors, "lang string, vectors binary, lengths array<int>").collect():
-        by_language.setdefault(lang, []).append((bytes(pair), lengths))
-    centroids, languages, nearest = [np.zeros((0, BUCKETS), np.float32)], [], [np.zeros((0, LENGTHS))]
-    for lang in sorted(by_language):
-        pairs, lengths = zip(*sorted(by_language[lang]))
-        both = np.stack([np.frombuffer(p, np.float32).reshape(2, BUCKETS) for p in pairs])
+    def fit(texts: pa.Table) -> pa.Table:
+        rows = sorted(zip(texts["vectors"].to_pylist(), texts["lengths"].to_pylist()))
+        both = np.stack([np.frombuffer(pair, np.float32).reshape(2, BUCKETS) for pair, _ in rows])
         found = cluster_centroids(both[:, 0], CENTROIDS)
-        centroids.append(found)
-        languages += [lang] * len(found)
-        nearest += [least_cosines(both[:, 0], both, np.array(lengths))] * len(found)
-    return LanguageModel(idf, np.vstack(centroids), languages, np.vstack(nearest))
+        nearest = least_cosines(both[:, 0], both, np.array([lengths for _, lengths in rows]))
+        return pa.table({"lang": texts["lang"][:1], "centroids": [found.astype(np.float32).tobytes()],
+                         "nearest": [nearest.tolist()], "n": [len(rows)]})
+
+    fitted = (drawn.mapInArrow(vectors, "lang string, vectors binary, lengths array<int>").groupBy("lang")
+              .applyInArrow(fit, "lang string, centroids binary, nearest array<double>, n bigint").collect())
+    model = LanguageModel(idf, np.zeros((0, BUCKETS), np.float32), [], np.zeros((0, LENGTHS)), [])
+    for lang, content, nearest, n in sorted(fitted):
+        found = np.frombuffer(content, np.float32).reshape(-1, BUCKETS)
+        model.centroids = np.vstack((model.centroids, found))
+        model.nearest = np.vstack((model.nearest, [nearest] * len(found)))
+        model.languages += [lang] * len(found)
+        model.examples += [n] * len(found)
+    return model
 
 
 PREDICTED = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),

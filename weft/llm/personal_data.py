@@ -14,7 +14,9 @@ Spans of the strict patterns always stay; the classifier decides on the rest.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +118,11 @@ def votes(text: str, kind: int, start: int, end: int, strict: bool) -> tuple[int
 def candidates(text: str) -> list[tuple[int, int, int, bool, str]]:
     """``(kind, start, end, strict, pattern)``; a loose candidate that overlaps a strict one is none."""
     strict = strict_spans(text)
-    loose = [x for x in loose_spans(text) if not any(x[1] < s[2] and s[1] < x[2] for s in strict)]
+    by_start = sorted((start, end) for _, start, end in strict)
+    starts = [start for start, _ in by_start]
+    # reach[i]: the farthest end of the first i strict spans.
+    reach = [0, *accumulate((end for _, end in by_start), max)]
+    loose = [x for x in loose_spans(text) if reach[bisect_left(starts, x[2])] <= x[1]]
     return [(*x, known, " ".join(map(str, (x[0], *votes(text, *x, known)))))
             for known, spans in ((True, strict), (False, loose)) for x in spans]
 
