@@ -32,3 +32,29 @@ def test_malformed_right_factor_fails(spark):
     short = spark.createDataFrame([(0, "1 2")], "row_id bigint, cells string")
     with pytest.raises(ValueError):
         mx.load_right_factor(short, 2)
+
+
+@pytest.mark.parametrize("side", [3, 256])
+def test_blocked_product_matches_numpy(spark, side):
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(-9, 9, (17, 11)).astype(float), rng.integers(-9, 9, (11, 8)).astype(float)
+    schema = "row_id bigint, values array<double>"
+    left = spark.createDataFrame([(5 * i, r.tolist()) for i, r in enumerate(a)], schema)
+    right = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(b)], schema)
+    found = {r.row_id: list(r["values"]) for r in mx.blocked_product(left, right, side).collect()}
+    assert found == {5 * i: r.tolist() for i, r in enumerate(a @ b)}
+    assert mx.blocked_product(left.limit(0), right, side).count() == 0
+    for wrong in (right.limit(0), right.where("row_id != 4"), right.where("row_id < 10"), right.union(right.limit(1))):
+        with pytest.raises(ValueError):
+            mx.blocked_product(left, wrong, side)
+
+
+def test_large_right_factor_stays_on_the_executors(spark):
+    """Both factors are made by Spark: (i + k) mod 7 times (k * j) mod 5."""
+    n = 1500
+    row = lambda f: f"select id as row_id, transform(sequence(0, {n - 1}), x -> cast({f} as double)) as values from range("
+    left, right = spark.sql(row("(id + x) % 7") + "40)"), spark.sql(row("(id * x) % 5") + f"{n})")
+    k = np.arange(n)
+    want = ((np.arange(40)[:, None] + k) % 7) @ (np.outer(k, k) % 5)
+    for r in mx.blocked_product(left, right).collect():
+        assert r["values"] == want[r.row_id].tolist()

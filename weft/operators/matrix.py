@@ -1,5 +1,5 @@
-"""Dense matrix operators: text rows to vectors, and a product with a small
-right factor."""
+"""Dense matrix operators: text rows to vectors, products with a small right
+factor and with one of any size."""
 
 from __future__ import annotations
 
@@ -82,6 +82,65 @@ def multiply_rows(rows: DataFrame, b: np.ndarray) -> DataFrame:
     return rows.select("row_id", times_b(F.col("values")).alias("values"))
 
 
+def blocked_product(left: DataFrame, right: DataFrame, side: int = 256) -> DataFrame:
+    """``(row_id, values)`` of left times right, for factors of any size.
+
+    Both hold ``row_id`` and ``values``. Those of ``right`` are numbered from 0,
+    as many as ``left`` has columns; anything else raises. Both are cut into
+    blocks of at most ``side`` x ``side`` cells and joined on the inner block, so a
+    task holds a few blocks at a time and no factor reaches Spark's driver. The
+    products for one block of the result arrive one after another and are
+    added up as they come.
+    """
+    n, first, last, distinct, narrow, wide = right.agg(
+        F.count(F.lit(1)), F.min("row_id"), F.max("row_id"), F.count_distinct("row_id"),
+        F.min(F.size("values")), F.max(F.size("values"))).first()
+    if not n or (first, last, distinct, narrow) != (0, n - 1, n, wide):
+        raise ValueError("right factor needs rows of one width, numbered from 0")
+    if not left.where(F.col("row_id").isNull() | ~F.size("values").eqNullSafe(n)).isEmpty():
+        raise ValueError(f"left factor needs numbered rows of {n} cells")
+
+    pieces = F.posexplode(F.transform(F.sequence(F.lit(0), F.floor((F.size("values") - 1) / side)),
+                                      lambda i: F.slice("values", (i * side + 1).cast("int"), side)))
+    band = F.floor(F.col("row_id") / side)
+    gathered = F.sort_array(F.collect_list(F.struct("row_id", "piece")))
+    tall = (left.select(band.alias("band"), "row_id", pieces.alias("inner", "piece"))
+            .groupBy("band", F.col("inner").cast("bigint")).agg(gathered.alias("a")))
+    flat = (right.select(band.alias("inner"), "row_id", pieces.alias("strip", "piece"))
+            .groupBy("inner", "strip").agg(gathered.alias("b")))
+    pairs = (tall.join(flat, "inner").select("band", "strip", "a", "b")
+             .repartition("band", "strip").sortWithinPartitions("band", "strip"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, total = None, None, None
+        for batch in batches:
+            for i, at in enumerate(zip(batch["band"].to_pylist(), batch["strip"].to_pylist())):
+                a, b = batch["a"][i].values, batch["b"][i].values
+                product = _block(a) @ _block(b)
+                if at == place:
+                    total += product
+                    continue
+                if place:
+                    yield _result_block(ids, place[1], total)
+                place, ids, total = at, a.flatten()[0], product
+        if place:
+            yield _result_block(ids, place[1], total)
+
+    blocks = pairs.mapInArrow(add_up, "row_id bigint, strip int, piece array<double>")
+    return blocks.groupBy("row_id").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("strip", "piece"))), lambda p: p["piece"]))
+        .alias("values"))
+
+
+def _block(rows: pa.StructArray) -> np.ndarray:
+    return rows.flatten()[1].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def _result_block(ids: pa.Array, strip: int, block: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([ids, pa.array([strip] * len(ids), pa.int32()), pa.array(list(block))],
+                                      ["row_id", "strip", "piece"])
+
+
 def transposed_product(rows: DataFrame, width: int) -> DataFrame:
     """``(row_id, values)`` of A transposed times A, for the rows ``values`` of A; none if A has no rows.
 

@@ -58,6 +58,20 @@ def matrix_product_entries(spark: SparkSession, base_dir: str) -> DataFrame:
         "row_id", F.col("pos").cast("int").alias("col_id"), F.col("col").alias("value"))
 
 
+def blocked_matrix_product(spark: SparkSession, base_dir: str, side: int = 64) -> DataFrame:
+    """Valid left-matrix rows times the right matrix, block by block, whatever the right matrix's size.
+
+    Rows of the left matrix count as valid if they have as many numbers as the right one has rows.
+    """
+    out = run_dir(spark, "blocked_matrix_product")
+    right = read_table(spark, base_dir, "right_matrix", ["row_id", "cells"])
+    height = right.count()
+    left = write_table(_left(spark, base_dir, height).where("valid").select("row_id", "values"), out + "/left")
+    width = right.select(F.max(F.size(mx.cells(F.col("cells"))))).first()[0]
+    right = write_table(mx.parse_rows(right, width or 0).select("row_id", "values"), out + "/right")
+    return write_table(mx.blocked_product(left, right, side), out + "/product")
+
+
 def transposed_matrix_product(spark: SparkSession, base_dir: str, width: int = WIDTH) -> DataFrame:
     """The left matrix transposed times itself, as covariances and least squares need."""
     return mx.transposed_product(_left(spark, base_dir, width).where("valid"), width)
