@@ -50,6 +50,7 @@ CASES = {
     "ragged_matrix_rows": (matrix.ragged_matrix_rows, matrix.RAGGED_MATRIX_ROWS_SQL),
     "matrix_product_rows": (matrix.matrix_product_rows, matrix.MATRIX_PRODUCT_ROWS_SQL),
     "matrix_product_entries": (matrix.matrix_product_entries, matrix.MATRIX_PRODUCT_ENTRIES_SQL),
+    "similar_films": (recommender.similar_films, recommender.SIMILAR_FILMS_SQL),
     "blocked_matrix_product": (matrix.blocked_matrix_product, matrix.MATRIX_PRODUCT_ROWS_SQL),
     "extract_messages": (messages.extract_messages, messages.EXTRACT_MESSAGES_SQL),
     "malformed_feed_records": (messages.malformed_feed_records, messages.MALFORMED_FEED_RECORDS_SQL),

@@ -1,6 +1,7 @@
 """Streams cut into several micro-batches give the whole-table results, and a
 restart from the checkpoint neither loses nor repeats rows."""
 
+import json
 import os
 import random
 import shutil
@@ -262,3 +263,30 @@ def test_finished_batches_are_merged(spark, tmp_path, monkeypatch):
     assert [p.rsplit("/")[-1] for p in merged + single] == ["0-9", "9-18", "batch_id=18", "batch_id=19"]
     assert {r.n for r in feed.read_batches(spark, root, "n bigint, k int", before=7).collect()} == {0, 1, 2, 3, 4, 6}
     assert feed.read_batches(spark, str(tmp_path / "none"), "n bigint").count() == 0
+
+
+def test_late_messages_join_and_leave_sessions(spark, tmp_path):
+    """Invented posts in five batches, the query stopped after every one."""
+    batches = [
+        [(0, 0, 0, 1, "ann"), (1, 0, 8, 2, "ann"), (0, 1, 30, 3, "bob"), (0, 2, 30, 4, None)],
+        [(2, 0, 4, 5, "ann")],  # connects ann's two sessions
+        [(3, 0, 29, 3, "cat"), (3, 1, 60, 3, "bob")],  # message 3 came first for cat, so bob has none
+        [(1, 1, 13, 6, "ann")],  # a pause of exactly five minutes
+        [(1, 1, 13, 6, "ann")],
+    ]
+    src, out = tmp_path / "topic", str(tmp_path / "out")
+    seen = []
+    for i, batch in enumerate(batches):
+        rows = [(part, offset, minute, json.dumps({"data": {"id": str(m), "text": "t", "author_id": author}}))
+                for part, offset, minute, m, author in batch]
+        (spark.createDataFrame(rows, "partition int, record_offset bigint, minute int, value string")
+         .selectExpr("partition", "record_offset", "timestamp_seconds(minute * 60) AS record_time", "value")
+         .coalesce(1).write.mode("append").parquet(str(src)))
+        feed.run_query(feed.author_sessions(feed.read_topic_stream(spark, str(src)), out, out + "/_ckpt"))
+        found = feed.read_author_sessions(spark, out).selectExpr(
+            "author_id", "unix_seconds(session_start) / 60 AS a", "unix_seconds(session_end) / 60 AS b", "n_messages")
+        seen.append(sorted(tuple(r) for r in found.collect()))
+    assert seen[0] == [("ann", 0, 0, 1), ("ann", 8, 8, 1), ("bob", 30, 30, 1)]
+    assert seen[1] == [("ann", 0, 8, 3), ("bob", 30, 30, 1)]
+    assert seen[2] == [("ann", 0, 8, 3), ("cat", 29, 29, 1)]
+    assert seen[3] == seen[4] == [("ann", 0, 8, 3), ("ann", 13, 13, 1), ("cat", 29, 29, 1)]

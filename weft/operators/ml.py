@@ -99,6 +99,32 @@ def als_recommend(ratings: DataFrame, k: int, rank: int, max_iter: int = 20,
             .select("user_id", "position", "item_id", F.col("prediction").cast("double").alias("prediction")))
 
 
+def similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``(item_id, position, similar_id, similarity)``: the ``k`` items whose raters' tastes agree most.
+
+    ``ratings`` has each (user, item) once. A user's taste for an item is the
+    rating less the user's mean; similarity is the cosine of two items' tastes,
+    over the users who rated both. Products are summed map-side, so only one
+    row per pair of items and task is shuffled. Items that everyone finds
+    average have no direction and are left out.
+    """
+    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+    tastes = ratings.join(means, "user_id").select("user_id", "item_id", (F.col("rating") - F.col("mean")).alias("taste"))
+    norms = tastes.groupBy("item_id").agg(F.sqrt(F.sum(F.col("taste") ** 2)).alias("norm")).where("norm > 0")
+    tastes = write_table(tastes.join(norms, "item_id").select("user_id", "item_id", (F.col("taste") / F.col("norm")).alias("taste")),
+                         run_dir(ratings.sparkSession, "tastes"))
+    other = tastes.select("user_id", F.col("item_id").alias("similar_id"), F.col("taste").alias("other"))
+    pairs = (tastes.join(other, "user_id").where(F.col("item_id") < F.col("similar_id"))
+             .groupBy("item_id", "similar_id").agg(F.sum(F.col("taste") * F.col("other")).alias("s"))
+             .withColumn("similarity", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "s"))))
+    both = F.explode(F.array(F.struct("item_id", "similar_id", "similarity"),
+                             F.struct(F.col("similar_id").alias("item_id"), F.col("item_id").alias("similar_id"),
+                                      "similarity")))
+    order = Window.partitionBy("item_id").orderBy(F.desc(F.round("similarity", 9)), "similar_id")
+    return (pairs.select(both.alias("p")).select("p.*").withColumn("position", F.row_number().over(order))
+            .where(F.col("position") <= k).select("item_id", "position", "similar_id", "similarity"))
+
+
 def rmse(pred: DataFrame) -> DataFrame:
     return pred.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"))
 

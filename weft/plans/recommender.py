@@ -51,6 +51,15 @@ def film_recommendations(spark: SparkSession, base_dir: str, k: int = 10, rank:
     return write_table(best.select("user_id", "position", "item_id", "title", "prediction"), out + "/best")
 
 
+def similar_films(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` films most like each rated film by the tastes of those who rated both, with their titles."""
+    ratings = read_table(spark, base_dir, "ratings", ["user_id", "item_id", "rating"])
+    films = read_table(spark, base_dir, "films", ["item_id", "title"]).dropDuplicates(["item_id"])
+    best = ml.similar_items(ratings.dropDuplicates(["user_id", "item_id"]), k)
+    return (best.join(films.withColumnRenamed("item_id", "similar_id"), "similar_id", "left")
+            .select("item_id", "position", "similar_id", "title", "similarity"))
+
+
 def evaluate_recommender(spark: SparkSession, base_dir: str,
                          ranks: tuple[int, ...] = DEFAULT_RANKS) -> DataFrame:
     """Held-out RMSE of ALS per rank, and which rank is best (the smaller on a tie).
@@ -137,3 +146,16 @@ SELECT genre, count(*)::BIGINT AS n_films, coalesce(sum(s.n), 0)::BIGINT AS n_ra
        sum(s.total) / sum(s.n) AS mean_rating
 FROM g LEFT JOIN s USING (item_id) GROUP BY genre
 """
+
+SIMILAR_FILMS_SQL = """
+WITH t AS (SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS taste
+           FROM (SELECT DISTINCT user_id, item_id, rating FROM ratings)),
+n AS (SELECT item_id, sqrt(sum(taste * taste)) AS norm FROM t GROUP BY item_id HAVING sum(taste * taste) > 0),
+s AS (SELECT a.item_id, b.item_id AS similar_id, sum(a.taste * b.taste) AS dot
+      FROM t a JOIN t b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY a.item_id, b.item_id),
+c AS (SELECT s.item_id, similar_id, dot / (x.norm * y.norm) AS similarity
+      FROM s JOIN n x ON x.item_id = s.item_id JOIN n y ON y.item_id = similar_id)
+SELECT c.item_id, (row_number() OVER (PARTITION BY c.item_id ORDER BY round(similarity, 9) DESC, similar_id))::INT AS position,
+       similar_id, title, similarity
+FROM c LEFT JOIN films f ON f.item_id = similar_id QUALIFY position <= 10
+"""

@@ -534,6 +534,65 @@ def read_topic_firsts(spark: SparkSession, out: str) -> DataFrame:
     return best.select("msg_id", "m.partition", "m.record_offset", "m.record_time", "m.text")
 
 
+AUTHOR_LOG = "author_id string, msg_id bigint, record_time timestamp, partition int, record_offset bigint, counts boolean"
+SESSIONS = "author_id string, session_start timestamp, session_end timestamp, n_messages bigint"
+
+
+def author_sessions(topic: DataFrame, out: str, checkpoint: str, gap: str = "5 minutes",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Activity sessions of each author on a topic: a pause of ``gap`` or more ends a session.
+
+    A message counts at its earliest delivery over all partitions, for the author
+    named there; without one it counts for nobody. The state store keeps that
+    delivery and all authors that a message was ever delivered for. Each batch works out
+    the sessions of the authors it touches anew from the log of deliveries, so a late
+    message joins the sessions it connects, and one that turns out to be
+    earlier or someone else's leaves its old session.
+    """
+    records = topic.select("partition", "record_offset", F.col("record_time").alias("received_at"),
+                           F.col("value").alias("payload"), F.col("record_offset").alias("seq"))
+    usable = ms.parse_deliveries(records, ["partition", "record_offset"]).where(F.col("reason").isNull())
+    firsts = usable.withColumnRenamed("received_at", "record_time").groupBy("msg_id").agg(
+        F.min(F.struct("record_time", "partition", "record_offset", "author_id")).alias("first"),
+        F.collect_set("author_id").alias("authors"))
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("msg_id", "first", F.explode("authors").alias("author_id")).persist()
+        counts = F.col("author_id").eqNullSafe(F.col("first.author_id")).alias("counts")
+        write_batch(rows.select("author_id", "msg_id", "first.record_time", "first.partition", "first.record_offset",
+                                counts), out + "/log", batch_id, sort_by="author_id")
+        touched = rows.select("author_id").distinct()
+        log = read_batches(batch.sparkSession, out + "/log", AUTHOR_LOG, before=batch_id + 1)
+        found = _sessions(log.join(touched, "author_id", "left_semi"), gap)
+        # An author whose last message moved away keeps a row without a session.
+        write_batch(touched.join(found, "author_id", "left"), out + "/sessions", batch_id)
+        rows.unpersist()
+
+    return start_updates(firsts, body, checkpoint, trigger, "author_sessions")
+
+
+def _sessions(log: DataFrame, gap: str) -> DataFrame:
+    """``(author_id, session_start, session_end, n_messages)`` by each message's earliest logged delivery."""
+    first = F.min(F.struct("record_time", "partition", "record_offset", "counts")).alias("first")
+    posts = (log.groupBy("author_id", "msg_id").agg(first).where("first.counts")
+             .select("author_id", "msg_id", "first.record_time"))
+    order = Window.partitionBy("author_id").orderBy("record_time", "msg_id")
+    goes_on = F.col("record_time") < F.lag("record_time").over(order) + F.expr(f"INTERVAL {gap}")
+    opens = F.when(goes_on, 0).otherwise(1)
+    return (posts.withColumn("opens", opens).withColumn("session", F.sum("opens").over(order))
+            .groupBy("author_id", "session")
+            .agg(F.min("record_time").alias("session_start"), F.max("record_time").alias("session_end"),
+                 F.count(F.lit(1)).alias("n_messages")).drop("session"))
+
+
+def read_author_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """Every author's sessions as of the last batch that touched them."""
+    log = read_log(spark, out + "/sessions", SESSIONS)
+    last = log.groupBy("author_id").agg(F.max("batch_id").alias("batch_id"))
+    return (log.join(last, ["author_id", "batch_id"], "left_semi").where(F.col("session_start").isNotNull())
+            .drop("batch_id"))
+
+
 FIRSTS_SCHEMA = "msg_id bigint, seq bigint, received_at timestamp, text string, matches boolean, file bigint"
 FIRSTS = ["msg_id", "seq", "received_at", "text", "matches", "file"]
 
