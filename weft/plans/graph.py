@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.parsing import format_long_list
 from weft.operators import graph as g
+from weft.operators.circles import circles
 from weft.operators.components import connected_components
 from weft.operators.suggestions import suggested_friends
 from weft.session import run_dir, write_table
@@ -75,6 +76,19 @@ def friend_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.join(sizes, "community_id").select("user_id", "community_id", "n_members")
 
 
+def friend_circles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Circles of users with far more friendships among themselves than chance gives; who has no friend is one alone."""
+    fl, edges = _edges(spark, base_dir)
+    out = run_dir(spark, "friend_circles")
+    links = write_table(g.symmetric_edges(g.linked_pairs(edges)), out + "/links")
+    joined = circles(links, out)
+    names = joined.groupBy("circle").agg(F.min("user_id").alias("circle_id"), F.count(F.lit(1)).alias("n_members"))
+    members = joined.join(names, "circle").select("user_id", "circle_id", "n_members")
+    return fl.select("user_id").distinct().join(members, "user_id", "full").select(
+        "user_id", F.coalesce("circle_id", "user_id").alias("circle_id"),
+        F.coalesce("n_members", F.lit(1)).cast("bigint").alias("n_members"))
+
+
 def user_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of every user: being listed by influential users counts more."""
     fl, edges = _edges(spark, base_dir, reuse=True)
