@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from helpers import write_tables
+from weft.operators.graph import passed_scores
 from weft.operators.suggestions import suggested_friends
 from weft.plans import graph
 
@@ -90,6 +91,16 @@ def test_influence_matches_numpy(spark, tmp_path):
     assert np.allclose([got[u] for u in range(9)], want, rtol=1e-4)
 
 
+def test_influence_is_not_broadcast(spark, capsys):
+    """Scores have a row per user: a broadcast in every round would send them all through Spark's driver."""
+    edges = spark.createDataFrame([(1, 2, 2), (1, 3, 2), (2, 1, 1)], "user_id bigint, friend_id bigint, n bigint")
+    scores = spark.createDataFrame([(1, 0.5), (2, 0.3), (3, 0.2)], "user_id bigint, score double")
+    passed = passed_scores(edges, scores, 0.5)
+    assert sorted(tuple(r) for r in passed.collect()) == [(1, 0.15), (2, 0.125), (3, 0.125)]
+    passed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def _common(links, k):
     """The best unlinked users by common friends, comparing all pairs."""
     friends = {}

@@ -133,6 +133,16 @@ def triangle_total(pairs: DataFrame) -> DataFrame:
     return common.agg((F.count(F.lit(1)) / 3).cast("bigint").alias("n_triangles"))
 
 
+def passed_scores(edges: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """``(user_id, got)``: what each listing passes on, an equal part of the lister's score.
+
+    The scores have a row for every user and are joined anew each round, so they
+    are shuffled to the listings and never broadcast through Spark's driver.
+    """
+    return edges.join(scores.hint("merge"), "user_id").select(
+        F.col("friend_id").alias("user_id"), (damping * F.col("score") / F.col("n")).alias("got"))
+
+
 def page_rank(edges: DataFrame, users: DataFrame, path: str, damping: float = 0.85,
               tolerance: float = 5e-5, max_rounds: int = 200) -> DataFrame:
     """``(user_id, score)``: PageRank of all ``users``, who pass score on to those they list.
@@ -145,14 +155,12 @@ def page_rank(edges: DataFrame, users: DataFrame, path: str, damping: float = 0.
     under ``path``; only sums over all users reach Spark's driver.
     """
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    edges = write_table(edges.join(sizes, "user_id"), f"{path}/edges")
+    edges = write_table(edges.join(sizes.hint("merge"), "user_id"), f"{path}/edges")
     n_users = users.count()
     scores = users.select("user_id", F.lit(1.0 / max(n_users, 1)).alias("score"))
     least = (1 - damping) / max(n_users, 1)
     for step in range(max_rounds):
-        passed = edges.join(scores, "user_id").select(
-            F.col("friend_id").alias("user_id"), (damping * F.col("score") / F.col("n")).alias("got"),
-            F.lit(0.0).alias("before"))
+        passed = passed_scores(edges, scores, damping).withColumn("before", F.lit(0.0))
         kept = scores.select("user_id", F.lit(0.0).alias("got"), F.col("score").alias("before"))
         flow = write_table(passed.unionByName(kept).groupBy("user_id").agg(
             F.sum("got").alias("got"), F.sum("before").alias("before")), f"{path}/round-{step}")
