@@ -1,6 +1,7 @@
 """Review jobs on hand-made rows, and the distinct-count estimate's error."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,20 @@ def test_approx_distinct_within_bounds(spark, sf001):
     assert all(r.n is not None and r.approx_reviewers is not None for r in rows)
     for r in rows:
         assert abs(r.approx_reviewers - r.n) <= (1 if r.n < 20 else 0.05 * r.n)
+
+
+def test_busiest_period_counts_each_stretch_once(spark, tmp_path, capsys):
+    """Made-up reviews at few distinct times, some before 1970; a frame that moves with each row would read a crowd anew for all."""
+    pick, day = random.Random(3), dt.timedelta(days=1)
+    zero = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"r{i}", "u", pick.choice("ab"), float(pick.randint(1, 5)), zero + pick.randint(-24, 24) * day / 2)
+            for i in range(120)]
+    found = reviews.busiest_review_period(spark, write_tables(spark, str(tmp_path), {"reviews": (rows, R)}), days=3)
+    for r in found.withColumn("period_start", F.unix_micros("period_start")).collect():
+        own = [(t, stars) for _, _, b, stars, t in rows if b == r.business_id]
+        n, start = min((-sum(s <= t < s + 3 * day for t, _ in own), s) for s, _ in own)
+        inside = [stars for t, stars in own if start <= t < start + 3 * day]
+        assert (r.n_reviews, r.n_total, r.period_start) == (-n, len(own), (start - zero) // dt.timedelta(microseconds=1))
+        assert abs(r.mean_stars - sum(inside) / len(inside)) < 1e-12
+    found.explain()
+    assert "currentrow" not in capsys.readouterr().out

@@ -175,22 +175,34 @@ DAY = 86_400_000_000  # microseconds
 def busiest_review_period(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
     """The ``days`` days in which each business got the most reviews, and the mean stars inside and outside.
 
-    A period starts at a review, so each review counts those that follow it in
-    time. A business's reviews are dealt into stretches of ``days`` days and each
-    also goes to the stretch before its own, which makes stretches independent:
-    a business with a large share of all reviews spreads over many tasks.
+    A period starts at a review. A business's reviews are dealt into stretches of
+    ``days`` days and each also goes to the stretch before its own, which makes
+    stretches independent: a business with a large share of all reviews spreads
+    over many tasks. A period holds the reviews of its own stretch that are no
+    earlier in it and those of the next that are earlier in theirs. So in order of
+    that place, one running count gives the size of every period of a stretch.
     """
+    length = days * DAY
     r = read_table(spark, base_dir, "reviews", ["review_id", "business_id", "stars", "posted_at"])
-    at, own = F.unix_micros("posted_at"), F.floor(F.unix_micros("posted_at") / (days * DAY))
-    stretches = (r.dropDuplicates(["review_id"]).withColumns({"at": at, "own": own})
-                 .withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") - 1))))
-    period = Window.partitionBy("business_id", "stretch").orderBy("at").rangeBetween(0, days * DAY - 1)
-    inside = F.struct(F.count(F.lit(1)).over(period).alias("n"), (-F.col("at")).alias("earlier"),
-                      F.col("posted_at").alias("start"), F.sum("stars").over(period).alias("total"),
-                      F.count("stars").over(period).alias("rated"))
-    best = (stretches.withColumn("period", inside).where(F.col("stretch") == F.col("own")).groupBy("business_id")
-            .agg(F.max("period").alias("p"), F.count(F.lit(1)).alias("n_total"), F.sum("stars").alias("total"),
-                 F.count("stars").alias("rated")))
+    at = F.unix_micros("posted_at")
+    stretches = (r.dropDuplicates(["review_id"]).withColumn("place", F.pmod(at, F.lit(length)))
+                 .withColumn("own", at - F.col("place"))
+                 .withColumn("stretch", F.explode(F.array(F.col("own"), F.col("own") - length))))
+    is_own = F.col("stretch") == F.col("own")
+    whole = Window.partitionBy("business_id", "stretch")
+    earlier = whole.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    gained = F.coalesce(F.sum(F.when(is_own, -1).otherwise(1)).over(earlier), F.lit(0))
+    first = F.max(F.when(is_own, F.struct(F.col("gained"), (-F.col("place")).alias("sooner")))).over(whole)
+    inside = is_own == (F.col("place") >= -F.col("first.sooner"))
+    best = (stretches.withColumn("gained", gained).withColumn("first", first).where(F.col("first").isNotNull())
+            .groupBy("business_id", "stretch")
+            .agg(F.count(F.when(inside, 1)).alias("n"), F.min(F.when(is_own & inside, F.col("posted_at"))).alias("start"),
+                 F.sum(F.when(inside, F.col("stars"))).alias("total"), F.count(F.when(inside, F.col("stars"))).alias("rated"),
+                 F.count(F.when(is_own, 1)).alias("n_own"), F.sum(F.when(is_own, F.col("stars"))).alias("total_own"),
+                 F.count(F.when(is_own, F.col("stars"))).alias("rated_own"))
+            .groupBy("business_id")
+            .agg(F.max(F.struct("n", (-F.col("stretch")).alias("sooner"), "start", "total", "rated")).alias("p"),
+                 F.sum("n_own").alias("n_total"), F.sum("total_own").alias("total"), F.sum("rated_own").alias("rated")))
     mean = lambda total, n: F.when(n > 0, total / n)
     outside = F.coalesce("total", F.lit(0.0)) - F.coalesce("p.total", F.lit(0.0))
     return best.select("business_id", F.col("p.start").alias("period_start"), F.col("p.n").alias("n_reviews"), "n_total",
