@@ -3,10 +3,12 @@
 import itertools
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
 from helpers import write_tables
+from weft.operators import suggestions
 from weft.operators.graph import passed_scores
 from weft.operators.suggestions import suggested_friends
 from weft.plans import graph
@@ -124,6 +126,20 @@ def test_suggestions_with_few_and_many_hubs(spark, tmp_path, n_hubs):
     table = spark.createDataFrame(links, "user_id bigint, friend_id bigint")
     found = suggested_friends(table, str(tmp_path / "out"), k=3, n_hubs=n_hubs)
     assert {tuple(r) for r in found.collect()} == _common(links, 3)
+    best = spark.read.parquet(str(tmp_path / "out" / "by_people")).groupBy("user_id").count()
+    assert best.where("count > 3").isEmpty()  # all other pairs stay in the task that counts them
+
+
+def test_suggestions_of_a_block_in_small_parts(monkeypatch):
+    monkeypatch.setattr(suggestions, "PAIRS", 50)
+    pick = random.Random(1)
+    pairs = {tuple(sorted(pick.sample(range(40), 2))) for _ in range(150)}
+    links = sorted(pairs | {(b, a) for a, b in pairs})
+    lists = [{"user_id": u, "friends": [b for a, b in links if a == u], "block": u % 2, "low": 0, "high": 1}
+             for u in {a for a, _ in links}]
+    across = suggestions._compare_blocks(pa.Table.from_pylist(lists), [], 40).to_pylist()
+    assert {(r["user_id"], r["friend_id"], r["n_common"]) for r in across} == {
+        (a, b, n) for a, _, b, n in _common(links, 40) if a % 2 != b % 2}
 
 
 def test_chains_of_friends(spark, tmp_path):

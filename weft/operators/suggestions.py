@@ -1,10 +1,13 @@
 """People you may know: the users who share the most friends with each user.
 
 Two friends of one person share that person, so walking from a person to all
-pairs of their friends finds every candidate. For the few people with the most
-friends, the hubs, that would take the square of their friends. They are not
-walked: every user gets a signature instead, one bit for each hub that is a
-friend, and the hubs two users share are the common bits.
+pairs of their friends finds every candidate. These pairs are far more than the
+friendships, so they never leave the task that counts them: users are dealt into
+blocks, each task compares the friend lists of two blocks, and only the best
+candidates of each user go on. For the few people with the most friends, the
+hubs, even counting would take the square of their friends. They are not walked:
+every user gets a signature instead, one bit for each hub that is a friend, and
+the hubs two users share are the common bits.
 
 Users who share hubs alone are found by signature. For every combination of
 hubs the users who have all of them are listed by id, as far as needed; the best
@@ -14,13 +17,22 @@ Users with one signature share that search.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.operators.graph import friend_sets
 from weft.session import write_table
 
 #: Users that are hubs; the combinations of so many are still few.
 HUBS = 10
+#: Blocks of users; there are more once a block would hold over ``BLOCK_LINKS`` list entries.
+BLOCKS = 12
+BLOCK_LINKS = 6_000_000
+#: Pairs of users that a task counts at a time.
+PAIRS = 4_000_000
 
 
 def hub_signatures(links: DataFrame, n_hubs: int = HUBS) -> tuple[list[int], DataFrame]:
@@ -33,20 +45,94 @@ def hub_signatures(links: DataFrame, n_hubs: int = HUBS) -> tuple[list[int], Dat
     return hubs, links.where(F.col("friend_id").isin(hubs)).groupBy("user_id").agg(F.sum(bit).alias("hubs"))
 
 
-def _common_hubs(a: str | Column, b: str | Column) -> Column:
-    return F.bit_count(F.col(a).bitwiseAND(F.col(b))).cast("bigint")
-
-
-def _by_people(links: DataFrame, hubs: list[int], signatures: DataFrame) -> DataFrame:
-    """``(user_id, friend_id, n_common)`` of all users who share a friend that is no hub."""
-    friends = (links.where(~F.col("friend_id").isin(hubs)).withColumnRenamed("friend_id", "person")
-               .join(signatures, "user_id", "left").withColumn("hubs", F.coalesce("hubs", F.lit(0))))
-    others = friends.select("person", F.col("user_id").alias("friend_id"), F.col("hubs").alias("other_hubs"))
-    pairs = (friends.join(others, "person").where("user_id < friend_id").groupBy("user_id", "friend_id")
-             .agg((F.count(F.lit(1)) + F.max(_common_hubs("hubs", "other_hubs"))).alias("n_common")))
-    both = F.array(F.struct("user_id", "friend_id"),
-                   F.struct(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id")))
-    return pairs.select(F.explode(both).alias("pair"), "n_common").select("pair.*", "n_common")
+class _Lists:
+    """The friend lists of one block: ``users`` ascending, and an entry ``(row, friend)`` for each friend."""
+
+    def __init__(self, table: pa.Table, hubs: list[int]):
+        table = table.select(["user_id", "friends"]).sort_by("user_id")
+        self.users = table["user_id"].to_numpy()
+        self.row = np.repeat(np.arange(len(self.users)), pc.list_value_length(table["friends"]).to_numpy())
+        self.friend = pc.list_flatten(table["friends"]).to_numpy()
+        self.hubs = np.zeros(len(self.users), np.int64)
+        for i, hub in enumerate(hubs):
+            self.hubs[self.row[self.friend == hub]] |= 1 << i
+
+
+def _positions(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` stand in the ascending ``among``, and whether they do."""
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return at, among[at] == values
+
+
+def _best_of_block(mine: _Lists, others: _Lists, hubs: list[int], k: int) -> list[pa.Table]:
+    """The ``k`` best candidates among ``others`` for each user of ``mine``, by friends in common."""
+    entries = np.flatnonzero(~np.isin(others.friend, hubs))
+    entries = entries[np.argsort(others.friend[entries], kind="stable")]
+    if not len(entries) or not len(mine.users):
+        return []
+    people, start, size = np.unique(others.friend[entries], return_index=True, return_counts=True)
+    knows, width = others.row[entries], len(others.users)
+    at, shared = _positions(mine.friend, people)
+    start, size = start[at], np.where(shared, size[at], 0)
+
+    # Friends and the user are no candidates.
+    at, here = _positions(mine.friend, others.users)
+    self_at, self_here = _positions(mine.users, others.users)
+    barred = np.sort(np.concatenate([(mine.row * width + at)[here],
+                                     (np.arange(len(mine.users)) * width + self_at)[self_here]]))
+
+    ends = np.searchsorted(mine.row, np.arange(len(mine.users)), side="right")
+    pairs_before = np.concatenate([[0], np.cumsum(size)])
+    done, found = 0, []
+    while done < len(mine.users):
+        first = ends[done - 1] if done else 0
+        upto = max(done + 1, np.searchsorted(pairs_before[ends], pairs_before[first] + PAIRS, side="right"))
+        part = slice(first, ends[upto - 1])
+        n_pairs = pairs_before[part.stop] - pairs_before[first]
+        shift = start[part] - (pairs_before[part] - pairs_before[first])
+        pair = np.repeat(mine.row[part] * width, size[part]) + knows[np.repeat(shift, size[part]) + np.arange(n_pairs)]
+        pair, n = np.unique(pair, return_counts=True)
+        no = barred[slice(*np.searchsorted(barred, [done * width, upto * width]))]
+        done = upto
+        if not len(pair):
+            continue
+        at, hit = _positions(no, pair)
+        free = np.ones(len(pair), bool)
+        free[at[hit]] = False
+        user, other = np.divmod(pair[free], width)
+        n = n[free] + np.bitwise_count(mine.hubs[user] & others.hubs[other])
+        order = np.lexsort((-n, user))  # stable, so smaller ids stay first
+        rank = np.arange(len(order)) - np.searchsorted(user, user)
+        order = order[rank < k]
+        found.append(pa.table({"user_id": mine.users[user[order]], "friend_id": others.users[other[order]],
+                               "n_common": n[order].astype(np.int64)}))
+    return found
+
+
+def _compare_blocks(table: pa.Table, hubs: list[int], k: int) -> pa.Table:
+    low, high = (_Lists(table.filter(pc.equal(table["block"], table[side][0])), hubs) for side in ("low", "high"))
+    found = _best_of_block(low, high, hubs, k)
+    if table["low"][0] != table["high"][0]:
+        found += _best_of_block(high, low, hubs, k)
+    none = pa.schema([(name, pa.int64()) for name in ("user_id", "friend_id", "n_common")]).empty_table()
+    return pa.concat_tables([none, *found])
+
+
+def _by_people(links: DataFrame, hubs: list[int], k: int) -> DataFrame:
+    """``(user_id, friend_id, n_common)``: each user's ``k`` best candidates of those who share a friend that is no hub.
+
+    Every list goes to one task for each block, so the rows shuffled grow with
+    the friendships and not with the pairs of users who share a friend.
+    """
+    n_blocks = max(BLOCKS, -(-links.count() // BLOCK_LINKS))
+    lists = (friend_sets(links).withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))))
+    best = Window.partitionBy("user_id").orderBy(F.desc("n_common"), "friend_id")
+    return (lists.select("user_id", "friends", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+            .groupBy("low", "high").applyInArrow(lambda table: _compare_blocks(table, hubs, k),
+                                                 "user_id bigint, friend_id bigint, n_common bigint")
+            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).drop("n"))
 
 
 def _by_hubs(signatures: DataFrame, combinations: DataFrame, depth: int) -> DataFrame:
@@ -69,8 +155,7 @@ def suggested_friends(links: DataFrame, path: str, k: int = 10, n_hubs: int = HU
     """
     hubs, signatures = hub_signatures(links, n_hubs)
     signatures = write_table(signatures, f"{path}/signatures")
-    near = write_table(_by_people(links, hubs, signatures).join(links, ["user_id", "friend_id"], "left_anti"),
-                       f"{path}/by_people")
+    near = write_table(_by_people(links, hubs, k), f"{path}/by_people")
     every = F.sequence(F.lit(1), F.lit(max(1, (1 << len(hubs)) - 1)))
     combinations = write_table(signatures.select("hubs").distinct().select("hubs", F.explode(F.filter(
         every, lambda some: some.bitwiseAND(F.col("hubs")) == some)).alias("some")), f"{path}/combinations")
