@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 
 from helpers import write_tables
 from weft.operators import suggestions
-from weft.operators.graph import passed_scores
+from weft.operators.graph import common_neighbors, linked_pairs, passed_scores, triangle_total
 from weft.operators.suggestions import suggested_friends
 from weft.plans import graph
 
@@ -80,6 +80,47 @@ def test_counts_and_triangles_match_brute_force(spark, tmp_path_factory, lists):
     assert graph.triangle_count(spark, base).first().n_triangles == tri
 
 
+def test_common_neighbors_count_what_both_list(spark):
+    """Chosen pairs need not be linked; of all linked pairs, those linked by one side count too."""
+    edges = spark.createDataFrame([(1, 2), (1, 3), (1, 9), (2, 3), (2, 9), (4, 3), (4, 9), (5, 1), (5, 9), (9, 1)],
+                                  "user_id bigint, friend_id bigint")
+    pairs = spark.createDataFrame([(1, 2), (1, 4), (1, 9), (3, 9), (5, 9), (7, 8)], "user_a bigint, user_b bigint")
+    assert sorted(tuple(r) for r in common_neighbors(pairs, edges).collect()) == [
+        (1, 2, 3), (1, 2, 9), (1, 4, 3), (1, 4, 9), (5, 9, 1)]
+    links = linked_pairs(edges)
+    assert sorted(tuple(r) for r in common_neighbors(links, edges, all_linked=True).collect()) == [
+        (1, 2, 3), (1, 2, 9), (1, 5, 9), (5, 9, 1)]
+    assert common_neighbors(links.limit(0), edges.limit(0), all_linked=True).count() == 0
+
+
+def _joined_rows(df):
+    """The most rows that a join made while ``df`` was collected."""
+    def nodes(plan):
+        yield plan
+        for i in range(plan.children().size()):
+            yield from nodes(plan.children().apply(i))
+
+    return max(node.metrics().apply("numOutputRows").value() for node in nodes(df._jdf.queryExecution().executedPlan())
+               if "Join" in node.nodeName())
+
+
+def test_triangles_are_looked_for_once(spark):
+    """20 users who all know each other, and a hub of 300 more: 1140 triangles, and no more rows to find them.
+
+    Links are as many as the graph has, so no join may broadcast them.
+    """
+    links = [(a, b) for a, b in itertools.combinations(range(20), 2)] + [(0, b) for b in range(20, 320)]
+    pairs = spark.createDataFrame(links, "user_a bigint, user_b bigint")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan holds the counts of its joins
+    try:
+        total = triangle_total(pairs)
+        assert total.collect()[0].n_triangles == 1140
+        assert _joined_rows(total) == 1140
+        assert "Broadcast" not in total._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_influence_matches_numpy(spark, tmp_path):
     import numpy as np
     lists = [(0, "1,2,3"), (1, "0"), (2, "0,1"), (4, ""), (5, "0"), (6, "7"), (7, None), (7, "6,8")]

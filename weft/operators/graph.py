triangle_count: look for each triangle once

Symptom: for every pair of friends the shorter friend list was walked, so each triangle was looked for three times, and the rows to check grew faster than the friendships.
Evidence: for 49,053 users one join passed 10.8 million candidates on, and shuffling them took 96 of the job's 139 MB.
Fix: when all linked pairs are asked for, common_neighbors starts from the user in the fewest listings and joins every two of their links to users in more listings with the link between them: 2.3 million candidates, and a hub's friends are never paired. No join broadcasts the links. Chosen pairs are looked up as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 431 -> 283 s, shuffle 1.55 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.19 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 487 -> 185 MB; at 6 GB of input CPU 1381 -> 800 s, shuffle 9.27 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.15 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 422 -> 265 s, shuffle 1.55 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.19 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 487 -> 185 MB.

@@ -4,11 +4,12 @@ The graph arrives as raw friend lists. Everything here works on the long
 form ``(user_id, friend_id)`` -- one row per listing -- so no step ever
 copies a whole friend list to every edge of a hub.
 
-Common friends of a linked pair ``(a, b)`` are found by walking the
+Common friends of a chosen pair ``(a, b)`` are found by walking the
 *shorter* of the two lists and probing the longer one with an equi-join on
 ``(owner, friend)``. The work is the sum over pairs of ``min(|F(a)|, |F(b)|)``
 (the classic bound for triangle listing) instead of ``|F(a)| + |F(b)|``,
-which is quadratic in the degree of a hub.
+which is quadratic in the degree of a hub. Those of all linked pairs are found
+as triangles of the graph, each looked for once.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def degrees(friend_lists: DataFrame, pairs: DataFrame) -> DataFrame:
     return ends.groupBy("user_id").agg(F.sum("one").cast("bigint").alias("n_friends"))
 
 
-def common_neighbors(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def common_neighbors(pairs: DataFrame, edges: DataFrame, all_linked: bool = False) -> DataFrame:
     """``(user_a, user_b, friend_id)``: each id in both lists of a pair.
 
     ``pairs`` holds ``(user_a, user_b)``; ``edges`` is a duplicate-free
@@ -89,7 +90,12 @@ def common_neighbors(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     other user's list. Both steps are equi-joins on the long form, never on
     a collected list, so a hub's list is streamed (sort-merge joins spill)
     and AQE can split a hot key across tasks.
+
+    With ``all_linked``, ``pairs`` are all rows and columns of
+    ``linked_pairs(edges)``, and each triangle serves all its pairs at once.
     """
+    if all_linked:
+        return _common_in_triangles(pairs, edges)
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b"))
@@ -106,6 +112,41 @@ def common_neighbors(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return cand.join(owned, ["probe", "friend_id"], "left_semi").select("user_a", "user_b", "friend_id")
 
 
+def _common_in_triangles(links: DataFrame, edges: DataFrame) -> DataFrame:
+    """``common_neighbors`` of all ``links``, the ``linked_pairs`` of ``edges``.
+
+    A linked pair and a common friend are a triangle of links. Each is looked for
+    once, from its user in the fewest listings: every two of the links that lead
+    from there to users in more listings are matched with the link between those
+    two. Even a hub has few links of that kind, at most about twice the root of
+    all links. A triangle then gives a row for each pair whose two users list the
+    third. Links and users are as many as the graph has, so they are shuffled and
+    never broadcast through Spark's driver.
+    """
+    sizes = (edges.select(F.explode(F.array("user_id", "friend_id")).alias("user_id"))
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
+    a_low = F.col("n_a") <= F.col("n_b")
+    n_a = sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
+    n_b = sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b"))
+    rising = (links.join(n_a.hint("merge"), "user_a").join(n_b.hint("merge"), "user_b")
+              .select(F.when(a_low, F.col("user_a")).otherwise(F.col("user_b")).alias("low"),
+                      F.when(a_low, F.col("user_b")).otherwise(F.col("user_a")).alias("high"),
+                      F.when(a_low, F.col("a_lists_b")).otherwise(F.col("b_lists_a")).alias("low_lists"),
+                      F.when(a_low, F.col("b_lists_a")).otherwise(F.col("a_lists_b")).alias("high_lists")))
+    # Two links of ``low``, to a and b.
+    forks = (rising.alias("a").join(rising.alias("b").hint("merge"), "low").where("a.high < b.high")
+             .select("low", F.col("a.high").alias("user_a"), F.col("b.high").alias("user_b"),
+                     F.col("a.low_lists").alias("low_lists_a"), F.col("b.low_lists").alias("low_lists_b"),
+                     F.expr("a.high_lists AND b.high_lists").alias("both_list_low")))
+    low, a, b = F.col("low"), F.col("user_a"), F.col("user_b")
+    return (forks.join(links.hint("merge"), ["user_a", "user_b"])
+            .select(F.stack(F.lit(3), a, b, low, F.col("both_list_low"),
+                            F.least(low, a), F.greatest(low, a), b, F.expr("low_lists_b AND a_lists_b"),
+                            F.least(low, b), F.greatest(low, b), a, F.expr("low_lists_a AND b_lists_a"))
+                    .alias("user_a", "user_b", "friend_id", "common"))
+            .where("common").drop("common"))
+
+
 def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual)`` for every pair, an empty array when none.
 
@@ -128,8 +169,8 @@ def mutual_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 def triangle_total(pairs: DataFrame) -> DataFrame:
     """One row ``n_triangles``: each triangle is found once per edge, so divide by 3."""
-    sym = symmetric_edges(pairs)
-    common = common_neighbors(pairs.select("user_a", "user_b"), sym)
+    links = pairs.select("user_a", "user_b", F.lit(True).alias("a_lists_b"), F.lit(True).alias("b_lists_a"))
+    common = common_neighbors(links, symmetric_edges(pairs), all_linked=True)
     return common.agg((F.count(F.lit(1)) / 3).cast("bigint").alias("n_triangles"))
 
 
