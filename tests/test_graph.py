@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from helpers import write_tables
+from helpers import joined_rows, write_tables
 from weft.operators import suggestions
 from weft.operators.graph import common_neighbors, linked_pairs, passed_scores, triangle_total
 from weft.operators.suggestions import suggested_friends
@@ -93,17 +93,6 @@ def test_common_neighbors_count_what_both_list(spark):
     assert common_neighbors(links.limit(0), edges.limit(0), all_linked=True).count() == 0
 
 
-def _joined_rows(df):
-    """The most rows that a join made while ``df`` was collected."""
-    def nodes(plan):
-        yield plan
-        for i in range(plan.children().size()):
-            yield from nodes(plan.children().apply(i))
-
-    return max(node.metrics().apply("numOutputRows").value() for node in nodes(df._jdf.queryExecution().executedPlan())
-               if "Join" in node.nodeName())
-
-
 def test_triangles_are_looked_for_once(spark):
     """20 users who all know each other, and a hub of 300 more: 1140 triangles, and no more rows to find them.
 
@@ -115,7 +104,7 @@ def test_triangles_are_looked_for_once(spark):
     try:
         total = triangle_total(pairs)
         assert total.collect()[0].n_triangles == 1140
-        assert _joined_rows(total) == 1140
+        assert joined_rows(total) == 1140
         assert "Broadcast" not in total._jdf.queryExecution().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

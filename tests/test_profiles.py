@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from helpers import write_tables
+from helpers import joined_rows, write_tables
 from weft.plans import profiles
 
 PROFILES = "user_id bigint, dob string, updated_at timestamp"
@@ -48,3 +48,30 @@ def test_friend_ages_and_birthdays(spark, tmp_path):
     got = {(r.user_a, r.user_b): (list(r.dobs), r.n_after) for r in rows.collect()}
     assert got == {(1, 2): ([dt.date(1996, 2, 29), dt.date(1996, 2, 29)], 2),
                    (1, 3): ([dt.date(1995, 12, 31)], 0)}
+
+
+def test_birthdays_of_all_pairs(spark, tmp_path):
+    """Odd lists: null or empty, repeated ids and users, and friendships that one side lists."""
+    t = dt.datetime(2020, 1, 1)
+    dates = [(1, "1/1/1990", t), (2, "1/1/1990", t), (3, "5/6/1997", t), (4, None, t)]
+    friends = [(1, "2,3,3,x"), (1, "4"), (2, "1,3,4"), (3, "4,1,2"), (4, None), (5, ""), (6, "1,2"), (2, "1")]
+    base = write_tables(spark, str(tmp_path / "p"), {"profiles": (dates, PROFILES), "friend_lists": (friends, FL)})
+    got = {(r.user_a, r.user_b): ([d.year for d in r.dobs], r.n_after)
+           for r in profiles.mutual_friend_birthdays_all_pairs(spark, base).collect()}
+    assert got == {(1, 2): ([1997], 1), (1, 3): ([1990], 0), (1, 4): ([], 0), (1, 6): ([1990], 0), (2, 3): ([1990], 0),
+                   (2, 4): ([], 0), (2, 6): ([1990], 0), (3, 4): ([], 0)}
+
+
+def test_birthdays_look_for_common_friends_once(spark, tmp_path, monkeypatch):
+    """20 users who all know each other are 1140 triangles; no join makes more rows."""
+    friends = [(u, ",".join(map(str, range(20)))) for u in range(20)]
+    dates = [(1, "1/1/1990", dt.datetime(2020, 1, 1))]
+    base = write_tables(spark, str(tmp_path / "p"), {"profiles": (dates, PROFILES), "friend_lists": (friends, FL)})
+    monkeypatch.setattr(profiles, "write_table", lambda df, path: df)  # one plan for the whole job
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan holds the counts of its joins
+    try:
+        found = profiles.mutual_friend_birthdays_all_pairs(spark, base)
+        assert sum(len(r.dobs) for r in found.collect()) == 171
+        assert joined_rows(found) == 1140
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

mutual_friend_birthdays_all_pairs: find common friends by triangles

Symptom: the shorter friend list was walked for every pair of friends, so computing time and shuffled bytes grew faster than the friendships.
Evidence: for 49,053 users one join passed 10.7 million candidates on, and shuffling them took 131 of the job's 201 MB.
Fix: the linked pairs are written once, and common_neighbors gets all of them, so it looks for each triangle of friends once and doesn't group the listings again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 532 -> 378 s, shuffle 2.45 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.37 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 363 -> 271 MB; at 6 GB of input CPU 1753 -> 1179 s, shuffle 14.74 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.17 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 470 -> 570 MB; with hot keys, at 1 GB of input CPU 542 -> 326 s, shuffle 2.45 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.37 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 363 -> 271 MB.

@@ -74,8 +74,8 @@ def _reused_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _birthdays(spark: SparkSession, base_dir: str, pairs: DataFrame, edges: DataFrame,
-               year: int) -> DataFrame:
-    common = g.common_neighbors(pairs, edges)
+               year: int, all_linked: bool = False) -> DataFrame:
+    common = g.common_neighbors(pairs, edges, all_linked)
     dated = _current(spark, base_dir).where(F.col("dob").isNotNull()).select(
         F.col("user_id").alias("friend_id"), "dob")
     found = common.join(dated, "friend_id").select("user_a", "user_b", "dob")
@@ -108,8 +108,8 @@ def mutual_friend_birthdays_all_pairs(spark: SparkSession, base_dir: str,
                                       year: int = DEFAULT_YEAR) -> DataFrame:
     """Birth dates of the common friends of every linked pair, written as a table."""
     edges = _reused_edges(spark, base_dir)
-    pairs = g.linked_pairs(edges).select("user_a", "user_b")
-    return write_table(_birthdays(spark, base_dir, pairs, edges, year),
+    links = write_table(g.linked_pairs(edges), run_dir(spark, "friend_links"))
+    return write_table(_birthdays(spark, base_dir, links, edges, year, all_linked=True),
                        run_dir(spark, "mutual_friend_birthdays_all_pairs"))
 
 
