@@ -110,6 +110,20 @@ def test_triangles_are_looked_for_once(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_counts_look_for_common_friends_once(spark, tmp_path, monkeypatch):
+    """20 users who all know each other are 1140 triangles, and no join makes more rows."""
+    lists = [(u, ",".join(map(str, range(20)))) for u in range(20)] + [(0, "20,21,22"), (20, None), (21, "")]
+    base = write_tables(spark, str(tmp_path / "in"), {"friend_lists": (lists, FL)})
+    monkeypatch.setattr(graph, "write_table", lambda df, path: df)  # one plan for the whole job
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan holds the counts of its joins
+    try:
+        below = graph.pairs_below_average(spark, base)
+        assert sorted(tuple(r) for r in below.collect()) == [(0, 20, 0), (0, 21, 0), (0, 22, 0)]
+        assert joined_rows(below) == 1140
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_influence_matches_numpy(spark, tmp_path):
     import numpy as np
     lists = [(0, "1,2,3"), (1, "0"), (2, "0,1"), (4, ""), (5, "0"), (6, "7"), (7, None), (7, "6,8")]

pairs_below_average: count common friends by triangles

Symptom: the shorter friend list was walked for every pair of friends, so shuffled bytes grew faster than the friendships.
Evidence: for 49,053 users one join passed 10.7 million candidates on, and shuffling them took 131 of the job's 204 MB.
Fix: the linked pairs are written once, and mutual_counts hands all of them to common_neighbors, which then looks for each triangle of friends once. mutual_friend_counts and mutual_count_summary count the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 384 s, shuffle 2.48 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 285 MB; at 6 GB of input CPU 1997 -> 1137 s, shuffle 14.87 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.84 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 516 -> 388 s, shuffle 2.48 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.47 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 604 -> 285 MB.

@@ -159,9 +159,9 @@ def mutual_lists(pairs: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("friend_id")).alias("mutual")))
 
 
-def mutual_counts(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(user_a, user_b, n_mutual)`` for every pair, zeros included."""
-    common = common_neighbors(pairs, edges)
+def mutual_counts(pairs: DataFrame, edges: DataFrame, all_linked: bool = False) -> DataFrame:
+    """``(user_a, user_b, n_mutual)`` for every pair, zeros included; ``all_linked`` as in ``common_neighbors``."""
+    common = common_neighbors(pairs, edges, all_linked)
     base = pairs.select("user_a", "user_b", F.lit(None).cast("bigint").alias("friend_id"))
     return (common.unionByName(base).groupBy("user_a", "user_b")
             .agg(F.count("friend_id").alias("n_mutual")))

@@ -134,7 +134,8 @@ def mutual_friends_all_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     _, edges = _edges(spark, base_dir, reuse=True)
-    return g.mutual_counts(g.linked_pairs(edges).select("user_a", "user_b"), edges)
+    links = write_table(g.linked_pairs(edges), run_dir(spark, "friend_links"))
+    return g.mutual_counts(links, edges, all_linked=True)
 
 
 def _pair_count_lines(table: DataFrame, path: str, text_order: bool = False) -> None:
